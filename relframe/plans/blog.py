@@ -435,7 +435,7 @@ SELECT post_id, post_title, CAST(length(post_title) AS INTEGER) AS length
 FROM post WHERE length(rtrim(post_title, ' ')) > {TITLE_LIMIT}"""
 
 
-def _report_sql(keys: dict[str, str], foreign_keys, links: dict[str, list[str]],
+def integrity_report_sql(keys: dict[str, str], foreign_keys, links: dict[str, list[str]],
                 lengths) -> str:
     parts = []
     for table, key in keys.items():
@@ -461,7 +461,7 @@ def _report_sql(keys: dict[str, str], foreign_keys, links: dict[str, list[str]],
     return "\nUNION ALL\n".join(parts)
 
 
-BLOG_INTEGRITY_REPORT_SQL = _report_sql(
+BLOG_INTEGRITY_REPORT_SQL = integrity_report_sql(
     {"blog_category": "category_id", "blog_user": "user_id", "post": "post_id",
      "post_comment": "comment_id", "tag": "tag_id"},
     BLOG_FOREIGN_KEYS, {"post__tag": ["post_id", "tag_id"]},
