@@ -266,13 +266,6 @@ def category_activity_windows(shop: Shop, as_of) -> DataFrame:
 
 # -- customers ------------------------------------------------------------------------
 
-def _customer_orders(shop: Shop, order_filter: Column, lines: DataFrame) -> DataFrame:
-    """Orders passing ``order_filter`` with at least one of ``lines``, and an existing customer."""
-    orders = shop.order.where(order_filter & F.col("customer_id").isNotNull())
-    orders = orders.join(lines.select("order_id"), "order_id", "left_semi")
-    return orders.select("customer_id", "order_created").join(shop.customer, "customer_id")
-
-
 def _known_item_lines(shop: Shop, category_id: int | None = None) -> DataFrame:
     items = shop.item
     if category_id is not None:
@@ -280,11 +273,6 @@ def _known_item_lines(shop: Shop, category_id: int | None = None) -> DataFrame:
     return shop.lines.select("item_id", "order_id").join(items.select("item_id"), "item_id", "left_semi")
 
 
-def _latest_per_customer(rows: DataFrame, customer_columns: list[str]) -> DataFrame:
-    latest = rows.groupBy("customer_id").agg(F.max("order_created").alias("order_created"))
-    return latest
-
-
 def category_recent_customers(shop: Shop, category_id: int, as_of,
                               per_customer: bool = False) -> DataFrame:
     """Customers with an order of an item of the category after midnight three days back.

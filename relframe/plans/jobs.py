@@ -8,19 +8,17 @@ location they read, and a rerun with the same ``out`` gives the same tables.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import epoch_seconds
 from ..operators import loading, saves
 from ..operators import shop as shop_ops
 from ..operators.integrity import integrity_report
 from ..operators.serial import high_water_mark, number_rows
 from ..session import new_work_path
-from ..sources import Blog, Shop, scan_table, write_table
+from ..sources import Blog, Shop, reads_from, scan_table, write_table
 from ..sources.schemas import (BLOG_FOREIGN_KEYS, PRIMARY_KEYS, SHOP_FOREIGN_KEYS)
 from . import shop as shop_plans
 from .blog import (_SAVES, STAMP_AS_OF, _column_wise_sql, integrity_report_sql)
@@ -100,20 +98,19 @@ def apply_post_saves(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.schema(blog.post.schema).parquet(f"{target}/post")
 
 
-def _midnight_after(day: dt.date) -> int:
-    return epoch_seconds(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-
-
 def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the save feed one calendar day at a time and report per day.
 
     Day ``d`` applies its saves to the table left by the day before, stamped with the
     midnight ending ``d``.  Every save is classified and every insert keyed once, in
-    one distributed pass written to ``out/plan``; the per-day report is one grouping
-    of that plan.  Then each day's post table is written under ``out/days/<day>``
-    with a marker, and a rerun skips finished days and continues from the last
-    written table.  Only the list of days (one value per calendar day) reaches the
-    driver.
+    one distributed pass written to ``out/plan``: a save updates a post that is
+    stored or was inserted on an earlier day, and keys continue from the highest key
+    so far.  The per-day report is one grouping of that plan.
+
+    The post table after each day is then written in one job to
+    ``out/days/day=<d>`` (see :func:`relframe.operators.saves.daily_tables`).  The
+    plan and the daily tables are each committed whole, so a rerun reuses the plan
+    and skips the tables once they are written.
     """
     target = _out(spark, out, "replay_post_saves")
     blog = Blog.load(spark, root)
@@ -122,12 +119,6 @@ def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = No
         feed = blog.saves.withColumn("day", F.to_date("saved_at"))
         saves.plan_by_day(blog.post, feed, blog.category).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    changes_path, inserts_path = f"{target}/changes", f"{target}/inserts"
-    if not _exists(spark, f"{inserts_path}/_SUCCESS"):
-        saves.planned_changes(plan).write.mode("overwrite").partitionBy("day").parquet(changes_path)
-        midnight_after = F.unix_timestamp(F.date_add("day", 1).cast("timestamp_ntz"))
-        (saves.planned_inserts(plan, blog.post.columns, midnight_after)
-         .write.mode("overwrite").partitionBy("day").parquet(inserts_path))
     status = F.col("status")
     report = plan.groupBy("day").agg(
         F.count(F.lit(1)).cast("bigint").alias("saves"),
@@ -135,22 +126,23 @@ def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = No
         F.countDistinct(F.when(status == "update", F.col("post_id"))).cast("bigint").alias("updated"),
         F.count(F.when(status == "ignored", 1)).cast("bigint").alias("ignored"),
         F.count(F.when(status == "rejected", 1)).cast("bigint").alias("rejected"))
-    days = [r[0] for r in plan.select("day").distinct().orderBy("day").collect()]
-    all_changes = spark.read.parquet(changes_path)
-    all_inserts = spark.read.parquet(inserts_path)
-    post = blog.post
-    for day in days:
-        day_dir = f"{target}/days/{day.isoformat()}"
-        if not _exists(spark, f"{day_dir}/_DONE"):
-            on_day = F.col("day") == F.lit(day)
-            table = saves.apply_changes(post, all_changes.where(on_day).drop("day"),
-                                        all_inserts.where(on_day).drop("day"), _midnight_after(day))
-            write_table(table, f"{day_dir}/post", mode="overwrite")
-            _touch(spark, f"{day_dir}/_DONE")
-        post = spark.read.schema(blog.post.schema).parquet(f"{day_dir}/post")
+    days_path = f"{target}/days"
+    if not _exists(spark, f"{days_path}/_SUCCESS"):
+        first, last = plan.agg(F.min("day"), F.max("day")).first()
+        if first is not None:
+            applied = plan.where(status.isin("insert", "update"))
+            tables = saves.daily_tables(blog.post, applied, plan.select("day"), first, last)
+            if reads_from(tables, days_path):
+                raise ValueError(f"refusing to write to {days_path}: it is read by the job")
+            tables.write.mode("overwrite").partitionBy("day").parquet(days_path)
     return report
 
 
+def replayed_table(spark: SparkSession, out: str, day) -> DataFrame:
+    """The post table a replay under ``out`` left after ``day``."""
+    return spark.read.parquet(f"{out.rstrip('/')}/days").where(F.col("day") == F.lit(day)).drop("day")
+
+
 def assign_post_keys_incrementally(spark: SparkSession, root: str,
                                    out: str | None = None) -> DataFrame:
     """Give new posts serial keys day by day from the stored high-water mark.

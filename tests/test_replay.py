@@ -21,7 +21,7 @@ def python_replay(root: str):
         feed.setdefault(r["save_id"], r)
     ordered = sorted(feed.values(), key=lambda r: (r["saved_at"], r["save_id"]))
     mark = max(posts)
-    report = {}
+    report, tables = {}, {}
     for day in sorted({r["saved_at"].date() for r in ordered}):
         as_of = int((dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
                      - dt.datetime(1970, 1, 1)).total_seconds())
@@ -48,7 +48,8 @@ def python_replay(root: str):
         posts.update(new)
         report[day] = (counts["saves"], counts["inserted"], len(touched), counts["ignored"],
                        counts["rejected"])
-    return report, posts
+        tables[day] = {k: dict(v) for k, v in posts.items()}
+    return report, tables
 
 
 def test_replay_matches_python(spark, sf0001, scratch):
@@ -58,8 +59,8 @@ def test_replay_matches_python(spark, sf0001, scratch):
     report = {r["day"]: (r["saves"], r["inserted"], r["updated"], r["ignored"], r["rejected"])
               for r in got.collect()}
     assert report == expected_report
-    last = max(report).isoformat()
-    table = spark.read.parquet(os.path.join(out, "days", last, "post")).collect()
-    assert {r["post_id"]: r.asDict() for r in table} == expected_posts
+    for day, posts in expected_posts.items():
+        table = jobs.replayed_table(spark, out, day).collect()
+        assert {r["post_id"]: r.asDict() for r in table} == posts, day
     again = jobs.replay_post_saves_daily(spark, sf0001, out)
     assert sorted(again.collect()) == sorted(got.collect())

@@ -7,7 +7,6 @@ import io
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from relframe.operators import shop as ops
 from relframe.plans import jobs
