@@ -378,17 +378,33 @@ def enable_categories(shop: Shop, ids, null_as_false: bool = False) -> DataFrame
 
 # -- estimates ------------------------------------------------------------------------
 
-def approx_item_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per item (HyperLogLog++, mergeable partial sketches)."""
+def approx_item_buyers(shop: Shop, rsd: float | None = None) -> DataFrame:
+    """Distinct customers per item.
+
+    By default the count is exact: (item, customer) pairs are deduplicated first,
+    map-side, then counted per item, which costs one shuffle of distinct pairs.  A
+    register sketch (``rsd`` given, HyperLogLog++) bounds memory per item but, over
+    many items with few buyers each, some register collisions are certain, so a
+    small item can be off by a whole buyer (25% of four); use it only where such
+    errors are acceptable.
+    """
     buyers = shop.lines.where(F.col("item_id").isNotNull()).select("item_id", "order_id").join(
         shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"),
         "order_id")
-    return buyers.groupBy("item_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
+    if rsd is not None:
+        return buyers.groupBy("item_id").agg(
+            F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
+    pairs = buyers.select("item_id", "customer_id").distinct()
+    return pairs.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("buyers"))
 
 
 def approx_category_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per item category."""
+    """Estimated distinct customers per item category (HyperLogLog++).
+
+    Categories are few and hold many buyers each, so one mergeable sketch per
+    category (partial sketches per task, merged after the shuffle) keeps memory
+    bounded however many lines a category has.
+    """
     lines = shop.lines.select("item_id", "order_id").join(
         shop.item.where(F.col("category_id").isNotNull()).select("item_id", "category_id"),
         "item_id")
