@@ -74,9 +74,14 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, parent_key: str | None
 
 
 def blocked_deletes(keys: DataFrame, child: DataFrame, fk: str) -> DataFrame:
-    """Distinct requested keys that some child row references, so a delete is refused."""
+    """Distinct requested keys that some child row references, so a delete is refused.
+
+    Both sides are reduced to distinct keys before the join, so a parent with a
+    third of all children costs one row per task, not one task.
+    """
     wanted = keys.select(F.col(keys.columns[0]).cast("bigint").alias(fk)).where(F.col(fk).isNotNull())
-    return wanted.join(child.select(fk), fk, "left_semi").distinct()
+    referenced = child.select(fk).where(F.col(fk).isNotNull()).distinct()
+    return wanted.distinct().join(referenced, fk, "left_semi")
 
 
 def null_violations(df: DataFrame, columns: list[str]) -> DataFrame:

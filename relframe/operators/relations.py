@@ -19,8 +19,12 @@ from ..functions.clock import epoch_to_ntz
 
 
 def lookup(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is among ``keys``; NULL and unknown keys give nothing."""
-    wanted = keys.select(F.col(keys.columns[0]).alias(key))
+    """Rows of ``df`` whose ``key`` is among ``keys``; NULL and unknown keys give nothing.
+
+    The keys are deduplicated first (map-side, before the shuffle): a semi join can
+    split a skewed left side but not a key repeated many times on the right.
+    """
+    wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
     return df.join(wanted, key, "left_semi").select(*df.columns)
 
 
