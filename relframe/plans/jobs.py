@@ -153,8 +153,8 @@ def assign_post_keys_incrementally(spark: SparkSession, root: str,
     day's partition is overwritten, so a rerun after a stop never duplicates keys.
     """
     target = _out(spark, out, "post_keys")
-    blog = Blog.load(spark, root)
-    inserts = saves.distinct_saves(blog.saves).where(F.col("post_id").isNull()).select(
+    post, feed = scan_table(spark, root, "post"), scan_table(spark, root, "post_save")
+    inserts = saves.distinct_saves(feed).where(F.col("post_id").isNull()).select(
         "save_id", "saved_at", F.to_date("saved_at").alias("day"))
     marks_path = f"{target}/marks"
     if _exists(spark, marks_path):
@@ -162,7 +162,7 @@ def assign_post_keys_incrementally(spark: SparkSession, root: str,
         last_day, start = last["day"], last["mark"]
         pending = inserts.where(F.col("day") > F.lit(last_day))
     else:
-        start = high_water_mark(blog.post, "post_id")
+        start = high_water_mark(post, "post_id")
         pending = inserts
     keyed = number_rows(pending, saves.ORDER, "post_id", start).select("save_id", "day", "post_id")
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
