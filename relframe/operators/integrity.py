@@ -128,11 +128,14 @@ def orphan_findings(child: DataFrame, table: str, fk: str, parent: DataFrame,
     return _finding(dangling, table, fk, "orphan", F.col(fk), F.col("n"))
 
 
-def null_link_findings(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One ``null_link`` finding when a link column holds NULLs."""
-    nulls = df.where(F.col(column).isNull()).groupBy().agg(F.count(F.lit(1)).alias("n"))
-    return _finding(nulls.where(F.col("n") > 0), table, column, "null_link",
-                    F.lit(None), F.col("n"))
+def null_link_findings(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """One ``null_link`` finding per link column holding NULLs, from a single scan."""
+    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    long = counts.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, n)")
+    return long.where(F.col("n") > 0).select(
+        F.lit(table).alias("table_name"), "column_name", F.lit("null_link").alias("rule"),
+        F.lit(None).cast("bigint").alias("value"), F.col("n").cast("bigint").alias("rows"))
 
 
 def too_long_findings(df: DataFrame, table: str, column: str, limit: int, key: str) -> DataFrame:
@@ -149,7 +152,7 @@ def integrity_report(tables: dict[str, DataFrame], keys: dict[str, str],
     parts = [key_findings(tables[t], t, k) for t, k in keys.items()]
     parts += [orphan_findings(tables[c], c, fk, tables[p], pk) for c, fk, p, pk in foreign_keys]
     for table, columns in (links or {}).items():
-        parts += [null_link_findings(tables[table], table, c) for c in columns]
+        parts.append(null_link_findings(tables[table], table, columns))
     for table, column, limit, key in lengths or []:
         parts.append(too_long_findings(tables[table], table, column, limit, key))
     return reduce(DataFrame.unionByName, parts)
