@@ -22,7 +22,7 @@ ORDER_ID = 101
 ITEM_ID = 22
 CATEGORY_ID = 4
 PREFIX, SUFFIX, CONTAINS = "fen", "ol", "vel"
-POPULAR_THRESHOLD = 100
+POPULAR_THRESHOLD = 10
 APPROX_POPULAR_THRESHOLD = 500
 ENABLED_IDS = [1, 2, 3]
 IMAGE_BASE = ops.DEFAULT_IMAGE_BASE
