@@ -47,7 +47,7 @@ def tag_rows(df: DataFrame, key: str | None, foreign_keys: list[tuple[str, DataF
 
 def write_tagged(tagged: DataFrame, target: str) -> None:
     """Write a tagged table once, one partition per ``load_status``."""
-    tagged.write.mode("overwrite").partitionBy("load_status").parquet(target)
+    tagged.write.partitionBy("load_status").parquet(target)
 
 
 def summary(spark, table: str, target: str) -> DataFrame:

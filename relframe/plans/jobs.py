@@ -2,8 +2,11 @@
 incremental key assignment and loading raw tables with quarantine.
 
 A job writes under ``out``; when ``out`` is not given it takes a fresh folder under
-the session's shared work folder (``spark.checkpoint.dir``).  Jobs never overwrite a
-location they read, and a rerun with the same ``out`` gives the same tables.
+the session's shared work folder (``spark.checkpoint.dir``).  Jobs never write to a
+location they read and never remove or overwrite what is already there: one-shot
+jobs refuse an ``out`` that exists (a rerun writes to a new folder and gives the
+same tables), and jobs that resume keep their steps in committed attempt folders
+(:mod:`relframe.sources.attempts`).
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from ..operators import shop as shop_ops
 from ..operators.integrity import integrity_report
 from ..operators.serial import high_water_mark, number_rows
 from ..session import new_work_path
-from ..sources import Blog, Shop, reads_from, scan_table, write_table
+from ..sources import Blog, Shop, attempts, scan_table, write_table
 from ..sources.schemas import (BLOG_FOREIGN_KEYS, PRIMARY_KEYS, SHOP_FOREIGN_KEYS)
 from . import shop as shop_plans
 from .blog import (_SAVES, STAMP_AS_OF, _column_wise_sql, integrity_report_sql)
@@ -29,20 +32,6 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out.rstrip("/") if out else new_work_path(spark, label)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hadoop_path, True).close()
-
-
 # -- guarded rewrites ---------------------------------------------------------------
 
 def scan_post_table(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +43,7 @@ def write_comment_table(spark: SparkSession, root: str, out: str | None = None)
     """Write the comment table to a new location and return it as read back."""
     target = _out(spark, out, "post_comment")
     comments = scan_table(spark, root, "post_comment")
-    write_table(comments, target, mode="overwrite")
+    write_table(comments, target)
     return spark.read.schema(comments.schema).parquet(target)
 
 
@@ -63,7 +52,7 @@ def refresh_popular_items(spark: SparkSession, root: str, out: str | None = None
     """Rewrite the item table with best sellers flagged popular, to a new location."""
     target = _out(spark, out, "item")
     items = shop_ops.mark_popular_items(Shop.load(spark, root), threshold)
-    write_table(items, target, mode="overwrite")
+    write_table(items, target)
     return spark.read.schema(items.schema).parquet(target)
 
 
@@ -73,7 +62,7 @@ def set_enabled_categories(spark: SparkSession, root: str, out: str | None = Non
     target = _out(spark, out, "shop_category")
     categories = shop_ops.enable_categories(Shop.load(spark, root), [i for i in ids if i is not None],
                                             null_as_false=True)
-    write_table(categories, target, mode="overwrite")
+    write_table(categories, target)
     return spark.read.schema(categories.schema).parquet(target)
 
 
@@ -89,12 +78,12 @@ def apply_post_saves(spark: SparkSession, root: str, out: str | None = None,
     target = _out(spark, out, "apply_post_saves")
     blog = Blog.load(spark, root)
     result = saves.apply_saves(blog.post, blog.saves, blog.category, as_of)
-    write_table(result.post, f"{target}/post", mode="overwrite")
-    write_table(result.key_map, f"{target}/key_map", mode="overwrite")
+    write_table(result.post, f"{target}/post")
+    write_table(result.key_map, f"{target}/key_map")
     quarantine = result.classified.where(F.col("status").isin("rejected", "ignored")).withColumn(
         "reason", F.when(F.col("status") == "rejected", "category_id names no blog_category")
         .otherwise("post_id names no post"))
-    write_table(quarantine, f"{target}/quarantine", mode="overwrite")
+    write_table(quarantine, f"{target}/quarantine")
     return spark.read.schema(blog.post.schema).parquet(f"{target}/post")
 
 
@@ -108,16 +97,21 @@ def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = No
     so far.  The per-day report is one grouping of that plan.
 
     The post table after each day is then written in one job to
-    ``out/days/day=<d>`` (see :func:`relframe.operators.saves.daily_tables`).  The
-    plan and the daily tables are each committed whole, so a rerun reuses the plan
-    and skips the tables once they are written.
+    ``out/days`` (see :func:`relframe.operators.saves.daily_tables`), one folder per
+    day.  The plan and the daily tables are each committed whole, so a rerun reuses
+    the plan and skips the tables once they are written.
     """
     target = _out(spark, out, "replay_post_saves")
     blog = Blog.load(spark, root)
-    plan_path = f"{target}/plan"
-    if not _exists(spark, f"{plan_path}/_SUCCESS"):
+    plan_base, days_base = f"{target}/plan", f"{target}/days"
+    plan_path = attempts.committed(spark, plan_base)
+    if plan_path is None:
+        attempt = attempts.new_attempt_id()
         feed = blog.saves.withColumn("day", F.to_date("saved_at"))
-        saves.plan_by_day(blog.post, feed, blog.category).write.mode("overwrite").parquet(plan_path)
+        saves.plan_by_day(blog.post, feed, blog.category).write.parquet(
+            attempts.attempt_path(plan_base, attempt))
+        attempts.commit(spark, plan_base, attempt)
+        plan_path = attempts.attempt_path(plan_base, attempt)
     plan = spark.read.parquet(plan_path)
     status = F.col("status")
     report = plan.groupBy("day").agg(
@@ -126,54 +120,62 @@ def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = No
         F.countDistinct(F.when(status == "update", F.col("post_id"))).cast("bigint").alias("updated"),
         F.count(F.when(status == "ignored", 1)).cast("bigint").alias("ignored"),
         F.count(F.when(status == "rejected", 1)).cast("bigint").alias("rejected"))
-    days_path = f"{target}/days"
-    if not _exists(spark, f"{days_path}/_SUCCESS"):
+    if attempts.committed(spark, days_base) is None:
         first, last = plan.agg(F.min("day"), F.max("day")).first()
         if first is not None:
+            attempt = attempts.new_attempt_id()
             applied = plan.where(status.isin("insert", "update"))
             tables = saves.daily_tables(blog.post, applied, plan.select("day"), first, last)
-            if reads_from(tables, days_path):
-                raise ValueError(f"refusing to write to {days_path}: it is read by the job")
-            tables.write.mode("overwrite").partitionBy("day").parquet(days_path)
+            tables.write.partitionBy("day").parquet(attempts.attempt_path(days_base, attempt))
+            attempts.commit(spark, days_base, attempt)
     return report
 
 
 def replayed_table(spark: SparkSession, out: str, day) -> DataFrame:
     """The post table a replay under ``out`` left after ``day``."""
-    return spark.read.parquet(f"{out.rstrip('/')}/days").where(F.col("day") == F.lit(day)).drop("day")
+    days = attempts.committed(spark, f"{out.rstrip('/')}/days")
+    if days is None:
+        raise ValueError(f"no finished replay under {out}")
+    return spark.read.parquet(days).where(F.col("day") == F.lit(day)).drop("day")
+
+
+KEYS_SCHEMA = "save_id bigint, post_id bigint, day date"
+MARKS_SCHEMA = "day date, mark bigint"
 
 
 def assign_post_keys_incrementally(spark: SparkSession, root: str,
                                    out: str | None = None) -> DataFrame:
     """Give new posts serial keys day by day from the stored high-water mark.
 
-    The state under ``out`` is the keys written so far (partitioned by day) and one
-    mark per finished day.  A run numbers every pending day in one distributed pass
-    from the last mark, which gives the same keys as numbering day after day; each
-    day's partition is overwritten, so a rerun after a stop never duplicates keys.
+    Each run is a committed attempt under ``out/runs`` holding the keys it gave
+    (partitioned by day) and the mark left after each of its days.  A run starts
+    after the last day any committed run finished, from that day's mark, and numbers
+    every pending day in one distributed pass, which gives the same keys as
+    numbering day after day.  A run that stops before committing is never read.
     """
     target = _out(spark, out, "post_keys")
     post, feed = scan_table(spark, root, "post"), scan_table(spark, root, "post_save")
     inserts = saves.distinct_saves(feed).where(F.col("post_id").isNull()).select(
         "save_id", "saved_at", F.to_date("saved_at").alias("day"))
-    marks_path = f"{target}/marks"
-    if _exists(spark, marks_path):
-        last = spark.read.parquet(marks_path).orderBy(F.col("day").desc()).first()
-        last_day, start = last["day"], last["mark"]
-        pending = inserts.where(F.col("day") > F.lit(last_day))
-    else:
-        start = high_water_mark(post, "post_id")
-        pending = inserts
+    runs_base = f"{target}/runs"
+    done = [f"{runs_base}/{name}" for name in attempts.subfolders(spark, runs_base)
+            if attempts.exists(spark, f"{runs_base}/{name}/{attempts.MARK}")]
+    pending, start = inserts, high_water_mark(post, "post_id")
+    if done:
+        marks = spark.read.schema(MARKS_SCHEMA).parquet(*[f"{d}/marks" for d in done])
+        last = marks.orderBy(F.col("day").desc()).first()
+        if last is not None:
+            pending, start = inserts.where(F.col("day") > F.lit(last["day"])), last["mark"]
+    attempt = attempts.new_attempt_id()
+    run = attempts.attempt_path(runs_base, attempt)
     keyed = number_rows(pending, saves.ORDER, "post_id", start).select("save_id", "day", "post_id")
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{target}/keys"))
-    written = spark.read.parquet(f"{target}/keys")
-    marks = written.groupBy("day").agg(F.max("post_id").alias("mark"))
-    marks_tmp = f"{target}/marks-next"
-    marks.write.mode("overwrite").parquet(marks_tmp)
-    spark.read.parquet(marks_tmp).write.mode("overwrite").parquet(marks_path)
-    return spark.read.parquet(f"{target}/keys").select(
-        "save_id", F.col("day").cast("date").alias("day"), "post_id")
+    keyed.write.partitionBy("day").parquet(f"{run}/keys")
+    written = spark.read.schema(KEYS_SCHEMA).parquet(f"{run}/keys")
+    written.groupBy("day").agg(F.max("post_id").alias("mark")).write.parquet(f"{run}/marks")
+    attempts.commit(spark, runs_base, attempt)
+    keys = reduce(DataFrame.unionByName,
+                  [spark.read.schema(KEYS_SCHEMA).parquet(f"{d}/keys") for d in done + [run]])
+    return keys.select("save_id", F.col("day").cast("date").alias("day"), "post_id")
 
 
 # -- loading raw tables -------------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import changes, saves
 from ..operators.serial import high_water_mark, number_rows
 from ..session import new_work_path
-from ..sources import scan_table
+from ..sources import attempts, scan_table
 from ..sources.schemas import POST_SAVE_FIELDS
 from . import common
 
@@ -46,48 +46,52 @@ def stream_comment_counts(spark: SparkSession, root: str, out: str | None = None
                                  ["comments", "last_comment_created"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of: int | None = None):
-    """The ``foreachBatch`` function that logs one micro-batch of saves."""
+    """The ``foreachBatch`` function that logs one micro-batch of saves.
+
+    It writes the accepted update saves, the newly keyed inserts and the quarantined
+    saves of the batch into one attempt, then commits the attempt.
+    """
     base_mark = high_water_mark(post, "post_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = attempts.new_attempt_id()
+
+        def place(kind: str) -> str:
+            return attempts.attempt_path(f"{target}/{kind}/_batch={batch_id}", attempt)
+
         applied = int(as_of) if as_of is not None else int(time.time())
         classified = saves.classify(saves.distinct_saves(batch), post, category).withColumn(
             "applied_at", F.lit(applied).cast("int"))
-        (classified.where(F.col("status") == "update").drop("status")
-         .write.mode("overwrite").parquet(f"{target}/updates/_batch={batch_id}"))
+        classified.where(F.col("status") == "update").drop("status").write.parquet(place("updates"))
         inserts = classified.where(F.col("status") == "insert")
         start = base_mark
-        if _exists(spark, f"{target}/inserts"):
-            earlier = spark.read.parquet(f"{target}/inserts").where(F.col("_batch") < batch_id)
-            inserts = inserts.join(earlier.select("save_id"), "save_id", "left_anti")
-            start = max(start, high_water_mark(earlier, "post_id"))
+        earlier = {b: a for b, a in attempts.committed_batches(spark, f"{target}/commits").items()
+                   if b < batch_id}
+        keyed_before = attempts.read_batches(spark, target, "inserts", earlier)
+        if keyed_before is not None:
+            inserts = inserts.join(keyed_before.select("save_id"), "save_id", "left_anti")
+            start = max(start, high_water_mark(keyed_before, "post_id"))
         keyed = number_rows(saves.masked_values(inserts.drop("post_id", "status")), saves.ORDER,
                             "post_id", start)
         (keyed.select("post_id", *POST_SAVE_FIELDS, "save_id", "saved_at", "applied_at")
-         .write.mode("overwrite").parquet(f"{target}/inserts/_batch={batch_id}"))
+         .write.parquet(place("inserts")))
         quarantined = classified.where(F.col("status").isin("rejected", "ignored")).withColumn(
             "reason", F.when(F.col("status") == "rejected", "category_id names no blog_category")
             .otherwise("post_id names no post"))
-        quarantined.write.mode("overwrite").parquet(f"{target}/quarantine/_batch={batch_id}")
+        quarantined.write.parquet(place("quarantine"))
+        attempts.commit(spark, f"{target}/commits/_batch={batch_id}", attempt)
 
     return write
 
 
 def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFrame:
-    """The post table as the logged saves leave it."""
-    updates_path, inserts_path = f"{target}/updates", f"{target}/inserts"
+    """The post table as the committed batches of saves leave it."""
+    batches = attempts.committed_batches(spark, f"{target}/commits")
     table = post
-    if _exists(spark, updates_path):
-        ups = spark.read.parquet(updates_path)
+    ups = attempts.read_batches(spark, target, "updates", batches)
+    if ups is not None:
         batch = changes.column_wise_changes(ups, "post_id", POST_SAVE_FIELDS, saves.ORDER).join(
             ups.groupBy("post_id").agg(F.max("applied_at").alias("_applied")), "post_id")
         joined = post.join(batch, "post_id", "left")
@@ -101,12 +105,12 @@ def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFram
             else:
                 cols.append(F.col(c))
         table = joined.select(*cols)
-    if _exists(spark, inserts_path):
-        new = spark.read.parquet(inserts_path).select(
+    new = attempts.read_batches(spark, target, "inserts", batches)
+    if new is not None:
+        table = table.unionByName(new.select(
             *[F.col("applied_at").cast("int").alias(c) if c == "post_created"
               else F.lit(None).cast("int").alias(c) if c == "post_updated"
-              else F.col(c) for c in post.columns])
-        table = table.unionByName(new)
+              else F.col(c) for c in post.columns]))
     return table
 
 

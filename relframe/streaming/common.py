@@ -1,11 +1,12 @@
 """Shared pieces of the streaming jobs: file stream sources and a replayable sink.
 
 Progress lives in the query's checkpoint folder, so a stopped job restarts where it
-left off.  Results are written by ``foreachBatch`` as a log: batch ``n`` overwrites
-its own folder ``_batch=n``, so a batch that is run again after a failure replaces
-its earlier, partial output instead of adding to it.  For aggregates in update mode
-each batch holds the new values of the keys it changed, and the current table is the
-latest value per key (:func:`latest_per_key`).
+left off.  Results are written by ``foreachBatch`` as a log: batch ``n`` writes a
+new attempt folder under ``rows/_batch=n`` and marks it committed in
+``commits/_batch=n`` when it is done, so a batch run again after a failure adds a
+second, identical attempt and readers take exactly one committed attempt per batch.
+For aggregates in update mode each batch holds the new values of the keys it
+changed, and the current table is the latest value per key (:func:`latest_per_key`).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources import attempts
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import table_path
 
@@ -49,12 +51,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def batch_log_writer(target: str):
-    """A ``foreachBatch`` function writing each batch to ``target/_batch=<id>``."""
+    """A ``foreachBatch`` function logging each batch under ``target``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/_batch={batch_id}")
+        attempt = attempts.new_attempt_id()
+        batch.write.parquet(attempts.attempt_path(f"{target}/rows/_batch={batch_id}", attempt))
+        attempts.commit(batch.sparkSession, f"{target}/commits/_batch={batch_id}", attempt)
     return write
 
 
+def read_log(spark: SparkSession, target: str, kind: str = "rows", schema=None) -> DataFrame | None:
+    """Everything the committed batches of a log wrote as ``kind``, with ``_batch``."""
+    batches = attempts.committed_batches(spark, f"{target}/commits")
+    return attempts.read_batches(spark, target, kind, batches, schema)
+
+
 def run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ``stream`` into ``sink`` (a ``foreachBatch`` function).
@@ -72,7 +82,7 @@ def run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
 def latest_per_key(spark: SparkSession, target: str, keys: list[str],
                    values: list[str]) -> DataFrame:
     """The current table of a batch log: per key, the values of its latest batch."""
-    log = spark.read.parquet(target)
+    log = read_log(spark, target)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from relframe.operators import saves
 from relframe.sources import scan_table
 from relframe.streaming import blog as blog_streams
+from relframe.streaming import common
 from relframe.streaming import shop as shop_streams
 
 from oracle import assert_same_bag
@@ -43,7 +44,7 @@ def test_line_counts_resume_without_double_counting(spark, sf0001, scratch):
     final = shop_streams.stream_item_order_counts(spark, sf0001, out, lines_path=folder,
                                                   max_files_per_trigger=1)
     assert_same_bag(final, sf0001, shop_streams.STREAM_ITEM_ORDER_COUNTS_SQL)
-    batches = spark.read.parquet(os.path.join(out, "log")).select("_batch").distinct().count()
+    batches = common.read_log(spark, os.path.join(out, "log")).select("_batch").distinct().count()
     assert batches == 3
 
 
