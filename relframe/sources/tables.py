@@ -9,7 +9,6 @@ deletes the data before the plan has finished reading it.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,45 +42,71 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+_SCHEMAS_SEEN: dict[tuple, object] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str):
+    """The schema of the Parquet data at ``path``, read once per version of the data.
+
+    The key holds the path's length and modification time, so changed data is read
+    again; repeated scans of unchanged tables skip reading the file footers.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hadoop_path)
+    key = (spark.sparkContext.applicationId, fs.makeQualified(hadoop_path).toString(),
+           status.getLen(), status.getModificationTime())
+    if key not in _SCHEMAS_SEEN:
+        _SCHEMAS_SEEN[key] = spark.read.parquet(path).schema
+    return _SCHEMAS_SEEN[key]
+
+
 def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every row and column of a stored table, declared columns typed as declared."""
-    return conform(spark.read.parquet(table_path(root, table)), table)
+    path = table_path(root, table)
+    return conform(spark.read.schema(_stored_schema(spark, path)).parquet(path), table)
+
 
+class _Bundle:
+    """A set of related tables, given as DataFrames or read on first use from a folder."""
 
-@dataclass(frozen=True)
-class Shop:
-    """The five shop tables."""
+    TABLES: dict[str, str] = {}
 
-    category: DataFrame
-    item: DataFrame
-    customer: DataFrame
-    order: DataFrame
-    lines: DataFrame
+    def __init__(self, *frames: DataFrame, **named: DataFrame):
+        for name, frame in zip(self.TABLES, frames):
+            setattr(self, name, frame)
+        for name, frame in named.items():
+            setattr(self, name, frame)
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "Shop":
-        return cls(scan_table(spark, root, "shop_category"), scan_table(spark, root, "item"),
-                   scan_table(spark, root, "shop_customer"), scan_table(spark, root, "shop_order"),
-                   scan_table(spark, root, "item__order"))
+    def load(cls, spark: SparkSession, root: str):
+        bundle = cls.__new__(cls)
+        bundle._source = (spark, root)
+        return bundle
 
+    def __getattr__(self, name: str) -> DataFrame:
+        source = self.__dict__.get("_source")
+        if source is None or name not in self.TABLES:
+            raise AttributeError(name)
+        frame = scan_table(source[0], source[1], self.TABLES[name])
+        setattr(self, name, frame)
+        return frame
 
-@dataclass(frozen=True)
-class Blog:
-    """The blog tables and the feed of post saves."""
 
-    category: DataFrame
-    user: DataFrame
-    post: DataFrame
-    comment: DataFrame
-    tag: DataFrame
-    post_tag: DataFrame
-    saves: DataFrame
+class Shop(_Bundle):
+    """The five shop tables: category, item, customer, order and order lines."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "Blog":
-        return cls(*(scan_table(spark, root, t) for t in (
-            "blog_category", "blog_user", "post", "post_comment", "tag", "post__tag",
-            "post_save")))
+    TABLES = {"category": "shop_category", "item": "item", "customer": "shop_customer",
+              "order": "shop_order", "lines": "item__order"}
+
+
+class Blog(_Bundle):
+    """The blog tables and the feed of post saves."""
+
+    TABLES = {"category": "blog_category", "user": "blog_user", "post": "post",
+              "comment": "post_comment", "tag": "tag", "post_tag": "post__tag",
+              "saves": "post_save"}
 
 
 def load_tables(spark: SparkSession, root: str, tables) -> dict[str, DataFrame]:
