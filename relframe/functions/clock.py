@@ -1,6 +1,6 @@
-"""Time windows relative to a reference time ``as_of``.
+"""Time windows relative to an as-of time ``as_of``.
 
-The reference time stands in for the database clock, so a query gives the same
+The as-of time stands in for the database clock, so a query gives the same
 answer whenever it runs.  Window bounds are computed once, on the driver, and enter
 the plan as ``TIMESTAMP_NTZ`` literals; the filters on ``order_created`` then reach
 the Parquet scan as pushed predicates and do not depend on the session time zone.

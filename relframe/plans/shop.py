@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import shop as ops
 from ..sources import Shop
 
-# Default parameters: a reference time near the end of the order history, one
+# Default parameters: an as-of time near the end of the order history, one
 # order, one item (the best seller in the usual data), one category, name patterns,
 # a units threshold and a list of categories to enable.
 AS_OF = "2024-03-31 20:00:00"
