@@ -115,7 +115,7 @@ def items_name_prefix(shop: Shop, text: str) -> DataFrame:
 
 
 def items_name_suffix(shop: Shop, text: str, anchored: bool = False) -> DataFrame:
-    """Suffix search: ``%text`` when ``anchored``, else a substring match like the original."""
+    """Suffix search: ``%text`` when ``anchored``, else the classic form, a substring match."""
     pattern = "%" + text if anchored else "%" + text + "%"
     return shop.item.where(lower_like(F.col("item_name"), pattern))
 
