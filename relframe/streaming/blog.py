@@ -12,6 +12,7 @@ Insert saves are keyed once: a batch skips save ids that earlier batches keyed.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +34,51 @@ def comment_counts_stream(comments: DataFrame) -> DataFrame:
 
 def stream_comment_counts(spark: SparkSession, root: str, out: str | None = None,
                           comments_path: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the comments and keep per-post comment counts current."""
     target = out.rstrip("/") if out else new_work_path(spark, "stream_comment_counts")
     comments = (common.read_stream(spark, comments_path, "post_comment", max_files_per_trigger)
                 if comments_path else common.table_stream(spark, root, "post_comment",
                                                           max_files_per_trigger))
-    query = common.run(comment_counts_stream(comments), common.batch_log_writer(f"{target}/log"),
+    values = ["comments", "last_comment_created"]
+    query = common.run(comment_counts_stream(comments),
+                       common.batch_log_writer(f"{target}/log", ["post_id"], values, compact_every),
                        f"{target}/checkpoint")
     query.awaitTermination()
-    return common.latest_per_key(spark, f"{target}/log", ["post_id"],
-                                 ["comments", "last_comment_created"])
+    return common.latest_per_key(spark, f"{target}/log", ["post_id"], values)
 
 
-def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of: int | None = None):
+def compacted_updates(updates: DataFrame) -> DataFrame:
+    """The update saves that still decide something: per post and column, the winner.
+
+    Each winner becomes a save naming only its column; every row of a post carries
+    the post's latest ``applied_at``.  Applying these gives the same table as
+    applying all the saves they replace.
+    """
+    order = F.struct("saved_at", "save_id")
+    types = {"post_title": "string", "post_content": "string", "category_id": "bigint"}
+    parts = []
+    for column in POST_SAVE_FIELDS:
+        winners = updates.where(F.array_contains("set_fields", column)).groupBy("post_id").agg(
+            F.max_by(F.struct(F.col(column).alias("v"), "saved_at", "save_id"), order).alias("w"))
+        parts.append(winners.select(
+            F.col("w.save_id").alias("save_id"), "post_id",
+            *[(F.col("w.v") if f == column else F.lit(None)).cast(types[f]).alias(f)
+              for f in POST_SAVE_FIELDS],
+            F.array(F.lit(column)).alias("set_fields"), F.col("w.saved_at").alias("saved_at")))
+    applied = updates.groupBy("post_id").agg(F.max("applied_at").alias("applied_at"))
+    return reduce(DataFrame.unionByName, parts).join(applied, "post_id").select(
+        "save_id", "post_id", *POST_SAVE_FIELDS, "set_fields", "saved_at", "applied_at")
+
+
+def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of: int | None = None,
+                      compact_every: int = common.COMPACT_EVERY):
     """The ``foreachBatch`` function that logs one micro-batch of saves.
 
     It writes the accepted update saves, the newly keyed inserts and the quarantined
-    saves of the batch into one attempt, then commits the attempt.
+    saves of the batch into one attempt, then commits the attempt; every
+    ``compact_every`` batches the update and insert logs are compacted.
     """
     base_mark = high_water_mark(post, "post_id")
 
@@ -67,9 +95,7 @@ def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of:
         classified.where(F.col("status") == "update").drop("status").write.parquet(place("updates"))
         inserts = classified.where(F.col("status") == "insert")
         start = base_mark
-        earlier = {b: a for b, a in attempts.committed_batches(spark, f"{target}/commits").items()
-                   if b < batch_id}
-        keyed_before = attempts.read_batches(spark, target, "inserts", earlier)
+        keyed_before = common.read_log(spark, target, "inserts", upto=batch_id - 1)
         if keyed_before is not None:
             inserts = inserts.join(keyed_before.select("save_id"), "save_id", "left_anti")
             start = max(start, high_water_mark(keyed_before, "post_id"))
@@ -82,15 +108,24 @@ def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of:
             .otherwise("post_id names no post"))
         quarantined.write.parquet(place("quarantine"))
         attempts.commit(spark, f"{target}/commits/_batch={batch_id}", attempt)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            ups = common.read_log(spark, target, "updates", upto=batch_id)
+            new = common.read_log(spark, target, "inserts", upto=batch_id)
+            parts = {}
+            if ups is not None:
+                parts["updates"] = compacted_updates(ups)
+            if new is not None:
+                parts["inserts"] = new.drop("_batch")
+            if parts:
+                common.write_compaction(spark, target, batch_id, parts)
 
     return write
 
 
 def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFrame:
     """The post table as the committed batches of saves leave it."""
-    batches = attempts.committed_batches(spark, f"{target}/commits")
     table = post
-    ups = attempts.read_batches(spark, target, "updates", batches)
+    ups = common.read_log(spark, target, "updates")
     if ups is not None:
         batch = changes.column_wise_changes(ups, "post_id", POST_SAVE_FIELDS, saves.ORDER).join(
             ups.groupBy("post_id").agg(F.max("applied_at").alias("_applied")), "post_id")
@@ -105,7 +140,7 @@ def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFram
             else:
                 cols.append(F.col(c))
         table = joined.select(*cols)
-    new = attempts.read_batches(spark, target, "inserts", batches)
+    new = common.read_log(spark, target, "inserts")
     if new is not None:
         table = table.unionByName(new.select(
             *[F.col("applied_at").cast("int").alias(c) if c == "post_created"
@@ -116,7 +151,8 @@ def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFram
 
 def stream_post_saves(spark: SparkSession, root: str, out: str | None = None,
                       saves_path: str | None = None, as_of: int | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Apply the save feed as a stream and return the post table it leaves.
 
     ``as_of`` fixes the time stamped on applied saves; by default each batch stamps
@@ -127,7 +163,8 @@ def stream_post_saves(spark: SparkSession, root: str, out: str | None = None,
     category = scan_table(spark, root, "blog_category")
     feed = (common.read_stream(spark, saves_path, "post_save", max_files_per_trigger)
             if saves_path else common.table_stream(spark, root, "post_save", max_files_per_trigger))
-    query = common.run(feed, save_batch_writer(post, category, f"{target}/log", as_of),
+    query = common.run(feed, save_batch_writer(post, category, f"{target}/log", as_of,
+                                               compact_every),
                        f"{target}/checkpoint", output_mode="append")
     query.awaitTermination()
     return current_posts(spark, post, f"{target}/log")

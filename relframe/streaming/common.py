@@ -7,11 +7,17 @@ new attempt folder under ``rows/_batch=n`` and marks it committed in
 second, identical attempt and readers take exactly one committed attempt per batch.
 For aggregates in update mode each batch holds the new values of the keys it
 changed, and the current table is the latest value per key (:func:`latest_per_key`).
+
+Every ``compact_every`` batches the state so far is written once more as a committed
+compaction (``compacted/upto=n``), and readers merge only the latest compaction and
+the batches after it, so reading stays proportional to the state, not to the number
+of batches run.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,21 +56,72 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def batch_log_writer(target: str):
-    """A ``foreachBatch`` function logging each batch under ``target``."""
+COMPACT_EVERY = 50
+
+
+def latest_compaction(spark: SparkSession, target: str, upto: int | None = None):
+    """``(n, folder)`` of the latest committed compaction (at most ``upto``), or ``(-1, None)``."""
+    base = f"{target}/compacted"
+    best = (-1, None)
+    for name in attempts.subfolders(spark, base):
+        if not name.startswith("upto="):
+            continue
+        n = int(name.split("=", 1)[1])
+        if (upto is None or n <= upto) and n > best[0]:
+            done = attempts.committed(spark, f"{base}/{name}")
+            if done:
+                best = (n, done)
+    return best
+
+
+def read_log(spark: SparkSession, target: str, kind: str = "rows", schema=None,
+             upto: int | None = None) -> DataFrame | None:
+    """What the log holds as ``kind``: the latest compaction plus the committed batches
+    after it (up to batch ``upto``), with their ``_batch`` number."""
+    done, folder = latest_compaction(spark, target, upto)
+    batches = {b: a for b, a in attempts.committed_batches(spark, f"{target}/commits").items()
+               if b > done and (upto is None or b <= upto)}
+    parts = []
+    if folder is not None:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        parts.append(reader.parquet(f"{folder}/{kind}"))
+    later = attempts.read_batches(spark, target, kind, batches, schema)
+    if later is not None:
+        parts.append(later.withColumn("_batch", F.col("_batch").cast("int")))
+    if not parts:
+        return None
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def write_compaction(spark: SparkSession, target: str, upto: int,
+                     parts: dict[str, DataFrame]) -> None:
+    """Write the state up to batch ``upto`` as one committed compaction."""
+    base = f"{target}/compacted/upto={upto}"
+    attempt = attempts.new_attempt_id()
+    for kind, frame in parts.items():
+        frame.withColumn("_batch", F.lit(upto).cast("int")).write.parquet(
+            f"{attempts.attempt_path(base, attempt)}/{kind}")
+    attempts.commit(spark, base, attempt)
+
+
+def batch_log_writer(target: str, keys: list[str] | None = None, values: list[str] | None = None,
+                     compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function logging each batch under ``target``.
+
+    With ``keys`` and ``values`` the log is compacted to the latest value per key
+    every ``compact_every`` batches.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         attempt = attempts.new_attempt_id()
         batch.write.parquet(attempts.attempt_path(f"{target}/rows/_batch={batch_id}", attempt))
-        attempts.commit(batch.sparkSession, f"{target}/commits/_batch={batch_id}", attempt)
+        attempts.commit(spark, f"{target}/commits/_batch={batch_id}", attempt)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            current = latest_per_key(spark, target, keys, values, upto=batch_id)
+            write_compaction(spark, target, batch_id, {"rows": current})
     return write
 
 
-def read_log(spark: SparkSession, target: str, kind: str = "rows", schema=None) -> DataFrame | None:
-    """Everything the committed batches of a log wrote as ``kind``, with ``_batch``."""
-    batches = attempts.committed_batches(spark, f"{target}/commits")
-    return attempts.read_batches(spark, target, kind, batches, schema)
-
-
 def run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ``stream`` into ``sink`` (a ``foreachBatch`` function).
@@ -80,9 +137,9 @@ def run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
 
 
 def latest_per_key(spark: SparkSession, target: str, keys: list[str],
-                   values: list[str]) -> DataFrame:
+                   values: list[str], upto: int | None = None) -> DataFrame:
     """The current table of a batch log: per key, the values of its latest batch."""
-    log = read_log(spark, target)
+    log = read_log(spark, target, upto=upto)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

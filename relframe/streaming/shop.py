@@ -46,12 +46,14 @@ def hourly_item_lines_stream(lines: DataFrame, order: DataFrame) -> DataFrame:
 
 def _run_lines_job(spark: SparkSession, root: str, out: str | None, label: str, build,
                    keys: list[str], values: list[str], lines_path: str | None,
-                   max_files_per_trigger: int | None) -> DataFrame:
+                   max_files_per_trigger: int | None,
+                   compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     target = out.rstrip("/") if out else new_work_path(spark, label)
     lines = (common.read_stream(spark, lines_path, "item__order", max_files_per_trigger)
              if lines_path else common.table_stream(spark, root, "item__order",
                                                     max_files_per_trigger))
-    query = common.run(build(lines), common.batch_log_writer(f"{target}/log"),
+    query = common.run(build(lines),
+                       common.batch_log_writer(f"{target}/log", keys, values, compact_every),
                        f"{target}/checkpoint")
     query.awaitTermination()
     return common.latest_per_key(spark, f"{target}/log", keys, values)
@@ -59,33 +61,36 @@ def _run_lines_job(spark: SparkSession, root: str, out: str | None, label: str,
 
 def stream_item_order_counts(spark: SparkSession, root: str, out: str | None = None,
                              lines_path: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the order lines and keep the line count per item current."""
     item = scan_table(spark, root, "item")
     return _run_lines_job(spark, root, out, "stream_item_order_counts",
                           lambda s: item_order_counts_stream(s, item), ["item_id"],
-                          ["order_count"], lines_path, max_files_per_trigger)
+                          ["order_count"], lines_path, max_files_per_trigger, compact_every)
 
 
 def stream_order_totals(spark: SparkSession, root: str, out: str | None = None,
                         lines_path: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the order lines and keep each order's total value current."""
     item, order = scan_table(spark, root, "item"), scan_table(spark, root, "shop_order")
     return _run_lines_job(spark, root, out, "stream_order_totals",
                           lambda s: order_totals_stream(s, item, order), ["order_id"],
-                          ["total_sum"], lines_path, max_files_per_trigger)
+                          ["total_sum"], lines_path, max_files_per_trigger, compact_every)
 
 
 def stream_hourly_item_lines(spark: SparkSession, root: str, out: str | None = None,
                              lines_path: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the order lines and count lines and units per item and hour."""
     order = scan_table(spark, root, "shop_order")
     return _run_lines_job(spark, root, out, "stream_hourly_item_lines",
                           lambda s: hourly_item_lines_stream(s, order),
                           ["window_start", "item_id"], ["lines", "units"], lines_path,
-                          max_files_per_trigger)
+                          max_files_per_trigger, compact_every)
 
 
 # -- the same final results in SQL ----------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -53,8 +54,10 @@ def test_order_totals_and_hourly_lines_over_several_batches(spark, sf0001, scrat
     folder = os.path.join(scratch, "lines")
     _write_parts(lines, folder, _thirds(lines))
     totals = shop_streams.stream_order_totals(spark, sf0001, os.path.join(scratch, "t"),
-                                              lines_path=folder, max_files_per_trigger=1)
+                                              lines_path=folder, max_files_per_trigger=1,
+                                              compact_every=2)
     assert_same_bag(totals, sf0001, shop_streams.STREAM_ORDER_TOTALS_SQL)
+    assert common.latest_compaction(spark, os.path.join(scratch, "t", "log"))[0] == 1
     hourly = shop_streams.stream_hourly_item_lines(spark, sf0001, os.path.join(scratch, "h"),
                                                    lines_path=folder, max_files_per_trigger=1)
     assert_same_bag(hourly, sf0001, shop_streams.STREAM_HOURLY_ITEM_LINES_SQL)
@@ -65,11 +68,13 @@ def test_comment_counts_over_several_batches(spark, sf0001, scratch):
     folder = os.path.join(scratch, "comments")
     _write_parts(comments, folder, _thirds(comments))
     got = blog_streams.stream_comment_counts(spark, sf0001, os.path.join(scratch, "c"),
-                                             comments_path=folder, max_files_per_trigger=1)
+                                             comments_path=folder, max_files_per_trigger=1,
+                                             compact_every=1)
     assert_same_bag(got, sf0001, blog_streams.STREAM_COMMENT_COUNTS_SQL)
 
 
-def test_post_saves_late_and_redelivered(spark, sf0001, scratch):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_post_saves_late_and_redelivered(spark, sf0001, scratch, compact_every):
     feed = pq.read_table(os.path.join(sf0001, "post_save.parquet"))
     newest_first = feed.sort_by([("saved_at", "descending")])
     n = newest_first.num_rows
@@ -79,10 +84,10 @@ def test_post_saves_late_and_redelivered(spark, sf0001, scratch):
     folder, out = os.path.join(scratch, "saves"), os.path.join(scratch, "job")
     _write_parts(feed, folder, parts[:2])
     blog_streams.stream_post_saves(spark, sf0001, out, saves_path=folder, as_of=AS_OF,
-                                   max_files_per_trigger=1)
+                                   max_files_per_trigger=1, compact_every=compact_every)
     _write_parts(feed, folder, parts[2:], start=2)
     got = blog_streams.stream_post_saves(spark, sf0001, out, saves_path=folder, as_of=AS_OF,
-                                         max_files_per_trigger=1)
+                                         max_files_per_trigger=1, compact_every=compact_every)
     post = scan_table(spark, sf0001, "post")
     expected = saves.apply_saves(post, scan_table(spark, sf0001, "post_save"),
                                  scan_table(spark, sf0001, "blog_category"), AS_OF).post
@@ -94,3 +99,5 @@ def test_post_saves_late_and_redelivered(spark, sf0001, scratch):
     assert values(got) == values(expected)
     new_keys = [r["post_id"] for r in got.where(F.col("post_id") > mark).collect()]
     assert len(new_keys) == len(set(new_keys))
+    compacted, _ = common.latest_compaction(spark, os.path.join(out, "log"))
+    assert compacted == (1 if compact_every == 2 else -1)
