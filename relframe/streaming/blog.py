@@ -73,12 +73,16 @@ def compacted_updates(updates: DataFrame) -> DataFrame:
 
 
 def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of: int | None = None,
-                      compact_every: int = common.COMPACT_EVERY):
+                      compact_every: int = common.COMPACT_EVERY,
+                      updates_reach_new_posts: bool = False):
     """The ``foreachBatch`` function that logs one micro-batch of saves.
 
     It writes the accepted update saves, the newly keyed inserts and the quarantined
     saves of the batch into one attempt, then commits the attempt; every
-    ``compact_every`` batches the update and insert logs are compacted.
+    ``compact_every`` batches the update and insert logs are compacted.  By default
+    only posts stored when the stream started can be updated, as when the whole feed
+    is applied at once; with ``updates_reach_new_posts`` a save may also update a post
+    that an earlier batch inserted.
     """
     base_mark = high_water_mark(post, "post_id")
 
@@ -90,12 +94,15 @@ def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of:
             return attempts.attempt_path(f"{target}/{kind}/_batch={batch_id}", attempt)
 
         applied = int(as_of) if as_of is not None else int(time.time())
-        classified = saves.classify(saves.distinct_saves(batch), post, category).withColumn(
+        keyed_before = common.read_log(spark, target, "inserts", upto=batch_id - 1)
+        known = post.select("post_id")
+        if updates_reach_new_posts and keyed_before is not None:
+            known = known.unionByName(keyed_before.select("post_id"))
+        classified = saves.classify(saves.distinct_saves(batch), known, category).withColumn(
             "applied_at", F.lit(applied).cast("int"))
         classified.where(F.col("status") == "update").drop("status").write.parquet(place("updates"))
         inserts = classified.where(F.col("status") == "insert")
         start = base_mark
-        keyed_before = common.read_log(spark, target, "inserts", upto=batch_id - 1)
         if keyed_before is not None:
             inserts = inserts.join(keyed_before.select("save_id"), "save_id", "left_anti")
             start = max(start, high_water_mark(keyed_before, "post_id"))
@@ -125,34 +132,35 @@ def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of:
 def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFrame:
     """The post table as the committed batches of saves leave it."""
     table = post
-    ups = common.read_log(spark, target, "updates")
-    if ups is not None:
-        batch = changes.column_wise_changes(ups, "post_id", POST_SAVE_FIELDS, saves.ORDER).join(
-            ups.groupBy("post_id").agg(F.max("applied_at").alias("_applied")), "post_id")
-        joined = post.join(batch, "post_id", "left")
-        cols = []
-        for c in post.columns:
-            if c in POST_SAVE_FIELDS:
-                cols.append(F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v"))
-                            .otherwise(F.col(c)).alias(c))
-            elif c == "post_updated":
-                cols.append(F.coalesce(F.col("_applied"), F.col(c)).cast("int").alias(c))
-            else:
-                cols.append(F.col(c))
-        table = joined.select(*cols)
     new = common.read_log(spark, target, "inserts")
     if new is not None:
         table = table.unionByName(new.select(
             *[F.col("applied_at").cast("int").alias(c) if c == "post_created"
               else F.lit(None).cast("int").alias(c) if c == "post_updated"
               else F.col(c) for c in post.columns]))
-    return table
+    ups = common.read_log(spark, target, "updates")
+    if ups is None:
+        return table
+    batch = changes.column_wise_changes(ups, "post_id", POST_SAVE_FIELDS, saves.ORDER).join(
+        ups.groupBy("post_id").agg(F.max("applied_at").alias("_applied")), "post_id")
+    joined = table.join(batch, "post_id", "left")
+    cols = []
+    for c in post.columns:
+        if c in POST_SAVE_FIELDS:
+            cols.append(F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v"))
+                        .otherwise(F.col(c)).alias(c))
+        elif c == "post_updated":
+            cols.append(F.coalesce(F.col("_applied"), F.col(c)).cast("int").alias(c))
+        else:
+            cols.append(F.col(c))
+    return joined.select(*cols)
 
 
 def stream_post_saves(spark: SparkSession, root: str, out: str | None = None,
                       saves_path: str | None = None, as_of: int | None = None,
                       max_files_per_trigger: int | None = None,
-                      compact_every: int = common.COMPACT_EVERY) -> DataFrame:
+                      compact_every: int = common.COMPACT_EVERY,
+                      updates_reach_new_posts: bool = False) -> DataFrame:
     """Apply the save feed as a stream and return the post table it leaves.
 
     ``as_of`` fixes the time stamped on applied saves; by default each batch stamps
@@ -164,7 +172,7 @@ def stream_post_saves(spark: SparkSession, root: str, out: str | None = None,
     feed = (common.read_stream(spark, saves_path, "post_save", max_files_per_trigger)
             if saves_path else common.table_stream(spark, root, "post_save", max_files_per_trigger))
     query = common.run(feed, save_batch_writer(post, category, f"{target}/log", as_of,
-                                               compact_every),
+                                               compact_every, updates_reach_new_posts),
                        f"{target}/checkpoint", output_mode="append")
     query.awaitTermination()
     return current_posts(spark, post, f"{target}/log")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -20,6 +21,10 @@ from oracle import assert_same_bag
 AS_OF = 1711929600
 
 
+def _ts(text):
+    return dt.datetime.fromisoformat(text)
+
+
 def _write_parts(table: pa.Table, folder: str, parts: list[pa.Table], start: int = 0) -> None:
     os.makedirs(folder, exist_ok=True)
     for i, part in enumerate(parts, start):
@@ -101,3 +106,34 @@ def test_post_saves_late_and_redelivered(spark, sf0001, scratch, compact_every):
     assert len(new_keys) == len(set(new_keys))
     compacted, _ = common.latest_compaction(spark, os.path.join(out, "log"))
     assert compacted == (1 if compact_every == 2 else -1)
+
+
+def test_later_saves_can_edit_posts_the_stream_inserted(spark, sf0001, scratch):
+    # A made-up feed: one new post, then an edit of the key it will get, a batch later.
+    post = scan_table(spark, sf0001, "post")
+    mark = post.agg(F.max("post_id")).first()[0]
+    schema = scan_table(spark, sf0001, "post_save").schema
+    first = spark.createDataFrame([(900001, None, "new title", "body", None, ["post_title", "post_content"],
+                                    _ts("2024-02-01 10:00:00"))], schema)
+    second = spark.createDataFrame([(900002, mark + 1, "edited", None, None, ["post_title"],
+                                     _ts("2024-02-02 10:00:00"))], schema)
+    folder = os.path.join(scratch, "saves")
+    first.coalesce(1).write.parquet(os.path.join(folder, "a"))
+    second.coalesce(1).write.parquet(os.path.join(folder, "b"))
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    for i, sub in enumerate(["a", "b"]):
+        part = next(f for f in os.listdir(os.path.join(folder, sub)) if f.endswith(".parquet"))
+        target = os.path.join(feed_dir, f"part-{i}.parquet")
+        os.rename(os.path.join(folder, sub, part), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    strict = blog_streams.stream_post_saves(spark, sf0001, os.path.join(scratch, "s"),
+                                            saves_path=feed_dir, as_of=AS_OF,
+                                            max_files_per_trigger=1)
+    assert strict.where(F.col("post_id") == mark + 1).first()["post_title"] == "new title"
+    live = blog_streams.stream_post_saves(spark, sf0001, os.path.join(scratch, "l"),
+                                          saves_path=feed_dir, as_of=AS_OF, max_files_per_trigger=1,
+                                          updates_reach_new_posts=True)
+    row = live.where(F.col("post_id") == mark + 1).first()
+    assert (row["post_title"], row["post_content"], row["post_updated"]) == ("edited", "body", AS_OF)
+    assert live.count() == post.count() + 1
