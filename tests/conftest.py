@@ -41,8 +41,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
 
 
 @pytest.fixture()
