@@ -158,3 +158,15 @@ def test_rewrites_are_idempotent(shop):
     again = ops.mark_popular_items(Shop(shop.category, once, shop.customer, shop.order,
                                         shop.lines), 10)
     assert sorted(once.collect()) == sorted(again.collect())
+
+
+def test_enable_categories_from_a_table(spark, shop):
+    ids = spark.createDataFrame([(2,), (2,), (9,)], "category_id bigint")
+    flags = pairs(ops.enable_categories(shop, ids), "category_id", "category_enabled")
+    assert [f for _, f in flags] == [False, True, False]
+    with_null = ids.unionByName(spark.createDataFrame([(None,)], "category_id bigint"))
+    flags = pairs(ops.enable_categories(shop, with_null), "category_id", "category_enabled")
+    assert [f for _, f in flags] == [None, True, None]
+    flags = pairs(ops.enable_categories(shop, with_null, null_as_false=True), "category_id",
+                  "category_enabled")
+    assert [f for _, f in flags] == [False, True, False]
