@@ -20,7 +20,7 @@ from ..operators import loading, saves
 from ..operators import shop as shop_ops
 from ..operators.integrity import integrity_report
 from ..operators.serial import high_water_mark, number_rows
-from ..session import new_work_path
+from ..session import new_work_path, shuffle_partitions
 from ..sources import Blog, Shop, attempts, scan_table, write_table
 from ..sources.schemas import (BLOG_FOREIGN_KEYS, PRIMARY_KEYS, SHOP_FOREIGN_KEYS)
 from . import shop as shop_plans
@@ -126,7 +126,10 @@ def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = No
             attempt = attempts.new_attempt_id()
             applied = plan.where(status.isin("insert", "update"))
             tables = saves.daily_tables(blog.post, applied, plan.select("day"), first, last)
-            tables.write.partitionBy("day").parquet(attempts.attempt_path(days_base, attempt))
+            # Balanced slices of (day, post): each task writes a few days' files, however
+            # large one day's table is.
+            ranged = tables.repartitionByRange(shuffle_partitions(spark), "day", "post_id")
+            ranged.write.partitionBy("day").parquet(attempts.attempt_path(days_base, attempt))
             attempts.commit(spark, days_base, attempt)
     return report
 
