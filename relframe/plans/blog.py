@@ -56,6 +56,7 @@ def audit_times(spark: SparkSession, root: str, unit: str = AUDIT_UNIT) -> DataF
 
 
 def post_with_category(spark: SparkSession, root: str) -> DataFrame:
+    """Every post with its category's attributes, NULL when the category is missing."""
     blog = _blog(spark, root)
     return relations.with_parent(blog.post, blog.category, "category_id",
                                  ["category_title", "section_id", "category_created",
@@ -63,6 +64,7 @@ def post_with_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_with_post(spark: SparkSession, root: str) -> DataFrame:
+    """Every comment with its post's attributes, NULL when the post is missing."""
     blog = _blog(spark, root)
     return relations.with_parent(blog.comment, blog.post, "post_id",
                                  ["post_title", "post_content", "category_id", "post_created",
@@ -70,6 +72,7 @@ def comment_with_post(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_with_user(spark: SparkSession, root: str) -> DataFrame:
+    """Every comment with its author's attributes, NULL when the user is missing."""
     blog = _blog(spark, root)
     return relations.with_parent(blog.comment, blog.user, "user_id",
                                  ["user_name", "user_email", "user_age", "user_created",
@@ -437,6 +440,7 @@ FROM post WHERE length(rtrim(post_title, ' ')) > {TITLE_LIMIT}"""
 
 def integrity_report_sql(keys: dict[str, str], foreign_keys, links: dict[str, list[str]],
                 lengths) -> str:
+    """The integrity report over the given keys and rules, written as SQL."""
     parts = []
     for table, key in keys.items():
         parts.append(

@@ -48,78 +48,96 @@ def orders_with_item(spark: SparkSession, root: str, item_id: int = ITEM_ID) ->
 
 
 def items_last_hour(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Items on lines of orders created one hour before ``as_of`` or later (no upper bound)."""
     return ops.items_last_hour(_shop(spark, root), as_of)
 
 
 def items_today(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Items on lines of orders created on ``as_of``'s calendar date."""
     return ops.items_today(_shop(spark, root), as_of)
 
 
 def items_yesterday(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Items on lines of orders created strictly after yesterday's midnight, today included."""
     return ops.items_yesterday(_shop(spark, root), as_of)
 
 
 def items_yesterday_whole_day(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Items on lines of orders created during the whole previous calendar day."""
     return ops.items_yesterday(_shop(spark, root), as_of, whole_day=True)
 
 
 def category_items_last_hour(spark: SparkSession, root: str, category_id: int = CATEGORY_ID,
                              as_of=AS_OF) -> DataFrame:
+    """As ``items_last_hour``, for items of one category."""
     return ops.category_items_last_hour(_shop(spark, root), category_id, as_of)
 
 
 def category_items_today(spark: SparkSession, root: str, category_id: int = CATEGORY_ID,
                          as_of=AS_OF) -> DataFrame:
+    """As ``items_today``, for items of one category."""
     return ops.category_items_today(_shop(spark, root), category_id, as_of)
 
 
 def category_items_yesterday(spark: SparkSession, root: str, category_id: int = CATEGORY_ID,
                              as_of=AS_OF) -> DataFrame:
+    """As ``items_yesterday``, for items of one category."""
     return ops.category_items_yesterday(_shop(spark, root), category_id, as_of)
 
 
 def category_items_yesterday_whole_day(spark: SparkSession, root: str,
                                        category_id: int = CATEGORY_ID, as_of=AS_OF) -> DataFrame:
+    """As ``items_yesterday_whole_day``, for items of one category."""
     return ops.category_items_yesterday(_shop(spark, root), category_id, as_of, whole_day=True)
 
 
 def items_name_prefix(spark: SparkSession, root: str, text: str = PREFIX) -> DataFrame:
+    """Items whose lower-cased name starts with the pattern."""
     return ops.items_name_prefix(_shop(spark, root), text)
 
 
 def items_name_suffix(spark: SparkSession, root: str, text: str = SUFFIX) -> DataFrame:
+    """Suffix search in its classic form: the pattern anywhere in the lower-cased name."""
     return ops.items_name_suffix(_shop(spark, root), text)
 
 
 def items_name_suffix_anchored(spark: SparkSession, root: str, text: str = SUFFIX) -> DataFrame:
+    """Items whose lower-cased name ends with the pattern."""
     return ops.items_name_suffix(_shop(spark, root), text, anchored=True)
 
 
 def items_name_contains(spark: SparkSession, root: str, text: str = CONTAINS) -> DataFrame:
+    """Items whose lower-cased name contains the pattern."""
     return ops.items_name_contains(_shop(spark, root), text)
 
 
 def category_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Items per category, for categories that have items, by category id."""
     return ops.category_item_counts(_shop(spark, root))
 
 
 def category_item_counts_include_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Items per category, every category, 0 for empty ones."""
     return ops.category_item_counts(_shop(spark, root), include_empty=True)
 
 
 def order_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per order, for orders that have lines, largest first."""
     return ops.order_item_counts(_shop(spark, root))
 
 
 def order_item_counts_include_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per order, every order, 0 for empty ones, largest first."""
     return ops.order_item_counts(_shop(spark, root), include_empty=True)
 
 
 def item_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines per item, for items that sold, largest first."""
     return ops.item_order_counts(_shop(spark, root))
 
 
 def item_order_counts_include_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines per item, every item, 0 for unsold ones, largest first."""
     return ops.item_order_counts(_shop(spark, root), include_empty=True)
 
 
@@ -129,90 +147,110 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, root: str, order_id: int = ORDER_ID) -> DataFrame:
+    """Each line of one order with its item, price, quantity and exact line value."""
     return ops.order_lines(_shop(spark, root), order_id)
 
 
 def order_category_totals(spark: SparkSession, root: str, order_id: int = ORDER_ID) -> DataFrame:
+    """Units and value of one order per shop category."""
     return ops.order_category_totals(_shop(spark, root), order_id)
 
 
 def category_recent_customers(spark: SparkSession, root: str, category_id: int = CATEGORY_ID,
                               as_of=AS_OF) -> DataFrame:
+    """Customers with an order of the category after midnight three days back, per order."""
     return ops.category_recent_customers(_shop(spark, root), category_id, as_of)
 
 
 def category_recent_customers_per_customer(spark: SparkSession, root: str,
                                            category_id: int = CATEGORY_ID,
                                            as_of=AS_OF) -> DataFrame:
+    """As ``category_recent_customers``, once per customer with the latest order time."""
     return ops.category_recent_customers(_shop(spark, root), category_id, as_of, per_customer=True)
 
 
 def customers_last_24h(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Names of customers with orders from the last 24 hours on, per order, by customer id."""
     return ops.customers_last_24h(_shop(spark, root), as_of)
 
 
 def customers_last_24h_per_customer(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """As ``customers_last_24h``, once per customer with the latest order time."""
     return ops.customers_last_24h(_shop(spark, root), as_of, per_customer=True)
 
 
 def customers_of_item(spark: SparkSession, root: str, item_id: int = ITEM_ID) -> DataFrame:
+    """The customer of every line holding one item."""
     return ops.customers_of_item(_shop(spark, root), item_id)
 
 
 def customers_of_item_per_customer(spark: SparkSession, root: str,
                                    item_id: int = ITEM_ID) -> DataFrame:
+    """The distinct customers who ordered one item."""
     return ops.customers_of_item(_shop(spark, root), item_id, per_customer=True)
 
 
 def category_image_urls(spark: SparkSession, root: str, base: str = IMAGE_BASE) -> DataFrame:
+    """Image address per category in its classic form (no slash or suffix when enabled)."""
     return ops.category_image_urls(_shop(spark, root), base)
 
 
 def category_image_urls_full_path(spark: SparkSession, root: str,
                                   base: str = IMAGE_BASE) -> DataFrame:
+    """Image address per category: ``base/<id>.jpg`` or ``base/<id>_disabled.jpg``."""
     return ops.category_image_urls(_shop(spark, root), base, full_path=True)
 
 
 def mark_popular_items(spark: SparkSession, root: str,
                        threshold: int = POPULAR_THRESHOLD) -> DataFrame:
+    """Items with the flag set TRUE where units sold exceed the threshold, others kept."""
     return ops.mark_popular_items(_shop(spark, root), threshold)
 
 
 def mark_popular_items_reset_others(spark: SparkSession, root: str,
                                     threshold: int = POPULAR_THRESHOLD) -> DataFrame:
+    """Items flagged TRUE exactly where units sold exceed the threshold."""
     return ops.mark_popular_items(_shop(spark, root), threshold, reset_others=True)
 
 
 def enable_categories(spark: SparkSession, root: str, ids=tuple(ENABLED_IDS)) -> DataFrame:
+    """Categories with the flag set to membership in the id list."""
     return ops.enable_categories(_shop(spark, root), list(ids))
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Valued orders and total spend per customer at current prices."""
     return ops.customer_spend(_shop(spark, root))
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and value sold per shop category over all order lines."""
     return ops.category_sales(_shop(spark, root))
 
 
 def daily_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines, units and value per calendar day of order creation."""
     return ops.daily_order_totals(_shop(spark, root))
 
 
 def category_activity_windows(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Per category, its lines in the last hour, today and since yesterday's midnight."""
     return ops.category_activity_windows(_shop(spark, root), as_of)
 
 
 def approx_item_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per item (counted exactly)."""
     return ops.approx_item_buyers(_shop(spark, root))
 
 
 def approx_category_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per item category."""
     return ops.approx_category_buyers(_shop(spark, root))
 
 
 def approx_popular_items(spark: SparkSession, root: str,
                          threshold: int = APPROX_POPULAR_THRESHOLD) -> DataFrame:
+    """Items whose units sold exceed the threshold, with their unit totals."""
     return ops.approx_popular_items(_shop(spark, root), threshold)
 
 
