@@ -125,7 +125,7 @@ def insert_posts_with_keys(spark: SparkSession, root: str) -> tuple[DataFrame, D
     """The post table with the feed's new posts appended, and each insert's new key."""
     blog = _blog(spark, root)
     start = high_water_mark(blog.post, "post_id")
-    new = saves.new_posts(_insert_saves(blog), blog.post.columns, start)
+    new = saves.new_posts(_insert_saves(blog), blog.post.schema, start)
     return blog.post.unionByName(new.select(*blog.post.columns)), new.select("save_id", "post_id")
 
 

@@ -134,3 +134,30 @@ def test_serial_keys_do_not_depend_on_partitioning(spark):
     assert [k for _, k in results[0]] == list(range(101, 1101))
     empty = number_rows(df.limit(0), ["o"], "k", 5)
     assert empty.count() == 0
+
+
+def test_saves_keep_extra_post_columns_with_their_types(spark):
+    import datetime as dt2
+
+    from relframe.operators import saves
+
+    post = spark.createDataFrame(
+        [(1, "t", "c", None, 10, None, 0.5)],
+        "post_id bigint, post_title string, post_content string, category_id bigint, "
+        "post_created int, post_updated int, post_rank double")
+    feed = spark.createDataFrame(
+        [(7, None, "new", None, None, ["post_title"], dt2.datetime(2024, 1, 2, 3, 4)),
+         (8, 1, "renamed", None, None, ["post_title"], dt2.datetime(2024, 1, 3, 3, 4))],
+        "save_id bigint, post_id bigint, post_title string, post_content string, "
+        "category_id bigint, set_fields array<string>, saved_at timestamp_ntz")
+    result = saves.apply_saves(post, feed, None, AS_OF).post
+    assert result.schema == post.schema
+    rows = {r["post_id"]: r for r in result.collect()}
+    assert (rows[1]["post_title"], rows[1]["post_rank"], rows[1]["post_updated"]) == ("renamed", 0.5, AS_OF)
+    assert (rows[2]["post_title"], rows[2]["post_rank"], rows[2]["post_created"]) == ("new", None, AS_OF)
+    plan = saves.plan_by_day(post, feed.withColumn("day", F.to_date("saved_at")), None)
+    applied = plan.where(F.col("status").isin("insert", "update"))
+    days = saves.daily_tables(post, applied, plan.select("day"), dt2.date(2024, 1, 2),
+                              dt2.date(2024, 1, 3))
+    last = {r["post_id"]: r for r in days.where("day = DATE'2024-01-03'").collect()}
+    assert last[1]["post_title"] == "renamed" and last[2]["post_rank"] is None
