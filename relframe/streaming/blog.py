@@ -134,10 +134,16 @@ def current_posts(spark: SparkSession, post: DataFrame, target: str) -> DataFram
     table = post
     new = common.read_log(spark, target, "inserts")
     if new is not None:
-        table = table.unionByName(new.select(
-            *[F.col("applied_at").cast("int").alias(c) if c == "post_created"
-              else F.lit(None).cast("int").alias(c) if c == "post_updated"
-              else F.col(c) for c in post.columns]))
+        cols = []
+        for field in post.schema.fields:
+            c = field.name
+            if c == "post_created":
+                cols.append(F.col("applied_at").cast(field.dataType).alias(c))
+            elif c == "post_id" or c in POST_SAVE_FIELDS:
+                cols.append(F.col(c).cast(field.dataType).alias(c))
+            else:
+                cols.append(F.lit(None).cast(field.dataType).alias(c))
+        table = table.unionByName(new.select(*cols))
     ups = common.read_log(spark, target, "updates")
     if ups is None:
         return table
