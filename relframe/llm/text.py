@@ -121,14 +121,16 @@ class Texts:
         return mix(run[at[whole]]), at[whole]
 
 
-def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a column of texts into slices of about ``most`` bytes, at least one text each."""
+def slices(column: pa.Array, most: int = SLICE_BYTES,
+           rows: int = 1 << 40) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of texts into slices of about ``most`` bytes and at most ``rows`` texts,
+    at least one text each."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(column):
         done = int(ends[at - 1]) if at else 0
-        upto = max(at + 1, int(np.searchsorted(ends, done + most, side="right")))
+        upto = min(at + rows, max(at + 1, int(np.searchsorted(ends, done + most, side="right"))))
         yield at, column.slice(at, upto - at)
         at = upto
