@@ -34,6 +34,8 @@ WINDOWS_PER_TEXT = 3
 PASSES = 6
 BATCH = 64
 UNKNOWN = "und"
+# Below this share for its likeliest language, a text counts as no known language.
+LEAST_SCORE = 0.3
 
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,6 +186,13 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text: str = "tex
     return docs.mapInArrow(run, schema)
 
 
+def keep_known(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` without the texts in no language that the labels in ``lang`` teach."""
+    found, score = "_language", "_language_score"
+    named = with_language(docs, fit_languages(docs, text, lang), text, found, score)
+    return named.where((F.col(found) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(*docs.columns)
+
+
 def held_out(key: str, parts: int, part: int) -> Column:
     """Whether a row is kept from learning: a fixed part of all, by checksum of its key."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))

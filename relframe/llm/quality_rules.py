@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_work_path
 from ..sources.tables import table_path
+from .files import written
 from .measures import with_measures
 
 LEAST_WORDS = 10
@@ -91,7 +91,7 @@ def estimates(measured: DataFrame, by: tuple[str, ...] = ("lang", "source")) ->
     for _ in range(STEPS):
         # Each step reads the last one's models twice; written, they are computed once, and
         # their known size lets Spark join them without moving the rows.
-        models = _written(models, "quality-step")
+        models = written(models, "quality-step")
         far = rows.join(models, "key").select("key", *x, distance(x).alias("far"))
         limits = far.groupBy("key").agg(F.percentile_approx("far", CLOSEST).alias("most"))
         near = far.join(limits, "key").where("far <= most")
@@ -123,16 +123,10 @@ def judge(measured: DataFrame, models: DataFrame, by: tuple[str, ...] = ("lang",
                           ).alias(before + "kept"))
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def quality_verdicts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key``, the measures of each text, ``base_failed`` and ``kept``."""
-    measured = _written(with_measures(docs.select(key, "lang", "source", "text")).drop("text"), "measures")
-    models = _written(models_by_group(measured), "quality-models")
+    measured = written(with_measures(docs.select(key, "lang", "source", "text")).drop("text"), "measures")
+    models = written(models_by_group(measured), "quality-models")
     return judge(measured, models).drop("lang", "source")
 
 
@@ -142,8 +136,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Texts are measured twice rather than moved: the models are a small table.
     """
     before = "_quality_"
-    measured = _written(with_measures(docs.select("lang", "source", "text")).drop("text"), "measures")
-    models = _written(models_by_group(measured), "quality-models")
+    measured = written(with_measures(docs.select("lang", "source", "text")).drop("text"), "measures")
+    models = written(models_by_group(measured), "quality-models")
     judged = judge(with_measures(docs, before=before), models, before=before)
     return judged.where(F.col(before + "kept")).select(*docs.columns)
 

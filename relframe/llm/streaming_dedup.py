@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_path
 from ..sources.tables import table_path
 from ..streaming import common
+from .files import place, without
 
 STORE = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -54,12 +55,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def place(key: str = "doc_id") -> Column:
-    """Identifier and content locator of a row that is read from files."""
-    return F.struct(F.col(key).alias("id"), F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"))
-
-
 def remember(arrivals: DataFrame) -> DataFrame:
     """Stream state: per digest the place of the row that stays and the rows met so far.
 
@@ -119,10 +114,7 @@ def regroup(checked: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row has that stays."""
     decided = decide(docs, key, text)
-    dropped = decided.where(F.col("place") != F.col("keep")).select(
-        F.col("place.file").alias("_file"), F.col("place.row").alias("_row"))
-    return docs.join(dropped, (F.col("_metadata.file_path") == F.col("_file"))
-                     & (F.col("_metadata.row_index") == F.col("_row")), "left_anti")
+    return without(docs, decided.where(F.col("place") != F.col("keep")))
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
