@@ -7,7 +7,7 @@ in steps, none of which compares all documents or all pairs within a group:
 1. Documents with equal sets become one node.
 2. Each node shows its shingles with the smallest hashes, ``SHOWN`` at most.  Similar sets
    agree in most of them; a pair that shares fewer than ``SHARED`` slips through less often
-   than once in 10**12.  Nodes with too few shingles that any other node shows drop out.
+   than once in 10**10.  Nodes with too few shingles that any other node shows drop out.
 3. Nodes that show the same shingle meet in the block of the smallest of them.  Blocks over
    ``BLOCK`` nodes are split into parts, and each two parts meet in a task.
 4. Within a block a signature tree finds the links (see :mod:`.signature_tree`).
@@ -37,8 +37,10 @@ from .text import Texts, mix, slices
 WORDS = 5
 PERCENT = 75
 SHOWN = 32
-SHARED = 5
+SHARED = 7
 BLOCK = 4096
+# Shingles travel to the blocks with their highest 48 bits.
+SENT_BYTES = 6
 # Bits of the filter that spares most unconnected texts the way to the blocks.
 FILTER_BITS = 1 << 22
 TOKEN_BITS = 52
@@ -124,7 +126,7 @@ def filter_bits(nodes: DataFrame) -> np.ndarray:
 
 
 def sets_of(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
-    """``node`` and ``shingles`` (64-bit, sorted) of texts whose node may be wanted."""
+    """``node`` and sorted ``shingles`` of texts whose node may be wanted."""
     bits = np.packbits(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +138,9 @@ def sets_of(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
                                       & (np.diff(limits) > 0))
                 rows = [r for r in rows if nodes[r] not in sent and not sent.add(nodes[r])]
                 if rows:
-                    held = [tokens[limits[r]:limits[r + 1]].tobytes() for r in rows]
+                    short = (tokens >> np.uint64(TOKEN_BITS - 8 * SENT_BYTES)).astype("<u8")
+                    short = short.view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+                    held = [short[limits[r]:limits[r + 1]].tobytes() for r in rows]
                     yield pa.RecordBatch.from_arrays([node_of(nodes[rows]), pa.array(held, pa.binary())],
                                                      ["node", "shingles"])
 
@@ -157,7 +161,9 @@ def block_links(met: DataFrame) -> DataFrame:
                 if of != block:
                     out += links(nodes) if len(nodes) > 1 else []
                     block, nodes = of, {}
-                nodes[node] = np.frombuffer(held.as_buffer(), np.uint64)
+                whole = np.zeros((len(held.as_buffer()) // SENT_BYTES, 8), np.uint8)
+                whole[:, :SENT_BYTES] = np.frombuffer(held.as_buffer(), np.uint8).reshape(-1, SENT_BYTES)
+                nodes[node] = whole.view("<u8").ravel()
         out += links(nodes) if len(nodes) > 1 else []
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b"])
