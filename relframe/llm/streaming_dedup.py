@@ -28,6 +28,8 @@ from .files import place, without
 STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A run takes in what has arrived and ends, so stores need not stay open on the executors.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -88,7 +90,9 @@ def decide(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs.select(digest(F.col("text")).alias("digest"), "place").write.parquet(f"{work}/arrivals")
     state = run_stream(spark, f"{work}/arrivals", f"{work}/state")
     hits = state.where("met > 1")
-    rows = docs.withColumn("digest", digest(F.col("text"))).join(hits, "digest")
+    # Texts are moved once; only those with copies are kept for the comparison.
+    docs.withColumn("digest", digest(F.col("text"))).join(hits, "digest").write.parquet(f"{work}/texts")
+    rows = spark.read.parquet(f"{work}/texts")
     kept = rows.where(F.col("place") == F.col("keep")).select("digest", F.col("text").alias("kept"))
     (rows.join(kept, "digest")
      .select("digest", "place", "keep", "met", (F.col("text") == F.col("kept")).alias("same"),
