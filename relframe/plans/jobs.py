@@ -3,25 +3,26 @@ incremental key assignment and loading raw tables with quarantine.
 
 A job writes under ``out``; when ``out`` is not given it takes a fresh folder under
 the session's shared work folder (``spark.checkpoint.dir``).  Jobs never write to a
-location they read and never remove or overwrite what is already there: one-shot
-jobs refuse an ``out`` that exists (a rerun writes to a new folder and gives the
-same tables), and jobs that resume keep their steps in committed attempt folders
-(:mod:`relframe.sources.attempts`).
+location they read and never remove or overwrite what is already there: simple
+rewrites refuse an ``out`` that exists, and jobs that can be run again after a stop
+keep their outputs in committed attempt folders (:mod:`relframe.sources.attempts`).
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import loading, saves
 from ..operators import shop as shop_ops
 from ..operators.integrity import integrity_report
 from ..operators.serial import high_water_mark, number_rows
 from ..session import new_work_path, shuffle_partitions
-from ..sources import Blog, Shop, attempts, scan_table, write_table
+from ..sources import Blog, Shop, attempts, reads_from, scan_table, write_table
 from ..sources.schemas import (BLOG_FOREIGN_KEYS, PRIMARY_KEYS, SHOP_FOREIGN_KEYS)
 from . import shop as shop_plans
 from .blog import (_SAVES, STAMP_AS_OF, _column_wise_sql, integrity_report_sql)
@@ -49,11 +50,16 @@ def write_comment_table(spark: SparkSession, root: str, out: str | None = None)
 
 def refresh_popular_items(spark: SparkSession, root: str, out: str | None = None,
                           threshold: int = POPULAR_THRESHOLD) -> DataFrame:
-    """Rewrite the item table with best sellers flagged popular, to a new location."""
+    """Rewrite the item table with best sellers flagged popular, to a new location.
+
+    A run that stopped is run again with the same ``out``; one that finished is read back.
+    """
     target = _out(spark, out, "item")
     items = shop_ops.mark_popular_items(Shop.load(spark, root), threshold)
-    write_table(items, target)
-    return spark.read.schema(items.schema).parquet(target)
+    if reads_from(items, target):
+        raise ValueError(f"refusing to write to {target}: the item table is read from it")
+    done = attempts.once(spark, target, lambda path: write_table(items, path))
+    return spark.read.schema(items.schema).parquet(done)
 
 
 def set_enabled_categories(spark: SparkSession, root: str, out: str | None = None,
@@ -73,73 +79,106 @@ def apply_post_saves(spark: SparkSession, root: str, out: str | None = None,
     """Apply the whole save feed to the post table and write the result.
 
     Writes ``post`` (the new table), ``key_map`` (save id to new post id) and
-    ``quarantine`` (rejected and ignored saves with the reason) under ``out``.
+    ``quarantine`` (rejected and ignored saves with the reason) together into one attempt
+    folder under ``out``, which counts once all three are there.  A run that stopped is run
+    again with the same ``out``; one that finished is read back.
     """
     target = _out(spark, out, "apply_post_saves")
     blog = Blog.load(spark, root)
-    result = saves.apply_saves(blog.post, blog.saves, blog.category, as_of)
-    write_table(result.post, f"{target}/post")
-    write_table(result.key_map, f"{target}/key_map")
-    quarantine = result.classified.where(F.col("status").isin("rejected", "ignored")).withColumn(
-        "reason", F.when(F.col("status") == "rejected", "category_id names no blog_category")
-        .otherwise("post_id names no post"))
-    write_table(quarantine, f"{target}/quarantine")
-    return spark.read.schema(blog.post.schema).parquet(f"{target}/post")
 
+    def write(path: str) -> None:
+        result = saves.apply_saves(blog.post, blog.saves, blog.category, as_of)
+        write_table(result.post, f"{path}/post")
+        write_table(result.key_map, f"{path}/key_map")
+        quarantine = result.classified.where(F.col("status").isin("rejected", "ignored")).withColumn(
+            "reason", F.when(F.col("status") == "rejected", "category_id names no blog_category")
+            .otherwise("post_id names no post"))
+        write_table(quarantine, f"{path}/quarantine")
+
+    done = attempts.once(spark, target, write)
+    return spark.read.schema(blog.post.schema).parquet(f"{done}/post")
+
+
+DAYS_PER_STEP = 7
 
-def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+
+def _days(feed: DataFrame) -> list[tuple]:
+    """Each day of the feed with a mark that changes when its saves, or earlier ones, do."""
+    contents = feed.where("day is not null").groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*feed.columns)).alias("bits"))
+    found, before = [], ""
+    for row in contents.orderBy("day").collect():
+        before = hashlib.sha256(f"{before} {row.day} {row.n} {row.bits}".encode()).hexdigest()[:16]
+        found.append((row.day, before))
+    return found
+
+
+def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = None,
+                            days_per_step: int = DAYS_PER_STEP) -> DataFrame:
     """Apply the save feed one calendar day at a time and report per day.
 
     Day ``d`` applies its saves to the table left by the day before, stamped with the
-    midnight ending ``d``.  Every save is classified and every insert keyed once, in
-    one distributed pass written to ``out/plan``: a save updates a post that is
-    stored or was inserted on an earlier day, and keys continue from the highest key
-    so far.  The per-day report is one grouping of that plan.
-
-    The post table after each day is then written in one job to
-    ``out/days`` (see :func:`relframe.operators.saves.daily_tables`), one folder per
-    day.  The plan and the daily tables are each committed whole, so a rerun reuses
-    the plan and skips the tables once they are written.
+    midnight ending ``d``; keys of new posts continue from the highest one so far.
+
+    Days are worked off in steps of ``days_per_step``, each starting from the table that the
+    step before left.  A step writes the post table after each of its days in one job (see
+    :func:`relframe.operators.saves.daily_tables`) and is then committed.  A rerun with the
+    same ``out`` goes on after the last finished step.  Steps are named by the saves they
+    and all earlier ones applied, so new days are added, and where a finished day has
+    gained late saves, everything from its step on is done again.
     """
     target = _out(spark, out, "replay_post_saves")
     blog = Blog.load(spark, root)
-    plan_base, days_base = f"{target}/plan", f"{target}/days"
-    plan_path = attempts.committed(spark, plan_base)
-    if plan_path is None:
-        attempt = attempts.new_attempt_id()
-        feed = blog.saves.withColumn("day", F.to_date("saved_at"))
-        saves.plan_by_day(blog.post, feed, blog.category).write.parquet(
-            attempts.attempt_path(plan_base, attempt))
-        attempts.commit(spark, plan_base, attempt)
-        plan_path = attempts.attempt_path(plan_base, attempt)
-    plan = spark.read.parquet(plan_path)
+    feed = saves.distinct_saves(blog.saves).withColumn("day", F.to_date("saved_at"))
+    days, table, done = _days(feed), blog.post, []
+    for at in range(0, len(days), days_per_step):
+        step = days[at:at + days_per_step]
+        first, last = step[0][0], step[-1][0]
+
+        def write(path: str) -> None:
+            part = feed.where(F.col("day").between(F.lit(first), F.lit(last)))
+            saves.plan_by_day(table, part, blog.category).write.parquet(f"{path}/plan")
+            plan = spark.read.parquet(f"{path}/plan")
+            applied = plan.where(F.col("status").isin("insert", "update"))
+            tables = saves.daily_tables(table, applied, plan.select("day"), first, last)
+            # Balanced slices of (day, post): each task writes a few days' files, however
+            # large one day's table is.
+            ranged = tables.repartitionByRange(shuffle_partitions(spark), "day", "post_id")
+            ranged.write.partitionBy("day").parquet(f"{path}/days")
+
+        done.append(attempts.once(spark, f"{target}/steps/{first}-{last}-{step[-1][1]}", write))
+        table = spark.read.schema(T.StructType([*blog.post.schema.fields, T.StructField("day", T.DateType())])
+                                  ).parquet(f"{done[-1]}/days").where(F.col("day") == F.lit(last)).drop("day")
+    if not done:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    attempt = attempts.new_attempt_id()
+    spans = [(path, days[i * days_per_step][0], days[min(len(days), (i + 1) * days_per_step) - 1][0])
+             for i, path in enumerate(done)]
+    spark.createDataFrame(spans, "step string, first date, last date").coalesce(1).write.parquet(
+        attempts.attempt_path(f"{target}/runs", attempt))
+    attempts.commit(spark, f"{target}/runs", attempt)
     status = F.col("status")
-    report = plan.groupBy("day").agg(
+    return spark.read.parquet(*[f"{path}/plan" for path in done]).groupBy("day").agg(
         F.count(F.lit(1)).cast("bigint").alias("saves"),
         F.count(F.when(status == "insert", 1)).cast("bigint").alias("inserted"),
         F.countDistinct(F.when(status == "update", F.col("post_id"))).cast("bigint").alias("updated"),
         F.count(F.when(status == "ignored", 1)).cast("bigint").alias("ignored"),
         F.count(F.when(status == "rejected", 1)).cast("bigint").alias("rejected"))
-    if attempts.committed(spark, days_base) is None:
-        first, last = plan.agg(F.min("day"), F.max("day")).first()
-        if first is not None:
-            attempt = attempts.new_attempt_id()
-            applied = plan.where(status.isin("insert", "update"))
-            tables = saves.daily_tables(blog.post, applied, plan.select("day"), first, last)
-            # Balanced slices of (day, post): each task writes a few days' files, however
-            # large one day's table is.
-            ranged = tables.repartitionByRange(shuffle_partitions(spark), "day", "post_id")
-            ranged.write.partitionBy("day").parquet(attempts.attempt_path(days_base, attempt))
-            attempts.commit(spark, days_base, attempt)
-    return report
+
+
+REPORT_SCHEMA = ("day date, saves bigint, inserted bigint, updated bigint, ignored bigint,"
+                 " rejected bigint")
 
 
 def replayed_table(spark: SparkSession, out: str, day) -> DataFrame:
-    """The post table a replay under ``out`` left after ``day``."""
-    days = attempts.committed(spark, f"{out.rstrip('/')}/days")
-    if days is None:
+    """The post table that the last finished replay under ``out`` left after ``day``."""
+    run = attempts.committed(spark, f"{out.rstrip('/')}/runs")
+    if run is None:
         raise ValueError(f"no finished replay under {out}")
-    return spark.read.parquet(days).where(F.col("day") == F.lit(day)).drop("day")
+    step = spark.read.parquet(run).where(F.lit(day).between(F.col("first"), F.col("last"))).first()
+    if step is None:
+        raise ValueError(f"the replay under {out} has no step with {day}")
+    return spark.read.parquet(f"{step.step}/days").where(F.col("day") == F.lit(day)).drop("day")
 
 
 KEYS_SCHEMA = "save_id bigint, post_id bigint, day date"
@@ -150,34 +189,32 @@ def assign_post_keys_incrementally(spark: SparkSession, root: str,
                                    out: str | None = None) -> DataFrame:
     """Give new posts serial keys day by day from the stored high-water mark.
 
-    Each run is a committed attempt under ``out/runs`` holding the keys it gave
-    (partitioned by day) and the mark left after each of its days.  A run starts
-    after the last day any committed run finished, from that day's mark, and numbers
-    every pending day in one distributed pass, which gives the same keys as
-    numbering day after day.  A run that stops before committing is never read.
+    Each run is a committed attempt under ``out/runs`` holding the keys it gave and the
+    highest key after each of its days.  A run numbers every
+    new-post save that has no key yet, whatever its day, from the highest key given so far;
+    keys already given never change.  So a save that arrives late gets a later key than one
+    numbering of all saves would give it.  A run that stops before committing is never read.
     """
     target = _out(spark, out, "post_keys")
     post, feed = scan_table(spark, root, "post"), scan_table(spark, root, "post_save")
-    inserts = saves.distinct_saves(feed).where(F.col("post_id").isNull()).select(
+    pending = saves.distinct_saves(feed).where(F.col("post_id").isNull()).select(
         "save_id", "saved_at", F.to_date("saved_at").alias("day"))
-    runs_base = f"{target}/runs"
+    runs_base, start = f"{target}/runs", high_water_mark(post, "post_id")
     done = [f"{runs_base}/{name}" for name in attempts.subfolders(spark, runs_base)
             if attempts.exists(spark, f"{runs_base}/{name}/{attempts.MARK}")]
-    pending, start = inserts, high_water_mark(post, "post_id")
     if done:
         marks = spark.read.schema(MARKS_SCHEMA).parquet(*[f"{d}/marks" for d in done])
-        last = marks.orderBy(F.col("day").desc()).first()
-        if last is not None:
-            pending, start = inserts.where(F.col("day") > F.lit(last["day"])), last["mark"]
+        start = max(start, high_water_mark(marks, "mark"))
+        given = spark.read.schema(KEYS_SCHEMA).parquet(*[f"{d}/keys" for d in done])
+        pending = pending.join(given.select("save_id"), "save_id", "left_anti")
     attempt = attempts.new_attempt_id()
     run = attempts.attempt_path(runs_base, attempt)
     keyed = number_rows(pending, saves.ORDER, "post_id", start).select("save_id", "day", "post_id")
-    keyed.write.partitionBy("day").parquet(f"{run}/keys")
+    keyed.write.parquet(f"{run}/keys")
     written = spark.read.schema(KEYS_SCHEMA).parquet(f"{run}/keys")
     written.groupBy("day").agg(F.max("post_id").alias("mark")).write.parquet(f"{run}/marks")
     attempts.commit(spark, runs_base, attempt)
-    keys = reduce(DataFrame.unionByName,
-                  [spark.read.schema(KEYS_SCHEMA).parquet(f"{d}/keys") for d in done + [run]])
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(*[f"{d}/keys" for d in done + [run]])
     return keys.select("save_id", F.col("day").cast("date").alias("day"), "post_id")
 
 

@@ -9,7 +9,9 @@ committed attempts of the same step hold the same rows and either may be read.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +43,8 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def new_attempt_id() -> str:
-    return "a" + uuid.uuid4().hex[:16]
+    """A new id; later ones sort after earlier ones."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
 def attempt_path(base: str, attempt: str) -> str:
@@ -53,13 +56,25 @@ def commit(spark: SparkSession, base: str, attempt: str) -> None:
 
 
 def committed(spark: SparkSession, base: str) -> str | None:
-    """The committed attempt folder under ``base``, or None."""
+    """The latest committed attempt folder under ``base``, or None."""
     for name in reversed(subfolders(spark, base)):
         if name.startswith("attempt=") and exists(spark, f"{base}/{name}/{MARK}"):
             return f"{base.rstrip('/')}/{name}"
     return None
 
 
+def once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
+    """The folder of a finished attempt under ``base``; if there is none, ``write`` is given
+    a new one to fill, which counts once it returns."""
+    done = committed(spark, base)
+    if done is None:
+        attempt = new_attempt_id()
+        write(attempt_path(base, attempt))
+        commit(spark, base, attempt)
+        done = attempt_path(base, attempt)
+    return done
+
+
 def committed_batches(spark: SparkSession, base: str) -> dict[int, str]:
     """For each ``_batch=<n>`` folder under ``base``, the id of its committed attempt."""
     found = {}

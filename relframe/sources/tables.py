@@ -9,7 +9,6 @@ deletes the data before the plan has finished reading it.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,21 +116,34 @@ SHOP_TABLES = list(SHOP_SCHEMAS)
 BLOG_TABLES = [t for t in BLOG_SCHEMAS if t != "post_save"]
 
 
-def _normalise(path: str) -> str:
-    parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
-    local = parsed.path if parsed.scheme else path
-    return f"{scheme}://{os.path.normpath(local)}"
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> tuple[str, str, str]:
+    """Scheme, host or bucket, and path of a location, completed as Hadoop would."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    if not hadoop_path.isAbsoluteAndSchemeAuthorityNull() and hadoop_path.toUri().getScheme():
+        uri = hadoop_path.toUri()
+    else:
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(conf)
+        uri = hadoop_path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", os.path.normpath(uri.getPath())
 
 
-def _inside(child: str, parent: str) -> bool:
-    return child == parent or child.startswith(parent.rstrip("/") + "/")
+def _inside(child: tuple[str, str, str], parent: tuple[str, str, str]) -> bool:
+    return child[:2] == parent[:2] and (child[2] == parent[2] or child[2].startswith(parent[2].rstrip("/") + "/"))
 
 
 def reads_from(df: DataFrame, target: str) -> bool:
-    """True when any file the plan of ``df`` reads lies at or under ``target``."""
-    wanted = _normalise(target)
-    return any(_inside(_normalise(f), wanted) for f in df.inputFiles())
+    """True when any file the plan of ``df`` reads lies at or under ``target``.
+
+    Locations are compared with their scheme and host or bucket, so a relative path, a
+    ``file:`` address or one with spaces is recognised, and the same path in another
+    bucket is not taken for the input.
+    """
+    spark = df.sparkSession
+    wanted = _qualified(spark, target)
+    folders = {os.path.dirname(f): f for f in df.inputFiles()}
+    return any(_inside(_qualified(spark, f, encoded=True), wanted) for f in
+               (folders.values() if not wanted[2].endswith(".parquet") else df.inputFiles()))
 
 
 def write_table(df: DataFrame, target: str, mode: str = "errorifexists",

@@ -39,3 +39,20 @@ def test_second_run_continues_from_the_mark(spark, odd, scratch):
     rerun = {r["save_id"]: r["post_id"] for r in
              jobs.assign_post_keys_incrementally(spark, full, state).collect()}
     assert rerun == one_pass
+
+
+def test_late_saves_and_a_half_finished_day_get_keys(spark, sf0001, scratch):
+    feed = pq.read_table(os.path.join(sf0001, "post_save.parquet"))
+    # The first run sees half of the feed, cut within a day, without every seventh save.
+    half = len(feed) // 2
+    early = feed.take([i for i in range(half) if i % 7])
+    state = os.path.join(scratch, "state")
+    first = {r.save_id: r.post_id for r in jobs.assign_post_keys_incrementally(
+        spark, _root_with_feed(sf0001, os.path.join(scratch, "early"), early), state).collect()}
+    every = jobs.assign_post_keys_incrementally(
+        spark, _root_with_feed(sf0001, os.path.join(scratch, "all"), feed), state).collect()
+    inserts = {r["save_id"] for r in feed.to_pylist() if r["post_id"] is None}
+    assert sorted(r.save_id for r in every) == sorted(inserts)
+    keys = sorted(r.post_id for r in every)
+    assert keys == list(range(keys[0], keys[0] + len(keys)))
+    assert all({r.save_id: r.post_id for r in every}[k] == v for k, v in first.items())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relframe.plans import jobs
-from relframe.sources import PRIMARY_KEYS
+from relframe.sources import PRIMARY_KEYS, attempts, tables, write_table
 
 
 def _copy_table(source: str, target: str, table: str) -> None:
@@ -34,8 +34,52 @@ def test_rewrites_give_the_same_table_twice(spark, sf0001, scratch):
     first = jobs.refresh_popular_items(spark, sf0001, out=os.path.join(scratch, "a"))
     second = jobs.refresh_popular_items(spark, sf0001, out=os.path.join(scratch, "b"))
     assert sorted(first.collect(), key=str) == sorted(second.collect(), key=str)
+    again = jobs.refresh_popular_items(spark, sf0001, out=os.path.join(scratch, "a"))
+    assert sorted(again.collect(), key=str) == sorted(first.collect(), key=str)
     with pytest.raises(Exception):
-        jobs.refresh_popular_items(spark, sf0001, out=os.path.join(scratch, "a"))
+        out = os.path.join(scratch, "c")
+        jobs.set_enabled_categories(spark, sf0001, out=out)
+        jobs.set_enabled_categories(spark, sf0001, out=out)
+
+
+def test_saves_can_be_applied_again_after_a_stop_between_outputs(spark, sf0001, scratch, monkeypatch):
+    out, whole = os.path.join(scratch, "stopped"), os.path.join(scratch, "whole")
+    write = jobs.write_table
+
+    def stop_at_key_map(df, path, *rest):
+        if path.endswith("key_map"):
+            raise RuntimeError("stopped")
+        write(df, path, *rest)
+
+    monkeypatch.setattr(jobs, "write_table", stop_at_key_map)
+    with pytest.raises(RuntimeError):
+        jobs.apply_post_saves(spark, sf0001, out)
+    monkeypatch.setattr(jobs, "write_table", write)
+    jobs.apply_post_saves(spark, sf0001, out)
+    jobs.apply_post_saves(spark, sf0001, whole)
+    for table in ("post", "key_map", "quarantine"):
+        rows = [sorted(map(str, spark.read.parquet(f"{attempts.committed(spark, o)}/{table}").collect()))
+                for o in (out, whole)]
+        assert rows[0] == rows[1] and rows[0]
+
+
+@pytest.mark.parametrize("form", ["plain", "file", "relative", "parent"])
+def test_overwriting_the_input_is_refused_in_any_spelling(spark, sf0001, scratch, form):
+    folder = os.path.join(scratch, "with space")
+    path = os.path.join(folder, "table")
+    spark.read.parquet(os.path.join(sf0001, "shop_category.parquet")).write.parquet(path)
+    df = spark.read.parquet(path)
+    before = df.count()
+    target = {"plain": path, "file": f"file:{path}", "relative": os.path.relpath(path), "parent": folder}[form]
+    with pytest.raises(ValueError):
+        write_table(df, target, mode="overwrite")
+    assert spark.read.parquet(path).count() == before > 0
+
+
+def test_the_same_path_in_two_buckets_differs(spark):
+    one, other = (tables._qualified(spark, f"s3a://{b}/data/item") for b in ("one", "two"))
+    assert not tables._inside(one, other)
+    assert tables._inside(tables._qualified(spark, "s3a://one/data/item/part%201", encoded=True), one)
 
 
 @pytest.mark.parametrize("job,tables", [

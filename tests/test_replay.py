@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from relframe.plans import jobs
 
@@ -64,3 +66,39 @@ def test_replay_matches_python(spark, sf0001, scratch):
         assert {r["post_id"]: r.asDict() for r in table} == posts, day
     again = jobs.replay_post_saves_daily(spark, sf0001, out)
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_replay_goes_on_with_new_days_and_late_saves(spark, sf0001, scratch, monkeypatch):
+    feed = pq.read_table(os.path.join(sf0001, "post_save.parquet"))
+    root = os.path.join(scratch, "root")
+    os.makedirs(root)
+    for table in ("post", "blog_category"):
+        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), root)
+    saves_path = os.path.join(root, "post_save.parquet")
+    # At first a third of the feed is there, and one save of an early day comes late.
+    pq.write_table(feed.take([i for i in range(len(feed) // 3) if i != len(feed) // 6]), saves_path)
+    out = os.path.join(scratch, "grown")
+    before = jobs.replay_post_saves_daily(spark, root, out).count()
+    pq.write_table(feed, saves_path)
+
+    steps = []
+    once = jobs.attempts.once
+
+    def stop_after_three(spark, base, write):
+        if len(steps) == 3:
+            raise RuntimeError("stopped")
+        steps.append(base)
+        return once(spark, base, write)
+
+    monkeypatch.setattr(jobs.attempts, "once", stop_after_three)
+    with pytest.raises(RuntimeError):
+        jobs.replay_post_saves_daily(spark, root, out)
+    monkeypatch.setattr(jobs.attempts, "once", once)
+    grown = jobs.replay_post_saves_daily(spark, root, out)
+    expected_report, expected_posts = python_replay(root)
+    assert len(expected_report) > before
+    assert {r["day"]: tuple(r)[1:] for r in grown.collect()} == {
+        d: v for d, v in expected_report.items()}
+    for day in (min(expected_posts), max(expected_posts)):
+        table = jobs.replayed_table(spark, out, day).collect()
+        assert {r["post_id"]: r.asDict() for r in table} == expected_posts[day]
