@@ -17,6 +17,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` begins with it."""
+    while any(c.lower().startswith(name.lower()) for c in df.columns):
+        name += "_"
+    return name
+
+
 def place(key: str = "doc_id") -> Column:
     """Identifier and content locator of a row that is read from files."""
     return F.struct(F.col(key).alias("id"), F.col("_metadata.file_path").alias("file"),
@@ -25,6 +32,7 @@ def place(key: str = "doc_id") -> Column:
 
 def without(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``docs``, read from files, without the rows at the places in column ``place``."""
-    gone = places.select(F.col("place.file").alias("_file"), F.col("place.row").alias("_row"))
-    return docs.join(gone, (F.col("_metadata.file_path") == F.col("_file"))
-                     & (F.col("_metadata.row_index") == F.col("_row")), "left_anti")
+    file, row = unused(docs, "_file"), unused(docs, "_row")
+    gone = places.select(F.col("place.file").alias(file), F.col("place.row").alias(row))
+    return docs.join(gone, (F.col("_metadata.file_path") == F.col(file))
+                     & (F.col("_metadata.row_index") == F.col(row)), "left_anti")

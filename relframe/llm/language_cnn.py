@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import table_path
+from .files import unused
 from .text import slices
 
 WINDOW = 256
@@ -188,7 +189,7 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text: str = "tex
 
 def keep_known(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` without the texts in no language that the labels in ``lang`` teach."""
-    found, score = "_language", "_language_score"
+    found, score = unused(docs, "_found"), unused(docs, "_score")
     named = with_language(docs, fit_languages(docs, text, lang), text, found, score)
     return named.where((F.col(found) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(*docs.columns)
 

@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import table_path
-from .files import written
+from .files import unused, written
 from .measures import with_measures
 
 LEAST_WORDS = 10
@@ -60,7 +61,7 @@ def distance(x: list[Column], mean: str = "mean", inverse: str = "inverse") -> C
                F.lit(0.0))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _inverse(mean: pd.Series, products: pd.Series) -> pd.Series:
     """Inverse covariance, widened and with the granted spread, from means of x[i] * x[j]."""
     def one(m: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -135,7 +136,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
     Texts are measured twice rather than moved: the models are a small table.
     """
-    before = "_quality_"
+    before = unused(docs, "_quality")
     measured = written(with_measures(docs.select("lang", "source", "text")).drop("text"), "measures")
     models = written(models_by_group(measured), "quality-models")
     judged = judge(with_measures(docs, before=before), models, before=before)

@@ -33,9 +33,12 @@ from ..sources.tables import table_path
 from .language_cnn import held_out
 
 SAMPLE = 10_000
-LEAST_TEXTS = 5
-LEAST_NEIGHBOURS = 5
+LEAST_TEXTS = 3
 LEAST_WEIGHT = 2.5
+# Two standard errors below its weight, a word must still speak for toxicity this much.
+LEAST_SURE_WEIGHT = 1.0
+# A word must follow as many different words as half its toxic texts, or this many.
+NEIGHBOURS = 20
 LEXICON_WORDS = 5_000
 TOXIC_FROM = 0.7
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "sore loser")
@@ -148,9 +151,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         F.broadcast(picked[0].union(picked[1])), F.col(key) == F.col("_key")).select("text", "toxic")
     n = [min(SAMPLE, all_of[t]) for t in (0, 1)]
     weight = F.log((F.col("toxic") + 0.5) / (n[1] + 1)) - F.log((F.col("clean") + 0.5) / (n[0] + 1))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     words = (count_words(labelled).select("*", weight.alias("weight"))
-             .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("neighbours") >= LEAST_NEIGHBOURS)
-                    & (F.col("weight") >= LEAST_WEIGHT))
+             .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("weight") >= LEAST_WEIGHT)
+                    & (F.col("weight") - 2 * error >= LEAST_SURE_WEIGHT)
+                    & (F.col("neighbours") >= F.least(F.lit(NEIGHBOURS), F.col("toxic") / 2)))
              .orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS))
     lexicon = Lexicon({r.word: r.weight for r in words.collect()}, exceptions)
 

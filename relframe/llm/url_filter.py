@@ -93,8 +93,11 @@ def threshold(scored: DataFrame) -> float:
     every = Window.partitionBy()
     error = (F.coalesce(F.sum("a").over(below), F.lit(0)) / F.sum("a").over(every)
              + 1 - F.coalesce(F.sum("b").over(below), F.lit(0)) / F.sum("b").over(every))
-    best = steps.select("score", error.alias("error")).where("error is not null").orderBy("error", "score").first()
-    return best.score - 0.005 if best else float("-inf")
+    # Halfway to the next lower score, so that neither side has the whole gap.
+    middle = (F.col("score") + F.coalesce(F.lag("score").over(Window.orderBy("score")), F.col("score") - 0.01)) / 2
+    best = (steps.where("a + b > 0").select(middle.alias("middle"), error.alias("error"))
+            .where("error is not null").orderBy("error", "middle").first())
+    return best.middle if best else float("-inf")
 
 
 def filter_urls(pages: DataFrame, rules=RULES, key: str = "page_id", url: str = "url") -> DataFrame:
