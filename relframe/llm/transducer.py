@@ -28,7 +28,7 @@ from .text import slices
 from .tokens import LONGEST, WordTokenizer, default_tokenizer, gather, tokenizer
 
 LEXICON_WORDS = 50_000
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 
 def compile_words(words: list[bytes], ids: list[np.ndarray]) -> dict[str, np.ndarray]:
@@ -193,9 +193,10 @@ def _mapped(tokenizer_path: str, name: str) -> LexiconTokenizer:
 
 
 def encode(docs: DataFrame, tokenizer_path: str, lexicon: str, key: str = "doc_id",
-           text: str = "text") -> DataFrame:
+           text: str = "text", decoded: bool = False) -> DataFrame:
     """``key``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every text.
 
+    With ``decoded``, also the text that the ids stand for, read back in the same pass.
     A null text counts as empty and has no ids; repeated rows are encoded each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,11 +207,12 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon: str, key: str = "doc_i
                 np.cumsum(counts * 4, out=ends[1:])
                 held = pa.Array.from_buffers(pa.binary(), len(counts), [
                     None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array(counts), held],
-                    [key, "n_tokens", "ids"])
+                columns = [batch.column(0).slice(at, len(texts)), pa.array(counts), held]
+                if decoded:
+                    columns.append(tokenizer(tokenizer_path).decode(ids, counts).cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    schema = keyed(docs, key, "n_tokens long, ids binary")
+    schema = keyed(docs, key, "n_tokens long, ids binary" + ", decoded string" * decoded)
     return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(run, schema)
 
 
@@ -219,7 +221,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.schema.get_field_index("ids")
-            for at, held in slices(batch.column(column), 4 * ENCODE_BYTES):
+            for at, held in slices(batch.column(column), ENCODE_BYTES):
                 blobs = [x or b"" for x in held.to_pylist()]
                 ids = np.frombuffer(b"".join(blobs), "<u4").astype(np.int64)
                 text = tokenizer(tokenizer_path).decode(ids, np.array([len(x) // 4 for x in blobs]))
@@ -237,6 +239,6 @@ def round_trip(spark: SparkSession, root: str, tokenizer_path: str | None = None
     path = tokenizer_path or default_tokenizer()
     docs = spark.read.parquet(table_path(root, "documents"))
     lexicon = compile_lexicon(spark, frequent_words(docs, path), path)
-    both = decode(encode(docs, path, lexicon), path)
+    both = encode(docs, path, lexicon, decoded=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
