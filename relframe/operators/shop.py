@@ -266,11 +266,18 @@ def category_activity_windows(shop: Shop, as_of) -> DataFrame:
 
 # -- customers ------------------------------------------------------------------------
 
-def _known_item_lines(shop: Shop, category_id: int | None = None) -> DataFrame:
+def _with_known_item(shop: Shop, orders: DataFrame, category_id: int | None = None) -> DataFrame:
+    """Of ``orders``, those with a line whose item exists (in the category, if given).
+
+    Lines are reduced to the given orders before their items are looked up.
+    """
     items = shop.item
     if category_id is not None:
         items = items.where(F.col("category_id") == F.lit(category_id))
-    return shop.lines.select("item_id", "order_id").join(items.select("item_id"), "item_id", "left_semi")
+    lines = shop.lines.select("item_id", "order_id").join(
+        orders.select("order_id").distinct(), "order_id", "left_semi")
+    known = lines.join(items.select("item_id"), "item_id", "left_semi").select("order_id").distinct()
+    return orders.join(known, "order_id", "left_semi")
 
 
 def category_recent_customers(shop: Shop, category_id: int, as_of,
@@ -281,16 +288,14 @@ def category_recent_customers(shop: Shop, category_id: int, as_of,
     the latest qualifying order time; ordered by ``customer_id``.
     """
     window = clock.after_midnight(F.col("order_created"), as_of, 3)
-    orders = shop.order.where(window & F.col("customer_id").isNotNull()).join(
-        _known_item_lines(shop, category_id).select("order_id"), "order_id", "left_semi")
+    orders = _with_known_item(shop, shop.order.where(window & F.col("customer_id").isNotNull()), category_id)
     return _customers_out(shop, orders, per_customer, names_only=False)
 
 
 def customers_last_24h(shop: Shop, as_of, per_customer: bool = False) -> DataFrame:
     """Customer names with orders from the 24 hours before ``as_of`` on, by customer id."""
     window = clock.last_hours(F.col("order_created"), as_of, 24)
-    orders = shop.order.where(window & F.col("customer_id").isNotNull()).join(
-        _known_item_lines(shop).select("order_id"), "order_id", "left_semi")
+    orders = _with_known_item(shop, shop.order.where(window & F.col("customer_id").isNotNull()))
     return _customers_out(shop, orders, per_customer, names_only=True)
 
 
@@ -311,7 +316,7 @@ def customers_of_item(shop: Shop, item_id: int, per_customer: bool = False) -> D
     lines = shop.lines.where(F.col("item_id") == F.lit(item_id)).select("order_id")
     orders = shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     if per_customer:
-        buyers = orders.join(lines, "order_id", "left_semi").select("customer_id")
+        buyers = orders.join(lines, "order_id", "left_semi").select("customer_id").distinct()
         return shop.customer.join(buyers, "customer_id", "left_semi")
     return (lines.join(orders, "order_id").select("customer_id")
             .join(shop.customer, "customer_id").select(*shop.customer.columns))
