@@ -1,9 +1,10 @@
 """Ready-to-run blog jobs: relationships, table changes, checks and overviews.
 
-Each job reads the blog tables under ``root`` and returns a DataFrame.  Key sets are
-taken from the data itself where a job needs one: the post ids named by the save
-feed (with its repeats, NULLs and ids of deleted posts), the category ids it names,
-or whole key columns.  Beside each job is the same result in plain SQL.
+Each job reads the blog tables under ``root`` and returns a DataFrame.  Jobs over a key
+set take it as ``keys``, a list or a table whose first column is used; repeats, NULLs and
+unknown keys are allowed.  Without ``keys`` most use a set from the data itself: the post
+ids named by the save feed, the category ids it names, or a whole key column.  Beside each
+job is the same result in plain SQL, for its default keys.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from ..sources import Blog, scan_table
 from ..sources.schemas import BLOG_FOREIGN_KEYS, POST_SAVE_FIELDS
 
 # Default parameters: field names to project (one unknown), the epoch unit of the
-# audit columns, section codes to look up (with a repeat, a NULL and an unknown
-# code), the title length limit and the trigger time in epoch seconds
+# audit columns, section codes and user ids to look up (with a repeat, a NULL and an
+# unknown one), the title length limit and the trigger time in epoch seconds
 # (2024-04-01 00:00:00 UTC).
 FIELD_NAMES = ["title", "created", "colour"]
 AUDIT_UNIT = "ms"
 SECTION_KEYS = [1, 3, 5, 3, None, 99]
+USER_KEYS = [2, 5, 7, 5, None, -1]
 TITLE_LIMIT = 50
 STAMP_AS_OF = 1711929600
 
@@ -33,16 +35,17 @@ def _blog(spark: SparkSession, root: str) -> Blog:
     return Blog.load(spark, root)
 
 
-def _saved_post_ids(blog: Blog) -> DataFrame:
-    return blog.saves.select("post_id")
+def _post_keys(spark: SparkSession, blog: Blog, keys) -> DataFrame:
+    """The post ids given, or else those the save feed names."""
+    return blog.saves.select("post_id") if keys is None else key_frame(spark, keys, "post_id")
 
 
 # -- lookups and relationships ------------------------------------------------------
 
-def lookup_by_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Posts named by the save feed; NULL and unknown ids give nothing."""
+def lookup_by_keys(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Posts by id, by default those the save feed names; NULL and unknown ids give nothing."""
     blog = _blog(spark, root)
-    return relations.lookup(blog.post, _saved_post_ids(blog), "post_id")
+    return relations.lookup(blog.post, _post_keys(spark, blog, keys), "post_id")
 
 
 def entity_fields(spark: SparkSession, root: str, names=tuple(FIELD_NAMES)) -> DataFrame:
@@ -79,40 +82,43 @@ def comment_with_user(spark: SparkSession, root: str) -> DataFrame:
                                   "user_updated"])
 
 
-def category_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts of the categories the save feed names."""
+def category_posts(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Posts of a set of categories, by default those the save feed names."""
     blog = _blog(spark, root)
-    return relations.children(blog.saves.select("category_id"), blog.post, "category_id")
+    wanted = (blog.saves.select("category_id") if keys is None
+              else key_frame(spark, keys, "category_id"))
+    return relations.children(wanted, blog.post, "category_id")
 
 
-def post_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Comments of the posts the save feed names."""
+def post_comments(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Comments of a set of posts, by default those the save feed names."""
     blog = _blog(spark, root)
-    return relations.children(_saved_post_ids(blog), blog.comment, "post_id")
+    return relations.children(_post_keys(spark, blog, keys), blog.comment, "post_id")
 
 
-def user_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Comments written by the registered users."""
-    blog = _blog(spark, root)
-    return relations.children(blog.user.select("user_id"), blog.comment, "user_id")
+def user_comments(spark: SparkSession, root: str, keys=tuple(USER_KEYS)) -> DataFrame:
+    """Comments written by a set of users."""
+    comment = scan_table(spark, root, "post_comment")
+    return relations.children(key_frame(spark, keys, "user_id"), comment, "user_id")
 
 
 def section_categories(spark: SparkSession, root: str, keys=tuple(SECTION_KEYS)) -> DataFrame:
     """Blog categories of a set of section codes."""
     category = scan_table(spark, root, "blog_category")
-    return relations.children(key_frame(spark, list(keys), "section_id"), category, "section_id")
+    return relations.children(key_frame(spark, keys, "section_id"), category, "section_id")
 
 
-def post_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Tags of the posts the save feed names, one row per link."""
+def post_tags(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Tags of a set of posts, by default those the save feed names; one row per link."""
     blog = _blog(spark, root)
-    return relations.related(_saved_post_ids(blog), blog.post_tag, blog.tag, "post_id", "tag_id")
+    return relations.related(_post_keys(spark, blog, keys), blog.post_tag, blog.tag, "post_id", "tag_id")
 
 
-def tag_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts of every tag, one row per link."""
+def tag_posts(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Posts of a set of tags, by default every tag; one row per link."""
     blog = _blog(spark, root)
-    return relations.related(blog.tag.select("tag_id"), blog.post_tag, blog.post, "tag_id", "post_id")
+    wanted = blog.tag.select("tag_id") if keys is None else key_frame(spark, keys, "tag_id")
+    return relations.related(wanted, blog.post_tag, blog.post, "tag_id", "post_id")
 
 
 # -- changes ------------------------------------------------------------------------
@@ -150,10 +156,10 @@ def set_post_category(spark: SparkSession, root: str) -> DataFrame:
     return changes.set_parent(blog.post, moves, "post_id", "category_id")
 
 
-def delete_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Remove every post the save feed names; comments and links are left alone."""
+def delete_posts(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Remove posts by id, by default those the save feed names; comments and links stay."""
     blog = _blog(spark, root)
-    return changes.delete_rows(blog.post, _saved_post_ids(blog), "post_id")
+    return changes.delete_rows(blog.post, _post_keys(spark, blog, keys), "post_id")
 
 
 def save_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -207,10 +213,10 @@ def orphans(spark: SparkSession, root: str) -> DataFrame:
     return integrity.orphans(blog.comment, "user_id", blog.user)
 
 
-def blocked_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Of the posts the feed names, those a comment still references."""
+def blocked_deletes(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Of a set of posts, by default those the feed names, the ones a comment references."""
     blog = _blog(spark, root)
-    return integrity.blocked_deletes(_saved_post_ids(blog), blog.comment, "post_id")
+    return integrity.blocked_deletes(_post_keys(spark, blog, keys), blog.comment, "post_id")
 
 
 def null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +324,9 @@ FROM post_comment c LEFT JOIN blog_user u ON c.user_id = u.user_id"""
 
 CATEGORY_POSTS_SQL = "SELECT * FROM post WHERE category_id IN (SELECT category_id FROM post_save)"
 POST_COMMENTS_SQL = "SELECT * FROM post_comment WHERE post_id IN (SELECT post_id FROM post_save)"
-USER_COMMENTS_SQL = "SELECT * FROM post_comment WHERE user_id IN (SELECT user_id FROM blog_user)"
+USER_COMMENTS_SQL = (
+    "SELECT * FROM post_comment WHERE user_id IN ("
+    + ", ".join(str(k) for k in USER_KEYS if k is not None) + ")")
 SECTION_CATEGORIES_SQL = (
     "SELECT * FROM blog_category WHERE section_id IN ("
     + ", ".join(str(k) for k in SECTION_KEYS if k is not None) + ")")
