@@ -383,6 +383,13 @@ def enable_categories(shop: Shop, ids, null_as_false: bool = False) -> DataFrame
 
 # -- estimates ------------------------------------------------------------------------
 
+def _item_buyers(shop: Shop) -> DataFrame:
+    """Item and customer of every line that has both."""
+    return shop.lines.where(F.col("item_id").isNotNull()).select("item_id", "order_id").join(
+        shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"),
+        "order_id").select("item_id", "customer_id")
+
+
 def approx_item_buyers(shop: Shop, rsd: float | None = None) -> DataFrame:
     """Distinct customers per item.
 
@@ -393,30 +400,26 @@ def approx_item_buyers(shop: Shop, rsd: float | None = None) -> DataFrame:
     small item can be off by a whole buyer (25% of four); use it only where such
     errors are acceptable.
     """
-    buyers = shop.lines.where(F.col("item_id").isNotNull()).select("item_id", "order_id").join(
-        shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"),
-        "order_id")
+    buyers = _item_buyers(shop)
     if rsd is not None:
         return buyers.groupBy("item_id").agg(
             F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
-    pairs = buyers.select("item_id", "customer_id").distinct()
+    pairs = buyers.distinct()
     return pairs.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("buyers"))
 
 
 def approx_category_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per item category (HyperLogLog++).
 
+    Lines are reduced to distinct (item, customer) pairs before categories are joined.
     Categories are few and hold many buyers each, so one mergeable sketch per
     category (partial sketches per task, merged after the shuffle) keeps memory
-    bounded however many lines a category has.
+    bounded however many pairs a category has.
     """
-    lines = shop.lines.select("item_id", "order_id").join(
+    pairs = _item_buyers(shop).distinct().join(
         shop.item.where(F.col("category_id").isNotNull()).select("item_id", "category_id"),
         "item_id")
-    buyers = lines.join(
-        shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"),
-        "order_id")
-    return buyers.groupBy("category_id").agg(
+    return pairs.groupBy("category_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
 
 

@@ -227,7 +227,8 @@ def _load(spark: SparkSession, root: str, out: str | None, label: str, tables: l
     summaries = []
     for table in tables:
         fks = [(fk, raw[parent], pk) for child, fk, parent, pk in foreign_keys if child == table]
-        tagged = loading.tag_rows(raw[table], PRIMARY_KEYS.get(table), fks, links.get(table))
+        tagged = loading.tag_rows(raw[table], PRIMARY_KEYS.get(table), fks,
+                                  new_work_path(spark, f"{label}-broken-keys"), links.get(table))
         destination = f"{target}/{table}"
         loading.write_tagged(tagged, destination)
         summaries.append(loading.summary(spark, table, destination))
