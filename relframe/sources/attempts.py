@@ -75,14 +75,18 @@ def once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
     return done
 
 
-def committed_batches(spark: SparkSession, base: str) -> dict[int, str]:
-    """For each ``_batch=<n>`` folder under ``base``, the id of its committed attempt."""
+def committed_batches(spark: SparkSession, base: str, after: int = -1,
+                      upto: int | None = None) -> dict[int, str]:
+    """For each ``_batch=<n>`` folder under ``base`` with ``after < n <= upto``, the id of its
+    committed attempt; the other folders are not opened."""
+    numbers = [int(name.split("=", 1)[1]) for name in subfolders(spark, base)
+               if name.startswith("_batch=")]
     found = {}
-    for name in subfolders(spark, base):
-        if name.startswith("_batch="):
-            done = committed(spark, f"{base}/{name}")
+    for n in numbers:
+        if n > after and (upto is None or n <= upto):
+            done = committed(spark, f"{base}/_batch={n}")
             if done:
-                found[int(name.split("=", 1)[1])] = done.rsplit("attempt=", 1)[1]
+                found[n] = done.rsplit("attempt=", 1)[1]
     return found
 
 

@@ -46,7 +46,14 @@ def stream_comment_counts(spark: SparkSession, root: str, out: str | None = None
                        common.batch_log_writer(f"{target}/log", ["post_id"], values, compact_every),
                        f"{target}/checkpoint")
     query.awaitTermination()
-    return common.latest_per_key(spark, f"{target}/log", ["post_id"], values)
+    return read_comment_counts(spark, target)
+
+
+def read_comment_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The comment counts per post that ``stream_comment_counts`` keeps under ``out``."""
+    return common.latest_per_key(spark, f"{out.rstrip('/')}/log", ["post_id"],
+                                 ["comments", "last_comment_created"],
+                                 schema="post_id bigint, comments bigint, last_comment_created int")
 
 
 def compacted_updates(updates: DataFrame) -> DataFrame:
@@ -72,6 +79,12 @@ def compacted_updates(updates: DataFrame) -> DataFrame:
         "save_id", "post_id", *POST_SAVE_FIELDS, "set_fields", "saved_at", "applied_at")
 
 
+def first_quarantined(log: DataFrame) -> DataFrame:
+    """One row per quarantined save, however often it was delivered: the earliest."""
+    columns = [c for c in log.columns if c != "_batch"]
+    return log.groupBy("save_id").agg(F.min_by(F.struct(*columns), "_batch").alias("s")).select("s.*")
+
+
 def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of: int | None = None,
                       compact_every: int = common.COMPACT_EVERY,
                       updates_reach_new_posts: bool = False):
@@ -79,7 +92,7 @@ def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of:
 
     It writes the accepted update saves, the newly keyed inserts and the quarantined
     saves of the batch into one attempt, then commits the attempt; every
-    ``compact_every`` batches the update and insert logs are compacted.  By default
+    ``compact_every`` batches the three logs are compacted.  By default
     only posts stored when the stream started can be updated, as when the whole feed
     is applied at once; with ``updates_reach_new_posts`` a save may also update a post
     that an earlier batch inserted.
@@ -118,13 +131,13 @@ def save_batch_writer(post: DataFrame, category: DataFrame, target: str, as_of:
         if compact_every and (batch_id + 1) % compact_every == 0:
             ups = common.read_log(spark, target, "updates", upto=batch_id)
             new = common.read_log(spark, target, "inserts", upto=batch_id)
-            parts = {}
+            parts = {"quarantine": first_quarantined(
+                common.read_log(spark, target, "quarantine", upto=batch_id))}
             if ups is not None:
                 parts["updates"] = compacted_updates(ups)
             if new is not None:
                 parts["inserts"] = new.drop("_batch")
-            if parts:
-                common.write_compaction(spark, target, batch_id, parts)
+            common.write_compaction(spark, target, batch_id, parts)
 
     return write
 
@@ -181,7 +194,19 @@ def stream_post_saves(spark: SparkSession, root: str, out: str | None = None,
                                                compact_every, updates_reach_new_posts),
                        f"{target}/checkpoint", output_mode="append")
     query.awaitTermination()
-    return current_posts(spark, post, f"{target}/log")
+    return read_saved_posts(spark, root, target)
+
+
+def read_saved_posts(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The posts under ``root`` with the saves that ``stream_post_saves`` applied in ``out``."""
+    return current_posts(spark, scan_table(spark, root, "post"), f"{out.rstrip('/')}/log")
+
+
+def read_quarantined_saves(spark: SparkSession, out: str) -> DataFrame | None:
+    """Saves that ``stream_post_saves`` did not apply, once each with the ``reason``; None
+    before its first batch."""
+    log = common.read_log(spark, f"{out.rstrip('/')}/log", "quarantine")
+    return None if log is None else first_quarantined(log)
 
 
 STREAM_COMMENT_COUNTS_SQL = """

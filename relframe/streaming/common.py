@@ -5,8 +5,10 @@ left off.  Results are written by ``foreachBatch`` as a log: batch ``n`` writes
 new attempt folder under ``rows/_batch=n`` and marks it committed in
 ``commits/_batch=n`` when it is done, so a batch run again after a failure adds a
 second, identical attempt and readers take exactly one committed attempt per batch.
-For aggregates in update mode each batch holds the new values of the keys it
-changed, and the current table is the latest value per key (:func:`latest_per_key`).
+Counts and sums are logged as each batch's own totals, which readers add up
+(:func:`summed`); this needs no state between batches.  For aggregates in update mode
+each batch holds the new values of the keys it changed, and the current table is the
+latest value per key (:func:`latest_per_key`).
 
 Every ``compact_every`` batches the state so far is written once more as a committed
 compaction (``compacted/upto=n``), and readers merge only the latest compaction and
@@ -79,8 +81,7 @@ def read_log(spark: SparkSession, target: str, kind: str = "rows", schema=None,
     """What the log holds as ``kind``: the latest compaction plus the committed batches
     after it (up to batch ``upto``), with their ``_batch`` number."""
     done, folder = latest_compaction(spark, target, upto)
-    batches = {b: a for b, a in attempts.committed_batches(spark, f"{target}/commits").items()
-               if b > done and (upto is None or b <= upto)}
+    batches = attempts.committed_batches(spark, f"{target}/commits", done, upto)
     parts = []
     if folder is not None:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -104,6 +105,19 @@ def write_compaction(spark: SparkSession, target: str, upto: int,
     attempts.commit(spark, base, attempt)
 
 
+def _log_writer(target: str, rows, current, compact_every: int):
+    """A ``foreachBatch`` function that logs ``rows(batch)`` under ``target`` and, every
+    ``compact_every`` batches, writes ``current(spark, batch_id)`` as a compaction."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        attempt = attempts.new_attempt_id()
+        rows(batch).write.parquet(attempts.attempt_path(f"{target}/rows/_batch={batch_id}", attempt))
+        attempts.commit(spark, f"{target}/commits/_batch={batch_id}", attempt)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_compaction(spark, target, batch_id, {"rows": current(spark, batch_id)})
+    return write
+
+
 def batch_log_writer(target: str, keys: list[str] | None = None, values: list[str] | None = None,
                      compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function logging each batch under ``target``.
@@ -111,15 +125,22 @@ def batch_log_writer(target: str, keys: list[str] | None = None, values: list[st
     With ``keys`` and ``values`` the log is compacted to the latest value per key
     every ``compact_every`` batches.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = attempts.new_attempt_id()
-        batch.write.parquet(attempts.attempt_path(f"{target}/rows/_batch={batch_id}", attempt))
-        attempts.commit(spark, f"{target}/commits/_batch={batch_id}", attempt)
-        if keys and compact_every and (batch_id + 1) % compact_every == 0:
-            current = latest_per_key(spark, target, keys, values, upto=batch_id)
-            write_compaction(spark, target, batch_id, {"rows": current})
-    return write
+    return _log_writer(target, lambda batch: batch,
+                       lambda spark, upto: latest_per_key(spark, target, keys, values, upto),
+                       compact_every if keys else 0)
+
+
+def totals_log_writer(target: str, totals, schema: str, keys: list[str],
+                      compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function logging each batch's own ``totals(batch)`` by ``keys``."""
+    def rows(batch: DataFrame) -> DataFrame:
+        # Streams switch adaptive execution off to keep their state's partitions; there is no
+        # state here, and joins of a batch need it to split keys that hold many rows.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        return totals(batch)
+
+    return _log_writer(target, rows,
+                       lambda spark, upto: summed(spark, target, schema, keys, upto), compact_every)
 
 
 def run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
@@ -136,10 +157,29 @@ def run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, target: str, keys: list[str],
-                   values: list[str], upto: int | None = None) -> DataFrame:
-    """The current table of a batch log: per key, the values of its latest batch."""
+def latest_per_key(spark: SparkSession, target: str, keys: list[str], values: list[str],
+                   upto: int | None = None, schema: str | None = None) -> DataFrame:
+    """The current table of a batch log: per key, the values of its latest batch.
+
+    Before the first batch it is an empty table of ``schema``.
+    """
     log = read_log(spark, target, upto=upto)
+    if log is None:
+        return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def summed(spark: SparkSession, target: str, schema: str, keys: list[str],
+           upto: int | None = None) -> DataFrame:
+    """The current table of a log of totals: per key, the sum over all batches.
+
+    Before the first batch it is an empty table of ``schema``.
+    """
+    empty = spark.createDataFrame([], schema)
+    log = read_log(spark, target, upto=upto)
+    if log is None:
+        return empty
+    return log.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name)
+                                    for f in empty.schema if f.name not in keys])

@@ -1,9 +1,10 @@
 """Shop aggregates kept current while order lines arrive as a stream.
 
 Order lines are the stream; items and orders are fixed tables joined to each
-micro-batch.  The aggregation state is partitioned by key across the cluster, and
-update mode sends only the keys a batch changed to the sink.  No watermark is set:
-late lines must still count, so every key's state is kept.
+micro-batch.  Counts and totals are taken within each batch and added up on reading, so
+late lines count without any state being kept.  Hourly lines keep one state per item and
+hour, partitioned across the cluster.  Each job returns the current table, and its
+``read_`` function returns it again later from the job's ``out`` folder.
 """
 
 from __future__ import annotations
@@ -19,19 +20,24 @@ from . import common
 QTY = "item__order_quantity"
 
 
-def item_order_counts_stream(lines: DataFrame, item: DataFrame) -> DataFrame:
-    """Running count of lines per existing item."""
-    return (lines.select("item_id").join(item.select("item_id"), "item_id")
-            .groupBy("item_id").agg(F.count(F.lit(1)).alias("order_count")))
+COUNTS_SCHEMA = "item_id bigint, order_count bigint"
+TOTALS_SCHEMA = "order_id bigint, total_sum decimal(33,2)"
+HOURLY_SCHEMA = "window_start timestamp_ntz, item_id bigint, lines bigint, units bigint"
 
 
-def order_totals_stream(lines: DataFrame, item: DataFrame, order: DataFrame) -> DataFrame:
-    """Running exact value per existing order over lines of existing items."""
+def item_order_counts(lines: DataFrame, item: DataFrame) -> DataFrame:
+    """Count of lines per existing item; lines are counted first, so no item's are moved."""
+    counts = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("order_count"))
+    return counts.join(item.select("item_id"), "item_id")
+
+
+def order_totals(lines: DataFrame, item: DataFrame, order: DataFrame) -> DataFrame:
+    """Exact value per existing order over lines of existing items."""
     priced = (lines.select("item_id", "order_id", QTY)
-              .join(item.select("item_id", "item_price"), "item_id")
-              .join(order.select("order_id"), "order_id"))
-    return priced.groupBy("order_id").agg(
+              .join(item.select("item_id", "item_price"), "item_id"))
+    totals = priced.groupBy("order_id").agg(
         F.sum(F.col(QTY) * F.col("item_price")).cast(T.DecimalType(33, 2)).alias("total_sum"))
+    return totals.join(order.select("order_id"), "order_id")
 
 
 def hourly_item_lines_stream(lines: DataFrame, order: DataFrame) -> DataFrame:
@@ -44,19 +50,16 @@ def hourly_item_lines_stream(lines: DataFrame, order: DataFrame) -> DataFrame:
         F.col("w.start").alias("window_start"), "item_id", "lines", "units")
 
 
-def _run_lines_job(spark: SparkSession, root: str, out: str | None, label: str, build,
-                   keys: list[str], values: list[str], lines_path: str | None,
-                   max_files_per_trigger: int | None,
-                   compact_every: int = common.COMPACT_EVERY) -> DataFrame:
-    target = out.rstrip("/") if out else new_work_path(spark, label)
-    lines = (common.read_stream(spark, lines_path, "item__order", max_files_per_trigger)
-             if lines_path else common.table_stream(spark, root, "item__order",
-                                                    max_files_per_trigger))
-    query = common.run(build(lines),
-                       common.batch_log_writer(f"{target}/log", keys, values, compact_every),
-                       f"{target}/checkpoint")
-    query.awaitTermination()
-    return common.latest_per_key(spark, f"{target}/log", keys, values)
+def _lines(spark: SparkSession, root: str, lines_path: str | None,
+           max_files_per_trigger: int | None) -> DataFrame:
+    if lines_path:
+        return common.read_stream(spark, lines_path, "item__order", max_files_per_trigger)
+    return common.table_stream(spark, root, "item__order", max_files_per_trigger)
+
+
+def read_item_order_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The line count per item that ``stream_item_order_counts`` keeps under ``out``."""
+    return common.summed(spark, f"{out.rstrip('/')}/log", COUNTS_SCHEMA, ["item_id"])
 
 
 def stream_item_order_counts(spark: SparkSession, root: str, out: str | None = None,
@@ -64,10 +67,18 @@ def stream_item_order_counts(spark: SparkSession, root: str, out: str | None = N
                              max_files_per_trigger: int | None = None,
                              compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the order lines and keep the line count per item current."""
+    out = out or new_work_path(spark, "stream_item_order_counts")
     item = scan_table(spark, root, "item")
-    return _run_lines_job(spark, root, out, "stream_item_order_counts",
-                          lambda s: item_order_counts_stream(s, item), ["item_id"],
-                          ["order_count"], lines_path, max_files_per_trigger, compact_every)
+    sink = common.totals_log_writer(f"{out.rstrip('/')}/log", lambda b: item_order_counts(b, item),
+                                    COUNTS_SCHEMA, ["item_id"], compact_every)
+    common.run(_lines(spark, root, lines_path, max_files_per_trigger), sink,
+               f"{out.rstrip('/')}/checkpoint", "append").awaitTermination()
+    return read_item_order_counts(spark, out)
+
+
+def read_order_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The total value per order that ``stream_order_totals`` keeps under ``out``."""
+    return common.summed(spark, f"{out.rstrip('/')}/log", TOTALS_SCHEMA, ["order_id"])
 
 
 def stream_order_totals(spark: SparkSession, root: str, out: str | None = None,
@@ -75,10 +86,19 @@ def stream_order_totals(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None,
                         compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the order lines and keep each order's total value current."""
+    out = out or new_work_path(spark, "stream_order_totals")
     item, order = scan_table(spark, root, "item"), scan_table(spark, root, "shop_order")
-    return _run_lines_job(spark, root, out, "stream_order_totals",
-                          lambda s: order_totals_stream(s, item, order), ["order_id"],
-                          ["total_sum"], lines_path, max_files_per_trigger, compact_every)
+    sink = common.totals_log_writer(f"{out.rstrip('/')}/log", lambda b: order_totals(b, item, order),
+                                    TOTALS_SCHEMA, ["order_id"], compact_every)
+    common.run(_lines(spark, root, lines_path, max_files_per_trigger), sink,
+               f"{out.rstrip('/')}/checkpoint", "append").awaitTermination()
+    return read_order_totals(spark, out)
+
+
+def read_hourly_item_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines and units per hour and item that ``stream_hourly_item_lines`` keeps."""
+    return common.latest_per_key(spark, f"{out.rstrip('/')}/log", ["window_start", "item_id"],
+                                 ["lines", "units"], schema=HOURLY_SCHEMA)
 
 
 def stream_hourly_item_lines(spark: SparkSession, root: str, out: str | None = None,
@@ -86,11 +106,13 @@ def stream_hourly_item_lines(spark: SparkSession, root: str, out: str | None = N
                              max_files_per_trigger: int | None = None,
                              compact_every: int = common.COMPACT_EVERY) -> DataFrame:
     """Stream the order lines and count lines and units per item and hour."""
-    order = scan_table(spark, root, "shop_order")
-    return _run_lines_job(spark, root, out, "stream_hourly_item_lines",
-                          lambda s: hourly_item_lines_stream(s, order),
-                          ["window_start", "item_id"], ["lines", "units"], lines_path,
-                          max_files_per_trigger, compact_every)
+    out = out or new_work_path(spark, "stream_hourly_item_lines")
+    lines = _lines(spark, root, lines_path, max_files_per_trigger)
+    sink = common.batch_log_writer(f"{out.rstrip('/')}/log", ["window_start", "item_id"],
+                                   ["lines", "units"], compact_every)
+    common.run(hourly_item_lines_stream(lines, scan_table(spark, root, "shop_order")), sink,
+               f"{out.rstrip('/')}/checkpoint").awaitTermination()
+    return read_hourly_item_lines(spark, out)
 
 
 # -- the same final results in SQL ----------------------------------------------------

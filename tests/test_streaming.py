@@ -106,6 +106,11 @@ def test_post_saves_late_and_redelivered(spark, sf0001, scratch, compact_every):
     assert len(new_keys) == len(set(new_keys))
     compacted, _ = common.latest_compaction(spark, os.path.join(out, "log"))
     assert compacted == (1 if compact_every == 2 else -1)
+    names = [r["save_id"] for r in blog_streams.read_quarantined_saves(spark, out).collect()]
+    status = saves.classify(saves.distinct_saves(scan_table(spark, sf0001, "post_save")),
+                            post.select("post_id"), scan_table(spark, sf0001, "blog_category"))
+    refused = status.where(F.col("status").isin("rejected", "ignored")).collect()
+    assert sorted(names) == sorted(r["save_id"] for r in refused)
 
 
 def test_later_saves_can_edit_posts_the_stream_inserted(spark, sf0001, scratch):
@@ -137,3 +142,35 @@ def test_later_saves_can_edit_posts_the_stream_inserted(spark, sf0001, scratch):
     row = live.where(F.col("post_id") == mark + 1).first()
     assert (row["post_title"], row["post_content"], row["post_updated"]) == ("edited", "body", AS_OF)
     assert live.count() == post.count() + 1
+
+
+def _feed(spark, root, folder: str, batches: list[list[tuple]]) -> str:
+    """One file of made-up saves per batch."""
+    schema = pq.read_schema(os.path.join(root, "post_save.parquet"))
+    rows = [pa.Table.from_pylist([dict(zip(schema.names, r)) for r in b], schema) for b in batches]
+    _write_parts(None, folder, rows)
+    return folder
+
+
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_a_refused_save_delivered_again_is_quarantined_once(spark, sf0001, scratch, compact_every):
+    save = (900001, -5, "title", None, None, ["post_title"], _ts("2024-02-01 10:00:00"))
+    feed = _feed(spark, sf0001, os.path.join(scratch, "feed"), [[save], [save], [save]])
+    out = os.path.join(scratch, "job")
+    blog_streams.stream_post_saves(spark, sf0001, out, saves_path=feed, max_files_per_trigger=1,
+                                   compact_every=compact_every)
+    rows = blog_streams.read_quarantined_saves(spark, out).collect()
+    assert [(r["save_id"], r["reason"]) for r in rows] == [(900001, "post_id names no post")]
+
+
+def test_streams_without_any_file_give_empty_tables(spark, sf0001, scratch):
+    empty = os.path.join(scratch, "nothing")
+    os.makedirs(empty)
+    jobs = [(shop_streams.stream_item_order_counts, "lines_path"),
+            (shop_streams.stream_order_totals, "lines_path"),
+            (shop_streams.stream_hourly_item_lines, "lines_path"),
+            (blog_streams.stream_comment_counts, "comments_path")]
+    for job, path in jobs:
+        got = job(spark, sf0001, os.path.join(scratch, job.__name__), **{path: empty})
+        assert got.count() == 0
+        assert got.dtypes == job(spark, sf0001).dtypes
