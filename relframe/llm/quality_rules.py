@@ -90,12 +90,12 @@ def estimates(measured: DataFrame, by: tuple[str, ...] = ("lang", "source")) ->
     start = F.array(*[F.lit(1 / SPREAD[i] ** 2 if i == j else 0.0) for i in range(N) for j in range(N)])
     models = medians.where(F.col("n") >= LEAST_ROWS).select("key", "mean", start.alias("inverse"))
     for _ in range(STEPS):
-        # Each step reads the last one's models twice; written, they are computed once, and
-        # their known size lets Spark join them without moving the rows.
+        # Written, models and limits are computed once, and their known size lets Spark join
+        # them without moving the rows, a third or all of which share a key.
         models = written(models, "quality-step")
         far = rows.join(models, "key").select("key", *x, distance(x).alias("far"))
         limits = far.groupBy("key").agg(F.percentile_approx("far", CLOSEST).alias("most"))
-        near = far.join(limits, "key").where("far <= most")
+        near = far.join(written(limits, "quality-limits"), "key").where("far <= most")
         products = F.array(*[F.avg(x[i] * x[j]) for i in range(N) for j in range(i, N)])
         models = near.groupBy("key").agg(F.array(*map(F.avg, x)).alias("mean"), products.alias("p"))
         models = models.select("key", "mean", _inverse("mean", "p").alias("inverse"))
