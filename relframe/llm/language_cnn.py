@@ -188,9 +188,13 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text: str = "tex
 
 
 def keep_known(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without the texts in no language that the labels in ``lang`` teach."""
+    """``docs`` without the texts in no language that the labels in ``lang`` teach.  If they
+    teach none, every text with a letter stays."""
+    network = fit_languages(docs, text, lang)
+    if network is None:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     found, score = unused(docs, "_found"), unused(docs, "_score")
-    named = with_language(docs, fit_languages(docs, text, lang), text, found, score)
+    named = with_language(docs, network, text, found, score)
     return named.where((F.col(found) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(*docs.columns)
 
 

@@ -62,6 +62,14 @@ def test_language_on_held_out_texts(spark, sf001, docs, no_docs):
     assert language_cnn.keep_known(no_docs).count() == 0
 
 
+def test_texts_stay_when_no_language_is_labelled(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_cnn.keep_known(unlabelled)
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.where("text rlike '\\\\p{L}'").count() > 0
+    assert kept.where("text is null or doc_id in (4, 5, 6, 13)").count() == 0
+
+
 def test_toxicity_on_held_out_labels(spark, sf001, docs, no_docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     judged = toxicity.document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id")
