@@ -4,12 +4,13 @@ Documents that are very short or repeat themselves fail outright.  The others ar
 how far their statistics lie from what is usual for their language and source.  What is
 usual comes from a minimum covariance determinant estimate: starting at medians, mean and
 covariance are taken again and again over the three quarters of a group that lie closest,
-so broken documents do not shift them.  Spark computes each step for all groups at once,
-from every document; only small sums per group are shuffled.
+so broken documents do not shift them.  Copies of a text count once in each group, so that
+a text with many does not pass for what is usual; every copy is judged.  Spark computes each
+step for all groups at once, from every text; only small sums per group are shuffled.
 
 A null text has no words and fails.  A null language or source is a group of its own.  A
-group needs ``LEAST_ROWS`` usable documents for an estimate; below that, its language's is
-used, then that of all documents, then none, and nothing is rejected.
+group needs ``LEAST_TEXTS`` different usable texts for an estimate; below that, its language's
+is used, then that of all documents, then none, and nothing is rejected.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from .measures import with_measures
 
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-LEAST_ROWS = 100
+LEAST_TEXTS = 100
 CLOSEST = 0.75
 STEPS = 4
 # Squared distance from which a document is rejected: normal ones lie beyond it once in
@@ -80,15 +81,19 @@ def group_keys(by: tuple[str, ...]) -> list[Column]:
 
 
 def estimates(measured: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """``mean`` and ``inverse`` covariance of usual documents for each ``key`` of a group."""
+    """``mean`` and ``inverse`` covariance of usual documents for each ``key`` of a group.
+
+    ``measured`` has a hash of each text in ``text_hash``.
+    """
     x = [F.col(f"x{i}") for i in range(N)]
     usable = measured.where(~base_failed())
-    rows = usable.select(F.explode(F.array(*group_keys(by))).alias("key"),
+    rows = usable.select(F.explode(F.array(*group_keys(by))).alias("key"), "text_hash",
                          *[s.alias(f"x{i}") for i, s in enumerate(statistics())])
+    rows = written(rows.distinct().drop("text_hash"), "quality-texts")
     medians = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
                                       F.array(*[F.percentile_approx(c, 0.5) for c in x]).alias("mean"))
     start = F.array(*[F.lit(1 / SPREAD[i] ** 2 if i == j else 0.0) for i in range(N) for j in range(N)])
-    models = medians.where(F.col("n") >= LEAST_ROWS).select("key", "mean", start.alias("inverse"))
+    models = medians.where(F.col("n") >= LEAST_TEXTS).select("key", "mean", start.alias("inverse"))
     for _ in range(STEPS):
         # Written, models and limits are computed once, and their known size lets Spark join
         # them without moving the rows, a third or all of which share a key.
@@ -124,11 +129,17 @@ def judge(measured: DataFrame, models: DataFrame, by: tuple[str, ...] = ("lang",
                           ).alias(before + "kept"))
 
 
+def measured_texts(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, group and measures of each document, with a hash in place of its text."""
+    rows = with_measures(docs.select(*keys, "lang", "source", "text"))
+    return written(rows.withColumn("text_hash", F.xxhash64("text")).drop("text"), "measures")
+
+
 def quality_verdicts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key``, the measures of each text, ``base_failed`` and ``kept``."""
-    measured = written(with_measures(docs.select(key, "lang", "source", "text")).drop("text"), "measures")
+    measured = measured_texts(docs, key)
     models = written(models_by_group(measured), "quality-models")
-    return judge(measured, models).drop("lang", "source")
+    return judge(measured, models).drop("lang", "source", "text_hash")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -137,8 +148,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Texts are measured twice rather than moved: the models are a small table.
     """
     before = unused(docs, "_quality")
-    measured = written(with_measures(docs.select("lang", "source", "text")).drop("text"), "measures")
-    models = written(models_by_group(measured), "quality-models")
+    models = written(models_by_group(measured_texts(docs)), "quality-models")
     judged = judge(with_measures(docs, before=before), models, before=before)
     return judged.where(F.col(before + "kept")).select(*docs.columns)
 

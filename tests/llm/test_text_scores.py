@@ -43,6 +43,19 @@ def test_outliers_of_a_source_are_rejected(spark, tmp_path):
     assert quality_rules.keep_good(docs).count() == 150
 
 
+def test_copies_of_one_text_do_not_make_others_outliers(spark, tmp_path):
+    # Invented texts: ten in eleven documents are copies of one with short words.
+    copy = " ".join("ab cd ef gh ij kl mn op qr st uv wx yz".split()[i * i % 13] + str(i) for i in range(90))
+    usual = [(i, prose(i, 80 + i % 50), "en", "ab"[i % 2]) for i in range(300)]
+    copies = [(1000 + i, copy, "en", "ab"[i % 2]) for i in range(3000)]
+    path = str(tmp_path / "d")
+    spark.createDataFrame(usual + copies, "doc_id long, text string, lang string, source string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    assert quality_rules.keep_good(docs).where("doc_id < 1000").count() == 300
+    verdicts = quality_rules.quality_verdicts(docs)
+    assert verdicts.count() == 3300 and verdicts.where("doc_id < 1000 and kept").count() == 300
+
+
 def test_quality_of_odd_tables(docs, no_docs):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and kept.where("doc_id in (0, 1, 3)").count() == 4
