@@ -4,6 +4,10 @@ Which layout a record has is told by a fingerprint: a hash of the paths of the f
 fills, nested ones included.  Each fingerprint selects a declarative mapping of those fields
 to turns.  Tables with one row per turn are grouped first.
 
+A record may fill fields of several layouts.  A list of turns is preferred over single
+fields, which usually repeat a part of it; only a system text is put before the list, unless
+the list holds it.  Single fields of several layouts are all taken, by their roles.
+
 A turn is written as ``<|turn|>role<|text|>text<|end|>``.  Control strings of this and other
 common templates inside a role or text get a backslash after their first character, and one
 more if they had some, so no text can pass for a control string and reading gives back every
@@ -17,7 +21,9 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +56,11 @@ LAYOUTS = (
     Layout((("system", ("system",)), ("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout((("user", ("question",)), ("assistant", ("answer",)))),
     Layout((("user", ("instruction", "input")), ("assistant", ("output",)))),
+    # Fields of several of the above.
+    Layout((("system", ("system",)), ("user", ("prompt", "question", "instruction", "input")),
+            ("assistant", ("response", "completion", "answer", "output")))),
 )
+SYSTEM = "system"
 # Tables with one row per turn: the fields of its number, role and text.
 ROW_LAYOUTS = (("turn", "role", "text"), ("position", "from", "value"))
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -71,13 +81,20 @@ def fingerprint(paths) -> str:
 
 def _filled(path: str) -> Column:
     head, _, inner = path.partition(".")
-    return F.exists(head, lambda e: e[inner].isNotNull()) if inner else F.col(head).isNotNull()
+    if not inner:
+        return F.col(head).isNotNull()
+    return F.coalesce(F.exists(head, lambda e: e[inner].isNotNull()), F.lit(False))
 
 
-def _turns(layout: Layout) -> Column:
+def _turns(layout: Layout, system: bool = False) -> Column:
+    """The turns of a record; with ``system``, that field's text comes before a list."""
     if layout.each:
         role, (text,) = layout.turns[0]
-        return F.transform(layout.each, lambda e: _turn(e[role], e[text]))
+        turns = F.transform(layout.each, lambda e: _turn(e[role], e[text]))
+        if not system:
+            return turns
+        first = _turn(F.lit(SYSTEM), F.col(SYSTEM))
+        return F.when(F.exists(turns, lambda t: t == first), turns).otherwise(F.concat(F.array(first), turns))
     filled = [F.when(F.coalesce(*map(F.col, names)).isNotNull(),
                      _turn(F.lit(role), F.concat_ws("\n\n", *map(F.col, names))))
               for role, names in layout.turns]
@@ -94,29 +111,38 @@ def _turn(role: Column, text: Column) -> Column:
 def canonical(records: DataFrame, key: str) -> DataFrame:
     """``key`` and ``turns`` of each record, by the mapping that its fingerprint selects.
 
-    A table of one row per turn has the same fields in every row, empty or not, so the
-    fingerprint of its schema selects the mapping.
+    A table that has all fields of a row layout has one row per turn, whatever else it holds.
     """
     there = set(field_paths(records.schema))
-    by_row = {fingerprint(names): names for names in ROW_LAYOUTS}
-    rows = by_row.get(fingerprint(there & {n for names in ROW_LAYOUTS for n in names}))
-    if rows:
-        return from_rows(records, key, *rows)
+    by_row = [names for names in ROW_LAYOUTS if there >= set(names)]
+    if by_row:
+        # Each row is read by the first of them that it fills.
+        said = F.coalesce(*[F.when(F.greatest(*[F.col(n).isNotNull() for n in names]), F.struct(
+            *[F.col(n).alias(own) for n, own in zip(names, ROW_LAYOUTS[0])])) for names in by_row])
+        return from_rows(records.select(key, said.alias("said")), key, *[f"said.{n}" for n in ROW_LAYOUTS[0]])
     usable = [x for x in LAYOUTS if there & set(x.paths) and
               (not x.each or there >= set(x.paths))]
     known = sorted({p for x in usable for p in x.paths} & there)
     if not known:
         return records.select(key, F.array().cast(TURNS).alias("turns"))
-    own = F.sha2(F.concat_ws("\n", *[F.when(_filled(p), p) for p in known]), 256)
+    # Beside a list that is preferred, other fields do not count.
+    counts, listed = {SYSTEM: _filled(SYSTEM)} if SYSTEM in known else {}, F.lit(False)
+    for layout in usable:
+        counts = {p: _filled(p) & ~listed for p in layout.paths if p in there} | counts
+        if layout.each:
+            listed = reduce(or_, map(_filled, layout.paths), listed)
+    own = F.sha2(F.concat_ws("\n", *[F.when(counts[p], p) for p in known]), 256)
     turns, seen = F.lit(None).cast(TURNS), set()
     for layout in usable:
         held = Layout(tuple((r, tuple(n for n in names if layout.each or n in there))
                             for r, names in layout.turns), layout.each)
         held = held if held.each else Layout(tuple(t for t in held.turns if t[1]))
-        marks = {fingerprint(some) for n in range(1, len(held.paths) + 1)
-                 for some in combinations(held.paths, n)} - seen
-        seen |= marks
-        turns = F.when(own.isin(*marks), _turns(held)).otherwise(turns)
+        for more in [(), (SYSTEM,)] if held.each and SYSTEM in known else [()]:
+            marks = {fingerprint([*some, *more]) for n in range(1, len(held.paths) + 1)
+                     for some in combinations(held.paths, n)} - seen
+            seen |= marks
+            if marks:
+                turns = F.when(own.isin(*marks), _turns(held, bool(more))).otherwise(turns)
     return records.select(key, F.coalesce(turns, F.array().cast(TURNS)).alias("turns"))
 
 

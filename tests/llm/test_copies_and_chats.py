@@ -85,6 +85,33 @@ def test_layouts_are_told_by_their_fields(spark):
                    5: [], 6: [("system", "s"), ("user", "q")]}
 
 
+def test_fields_of_several_layouts(spark):
+    # Made-up chats.
+    lines = ['{"id":1,"system":"s","conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"a"}]}',
+             '{"id":2,"prompt":"q","messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}',
+             '{"id":3,"system":"s","messages":[{"role":"system","content":"s"},{"role":"user","content":"q"}]}',
+             '{"id":4,"system":"s","instruction":"q","output":"a"}', '{"id":5,"instruction":"q","response":"a"}',
+             '{"id":6,"prompt":"q","messages":[],"completion":"a"}', '{"id":7,"system":"s","messages":[]}',
+             '{"id":8,"messages":[{"role":"user","content":"q"}],"conversations":[{"from":"human","value":"q"}]}']
+    table = spark.read.json(spark.sparkContext.parallelize(lines))
+    got = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical(table, "id").collect()}
+    system, both = ("system", "s"), [("user", "q"), ("assistant", "a")]
+    assert got == {1: [system, *both], 2: both, 3: [system, both[0]], 4: [system, *both], 5: both, 6: both,
+                   7: [system], 8: both[:1]}
+
+
+def test_turn_rows_beside_other_columns(spark):
+    # Made-up chats; the second is in the other layout for rows.
+    rows = spark.createDataFrame([(1, 1, "assistant", "a", None, None, None), (1, 0, "user", "q", None, None, "x"),
+                                  (2, None, None, None, 0, "human", "r")],
+                                 'id long, turn long, role string, text string, position int, `from` string, value string')
+    read = lambda df: {r.id: [tuple(t) for t in r.turns] for r in chat.canonical(df, "id").collect()}
+    first = [("user", "q"), ("assistant", "a")]
+    assert read(rows) == {1: first, 2: [("user", "r")]}
+    for extra in ("position", "from", "value"):
+        assert read(rows.where("id = 1").select("id", "turn", "role", "text", extra)) == {1: first}
+
+
 def test_turn_rows(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", None), (1, 0, "user", "q"), (1, 0, "user", "q"), (None, 0, None, "x")],
                                  "conv_id long, turn long, role string, text string")
