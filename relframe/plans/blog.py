@@ -26,7 +26,6 @@ from ..sources.schemas import BLOG_FOREIGN_KEYS, POST_SAVE_FIELDS
 FIELD_NAMES = ["title", "created", "colour"]
 AUDIT_UNIT = "ms"
 SECTION_KEYS = [1, 3, 5, 3, None, 99]
-USER_KEYS = [2, 5, 7, 5, None, -1]
 TITLE_LIMIT = 50
 STAMP_AS_OF = 1711929600
 
@@ -96,10 +95,11 @@ def post_comments(spark: SparkSession, root: str, keys=None) -> DataFrame:
     return relations.children(_post_keys(spark, blog, keys), blog.comment, "post_id")
 
 
-def user_comments(spark: SparkSession, root: str, keys=tuple(USER_KEYS)) -> DataFrame:
-    """Comments written by a set of users."""
+def user_comments(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    """Comments written by a set of users, by default all who wrote one."""
     comment = scan_table(spark, root, "post_comment")
-    return relations.children(key_frame(spark, keys, "user_id"), comment, "user_id")
+    wanted = comment.select("user_id") if keys is None else key_frame(spark, keys, "user_id")
+    return relations.children(wanted, comment, "user_id")
 
 
 def section_categories(spark: SparkSession, root: str, keys=tuple(SECTION_KEYS)) -> DataFrame:
@@ -324,9 +324,7 @@ FROM post_comment c LEFT JOIN blog_user u ON c.user_id = u.user_id"""
 
 CATEGORY_POSTS_SQL = "SELECT * FROM post WHERE category_id IN (SELECT category_id FROM post_save)"
 POST_COMMENTS_SQL = "SELECT * FROM post_comment WHERE post_id IN (SELECT post_id FROM post_save)"
-USER_COMMENTS_SQL = (
-    "SELECT * FROM post_comment WHERE user_id IN ("
-    + ", ".join(str(k) for k in USER_KEYS if k is not None) + ")")
+USER_COMMENTS_SQL = "SELECT * FROM post_comment WHERE user_id IN (SELECT user_id FROM post_comment)"
 SECTION_CATEGORIES_SQL = (
     "SELECT * FROM blog_category WHERE section_id IN ("
     + ", ".join(str(k) for k in SECTION_KEYS if k is not None) + ")")

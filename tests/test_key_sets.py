@@ -36,6 +36,11 @@ def test_given_keys(spark, sf0001, job, table, key, sql):
     assert none == (scan_table(spark, sf0001, table).count() if job is blog.delete_posts else 0)
 
 
+def test_comments_of_all_users_by_default(spark, sf0001):
+    _, expected = sql_rows(sf0001, "SELECT * FROM post_comment WHERE user_id IS NOT NULL")
+    assert sorted(rows_of(blog.user_comments(spark, sf0001)), key=str) == sorted(expected, key=str)
+
+
 def test_blocked_deletes_of_given_posts(spark, sf0001):
     _, counts = sql_rows(sf0001, "SELECT post_id, COUNT(*) FROM post_comment "
                                  "WHERE post_id IS NOT NULL GROUP BY 1 ORDER BY 1 LIMIT 2")
