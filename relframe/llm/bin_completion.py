@@ -111,13 +111,22 @@ def least_bins(lengths: list[int], capacity: int) -> int:
 def complete_bins(lengths: list[int], capacity: int, branches: int = BRANCHES) -> list[list[int]]:
     """Lengths grouped into sequences: best fit's solution, or a better one if found.
 
-    The search rearranges the ``OPEN`` sequences that best fit left the most room in; the
-    fuller ones stay as they are.
+    The search rearranges ``OPEN`` sequences at a time: first those with the most room, then
+    all that have room, in sets that each hold fuller and emptier ones.  This is repeated as
+    long as it saves sequences and fewer are possible.
     """
-    best = sorted(best_fit(lengths, capacity), key=sum)
-    if len(best) <= -(-sum(lengths) // capacity):
-        return best
-    return search(best[:OPEN], capacity, branches) + best[OPEN:]
+    best, least = best_fit(lengths, capacity), -(-sum(lengths) // capacity)
+    before = len(best) + 1
+    while least < len(best) < before:
+        before = len(best)
+        best.sort(key=sum)
+        best = search(best[:OPEN], capacity, branches) + best[OPEN:]
+        unfilled = sorted((b for b in best if sum(b) < capacity), key=sum)
+        best = [b for b in best if sum(b) == capacity]
+        sets = -(-len(unfilled) // OPEN)
+        for k in range(sets):
+            best += search(unfilled[k::sets], capacity, branches)
+    return best
 
 
 def search(best: list[list[int]], capacity: int, branches: int) -> list[list[int]]:

@@ -80,6 +80,13 @@ def test_bin_completion_is_optimal_on_small_sets():
         assert max(map(sum, bins)) <= 100 and len(bins) == fewest(lengths, 100)
 
 
+def test_bin_completion_reaches_sequences_that_best_fit_filled_well():
+    lengths = [1400, 1396, 1300] * 600
+    bins = bin_completion.complete_bins(lengths, 4096)
+    assert len(bins) == 600 and {sum(b) for b in bins} == {4096}
+    assert sorted(s for b in bins for s in b) == sorted(lengths)
+
+
 def test_packing_places_every_piece_without_gaps(docs, no_docs):
     packed = bin_completion.pack(token_pieces(docs, PATH, 256, 1), 256).collect()
     places, held = defaultdict(list), defaultdict(list)
