@@ -5,8 +5,8 @@ span two, three and four bytes slide over them, the strongest answer of each fil
 window is kept, and a softmax over these gives the languages' shares.  A text's prediction is
 the mean over all its windows, weighted by their lengths, so whole texts count.
 
-The network is fitted in numpy on windows from a sample of the labelled texts, about
-``SAMPLE`` for each language however large the corpus is.  Prediction runs in Arrow batches.
+The network is fitted in numpy on windows from a sample of the labelled texts, at most
+``SAMPLE`` different ones for each language however large the corpus is.  Prediction runs in Arrow batches.
 A null text, or one without a letter, is ``und`` with score 0, and so is every text if there
 is no labelled one to learn from.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,21 +129,26 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   sample: int = SAMPLE) -> ByteNetwork | None:
-    """Learn from about ``sample`` texts of each language, picked by hash from all of them."""
+    """Learn from at most ``sample`` different texts of each language, picked by hash from all."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        "text rlike '\\\\p{L}' and lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+        "text rlike '\\\\p{L}' and lang is not null").withColumn("hash", F.xxhash64("text"))
+    counts = {r.lang: r["count"] for r in
+              labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.lit(0.0)
     for name, n in counts.items():
-        share = F.when(F.col("lang") == name, sample / n).otherwise(share)
+        # Somewhat more than needed, as the number under a share of the hashes varies.
+        share = F.when(F.col("lang") == name, 1.2 * sample / n).otherwise(share)
     # Windows start anywhere in the text, also where the hash of text and number says.
     start = lambda k: 1 + F.pmod(F.xxhash64("text", k), F.greatest(F.char_length("text") - WINDOW // 2, F.lit(1)))
     parts = F.transform(F.sequence(F.lit(1), F.lit(WINDOWS_PER_TEXT)),
                         lambda k: F.substring("text", start(k).cast("int"), F.lit(WINDOW)))
-    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-            .select("lang", F.explode(parts).alias("part")).toPandas())
+    place = F.pmod("hash", F.lit(1 << 40))
+    picked = labelled.where(place < share * (1 << 40)).select("lang", "hash", parts.alias("parts")).distinct()
+    number = F.row_number().over(Window.partitionBy("lang").orderBy(place, "hash"))
+    rows = (picked.withColumn("number", number).where(F.col("number") <= sample)
+            .select("lang", F.explode("parts").alias("part")).toPandas())
     rows = rows.sort_values(["lang", "part"])
     classes = sorted(counts)
     network = ByteNetwork(classes)

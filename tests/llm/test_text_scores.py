@@ -83,6 +83,16 @@ def test_texts_stay_when_no_language_is_labelled(docs):
     assert kept.where("text is null or doc_id in (4, 5, 6, 13)").count() == 0
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    # Invented texts, two of them with many copies.
+    texts = [(prose(i, 90, lang), lang) for lang in ("en", "de") for i in range(40)]
+    rows = texts + [texts[0]] * 400 + [texts[1]] * 400
+    learned = []
+    monkeypatch.setattr(language_cnn.ByteNetwork, "fit", lambda self, batch, labels: learned.extend(labels))
+    language_cnn.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert [learned.count(k) for k in (0, 1)] == [20 * language_cnn.WINDOWS_PER_TEXT] * 2
+
+
 def test_toxicity_on_held_out_labels(spark, sf001, docs, no_docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     judged = toxicity.document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id")
