@@ -4,8 +4,8 @@
     python -m relframe category_sales /data/tables --out /shared/reports/category_sales
     python -m relframe --list
 
-A job is any public function of ``relframe.plans.shop``, ``relframe.plans.blog``,
-``relframe.plans.jobs`` or ``relframe.streaming`` that takes ``(spark, root)``.  With
+A job is any public function of ``relframe.plans.shop``, ``relframe.plans.prices``,
+``relframe.plans.blog``, ``relframe.plans.jobs`` or ``relframe.streaming`` that takes ``(spark, root)``.  With
 ``--out`` the result is written there as Parquet (refusing a folder that exists);
 otherwise its first rows are shown.
 """
@@ -16,13 +16,13 @@ import argparse
 import inspect
 import sys
 
-from .plans import blog, jobs, shop
+from .plans import blog, jobs, prices, shop
 from .session import build_session, work_dir
 from .sources import write_table
 from .streaming import blog as blog_streams
 from .streaming import shop as shop_streams
 
-MODULES = [shop, blog, jobs, shop_streams, blog_streams]
+MODULES = [shop, prices, blog, jobs, shop_streams, blog_streams]
 
 
 def available_jobs() -> dict[str, object]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import key_frame
-from ..operators import changes, integrity, relations, saves
+from ..operators import changes, integrity, relations, saves, versions
 from ..operators.serial import high_water_mark
 from ..sources import Blog, scan_table
 from ..sources.schemas import BLOG_FOREIGN_KEYS, POST_SAVE_FIELDS
@@ -289,6 +289,33 @@ def user_comment_counts(spark: SparkSession, root: str) -> DataFrame:
         "first_created", "last_created")
 
 
+def section_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per section: its categories, posts and comments, also for sections that only categories
+    name.
+
+    Comments are counted per post and posts per category before each join, so a post with a
+    large share of all comments is one row by then.
+    """
+    blog = _blog(spark, root)
+    comments = _count_by(blog.comment, "post_id", "comments")
+    posts = blog.post.where(F.col("category_id").isNotNull()).select("post_id", "category_id").join(
+        comments, "post_id", "left").groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("comments").alias("comments"))
+    counts = blog.category.where(F.col("section_id").isNotNull()).select("section_id", "category_id").join(
+        posts, "category_id", "left").groupBy("section_id").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("posts").alias("posts"), F.sum("comments").alias("comments"))
+    known = blog.section.select("section_id", "section_title", F.lit(True).alias("known"))
+    return known.join(counts, "section_id", "full").select(
+        "section_id", "section_title", F.coalesce("known", F.lit(False)).alias("known"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("categories", "posts", "comments")])
+
+
+def post_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every post, rebuilt from the save feed, with the time it was valid."""
+    blog = _blog(spark, root)
+    return versions.post_versions(blog.post, blog.saves, blog.category)
+
+
 # -- the same results in SQL --------------------------------------------------------
 
 _SAVES = ("SELECT DISTINCT save_id, post_id, post_title, post_content, category_id, set_fields, "
@@ -502,3 +529,35 @@ FROM blog_user u
 LEFT JOIN (SELECT user_id, COUNT(*) AS n, MIN(comment_created) AS first_created,
                   MAX(comment_created) AS last_created
            FROM post_comment GROUP BY user_id) x ON u.user_id = x.user_id"""
+
+SECTION_OVERVIEW_SQL = """
+WITH sections AS (SELECT section_id FROM blog_section
+                  UNION SELECT section_id FROM blog_category WHERE section_id IS NOT NULL)
+SELECT s.section_id, b.section_title, b.section_id IS NOT NULL AS known,
+       COUNT(DISTINCT c.category_id) AS categories, COUNT(DISTINCT p.post_id) AS posts,
+       COUNT(DISTINCT m.comment_id) AS comments
+FROM sections s LEFT JOIN blog_section b ON s.section_id = b.section_id
+LEFT JOIN blog_category c ON c.section_id = s.section_id
+LEFT JOIN post p ON p.category_id = c.category_id
+LEFT JOIN post_comment m ON m.post_id = p.post_id
+GROUP BY s.section_id, b.section_title, b.section_id"""
+
+_CARRIED = ", ".join(
+    f"struct_extract(LAST_VALUE(CASE WHEN save_id IS NULL OR list_contains(set_fields, '{c}') "
+    f"THEN struct_pack(v := {c}) END IGNORE NULLS) OVER w, 'v') AS {c}" for c in POST_SAVE_FIELDS)
+POST_VERSION_HISTORY_SQL = f"""
+WITH a AS (SELECT * FROM ({_SAVES}) WHERE NOT COALESCE(
+             list_contains(set_fields, 'category_id') AND category_id IS NOT NULL
+             AND category_id NOT IN (SELECT category_id FROM blog_category), FALSE)),
+e AS (
+  SELECT post_id, NULL AS save_id, post_title, post_content, category_id, NULL AS set_fields,
+         CAST(NULL AS TIMESTAMP) AS saved_at FROM post
+  UNION ALL
+  SELECT post_id, save_id, post_title, post_content, category_id, set_fields, saved_at
+  FROM a WHERE post_id IN (SELECT post_id FROM post)
+  UNION ALL
+  SELECT {_NEW_KEY}, save_id, post_title, post_content, category_id, set_fields, saved_at
+  FROM a WHERE post_id IS NULL)
+SELECT post_id, ROW_NUMBER() OVER w AS version, save_id, {_CARRIED},
+       saved_at AS valid_from, LEAD(saved_at) OVER w AS valid_to
+FROM e WINDOW w AS (PARTITION BY post_id ORDER BY saved_at NULLS FIRST, save_id NULLS FIRST)"""

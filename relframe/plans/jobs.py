@@ -11,18 +11,21 @@ keep their outputs in committed attempt folders (:mod:`relframe.sources.attempts
 from __future__ import annotations
 
 import hashlib
+import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators import loading, saves
+from ..operators import duplicates, loading, saves
+from ..operators.changes import delete_rows
 from ..operators import shop as shop_ops
 from ..operators.integrity import integrity_report
 from ..operators.serial import high_water_mark, number_rows
-from ..session import new_work_path, shuffle_partitions
-from ..sources import Blog, Shop, attempts, reads_from, scan_table, write_table
+from ..session import new_work_path
+from ..sources import Blog, Shop, attempts, reads_from, scan_table, table_path, write_by_key, write_table
 from ..sources.schemas import (BLOG_FOREIGN_KEYS, PRIMARY_KEYS, SHOP_FOREIGN_KEYS)
 from . import shop as shop_plans
 from .blog import (_SAVES, STAMP_AS_OF, _column_wise_sql, integrity_report_sql)
@@ -33,6 +36,11 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out.rstrip("/") if out else new_work_path(spark, label)
 
 
+def _state(spark: SparkSession, root: str, tables: list[str], **parameters) -> str:
+    """What a finished result must have been made from to be read back."""
+    return attempts.state_of(spark, [table_path(root, t) for t in tables], **parameters)
+
+
 # -- guarded rewrites ---------------------------------------------------------------
 
 def scan_post_table(spark: SparkSession, root: str) -> DataFrame:
@@ -52,13 +60,15 @@ def refresh_popular_items(spark: SparkSession, root: str, out: str | None = None
                           threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """Rewrite the item table with best sellers flagged popular, to a new location.
 
-    A run that stopped is run again with the same ``out``; one that finished is read back.
+    A run that stopped is run again with the same ``out``; one that finished is read back, if
+    neither the tables nor the threshold have changed since.
     """
     target = _out(spark, out, "item")
     items = shop_ops.mark_popular_items(Shop.load(spark, root), threshold)
     if reads_from(items, target):
         raise ValueError(f"refusing to write to {target}: the item table is read from it")
-    done = attempts.once(spark, target, lambda path: write_table(items, path))
+    state = _state(spark, root, ["item", "item__order"], threshold=threshold)
+    done = attempts.once(spark, target, lambda path: write_table(items, path), state)
     return spark.read.schema(items.schema).parquet(done)
 
 
@@ -72,6 +82,31 @@ def set_enabled_categories(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.schema(categories.schema).parquet(target)
 
 
+def merge_duplicate_tags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge tags of one name, up to case and outer white space, and move their post links.
+
+    Writes the new ``tag`` table, the new ``post__tag`` table, which is returned, and ``merged``,
+    the remaining tag of each removed one.  Run on its own results, the job changes nothing.
+    """
+    target, blog = _out(spark, out, "merged_tags"), Blog.load(spark, root)
+
+    def write(path: str) -> None:
+        write_table(duplicates.merged_keys(blog.tag, "tag_id", "tag_name"), f"{path}/merged")
+        merged = spark.read.schema("removed bigint, kept bigint").parquet(f"{path}/merged")
+        write_table(delete_rows(blog.tag, merged, "tag_id"), f"{path}/tag")
+        write_table(duplicates.redirected(blog.post_tag, merged, "tag_id"), f"{path}/post__tag")
+
+    done = attempts.once(spark, target, write, _state(spark, root, ["tag", "post__tag"]))
+    return spark.read.schema(blog.post_tag.schema).parquet(f"{done}/post__tag")
+
+
+def store_comments_by_post(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the comments so that those of a few posts are read without most of the others."""
+    target, comments = _out(spark, out, "comments_by_post"), scan_table(spark, root, "post_comment")
+    write_by_key(comments, target, "post_id")
+    return spark.read.schema(comments.schema).parquet(target)
+
+
 # -- the save feed ------------------------------------------------------------------
 
 def apply_post_saves(spark: SparkSession, root: str, out: str | None = None,
@@ -81,7 +116,8 @@ def apply_post_saves(spark: SparkSession, root: str, out: str | None = None,
     Writes ``post`` (the new table), ``key_map`` (save id to new post id) and
     ``quarantine`` (rejected and ignored saves with the reason) together into one attempt
     folder under ``out``, which counts once all three are there.  A run that stopped is run
-    again with the same ``out``; one that finished is read back.
+    again with the same ``out``; one that finished is read back, if neither the tables nor
+    ``as_of`` have changed since.
     """
     target = _out(spark, out, "apply_post_saves")
     blog = Blog.load(spark, root)
@@ -95,11 +131,12 @@ def apply_post_saves(spark: SparkSession, root: str, out: str | None = None,
             .otherwise("post_id names no post"))
         write_table(quarantine, f"{path}/quarantine")
 
-    done = attempts.once(spark, target, write)
+    done = attempts.once(spark, target, write, _state(spark, root, ["post", "post_save", "blog_category"], as_of=as_of))
     return spark.read.schema(blog.post.schema).parquet(f"{done}/post")
 
 
-DAYS_PER_STEP = 7
+# Days whose tables are written at the same time.
+DAYS_AT_ONCE = 4
 
 
 def _days(feed: DataFrame) -> list[tuple]:
@@ -113,57 +150,69 @@ def _days(feed: DataFrame) -> list[tuple]:
     return found
 
 
-def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = None,
-                            days_per_step: int = DAYS_PER_STEP) -> DataFrame:
+def _plan_days(spark: SparkSession, blog: Blog, table: DataFrame, feed: DataFrame, first, last,
+               path: str) -> None:
+    """Classify the saves from ``first`` to ``last``, and write all states that posts go through
+    from ``table`` on and the report of each day."""
+    part = feed.where(F.col("day").between(F.lit(first), F.lit(last)))
+    saves.plan_by_day(table, part, blog.category).write.parquet(f"{path}/saves")
+    plan = spark.read.parquet(f"{path}/saves")
+    applied = plan.where(F.col("status").isin("insert", "update"))
+    saves.daily_states(table, applied, first, last).write.parquet(f"{path}/states")
+    status = F.col("status")
+    plan.groupBy("day").agg(
+        F.count(F.lit(1)).alias("saves"), F.count(F.when(status == "insert", 1)).alias("inserted"),
+        F.countDistinct(F.when(status == "update", F.col("post_id"))).alias("updated"),
+        F.count(F.when(status == "ignored", 1)).alias("ignored"),
+        F.count(F.when(status == "rejected", 1)).alias("rejected")).write.parquet(f"{path}/report")
+
+
+def replay_post_saves_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the save feed one calendar day at a time and report per day.
 
     Day ``d`` applies its saves to the table left by the day before, stamped with the
     midnight ending ``d``; keys of new posts continue from the highest one so far.
 
-    Days are worked off in steps of ``days_per_step``, each starting from the table that the
-    step before left.  A step writes the post table after each of its days in one job (see
-    :func:`relframe.operators.saves.daily_tables`) and is then committed.  A rerun with the
-    same ``out`` goes on after the last finished step.  Steps are named by the saves they
-    and all earlier ones applied, so new days are added, and where a finished day has
-    gained late saves, everything from its step on is done again.
+    One plan holds every state that a post goes through and the days it lasts (see
+    :func:`relframe.operators.saves.daily_states`).  From it, each day's post table is written
+    and committed by itself, a few days at a time.  A rerun with the same ``out`` goes on after
+    the finished days, by the same plan if there is one.  Days are named by the saves that they
+    and all earlier ones applied, so new days are added, and where a finished day has gained
+    late saves, it and all later ones are done again.
     """
     target = _out(spark, out, "replay_post_saves")
     blog = Blog.load(spark, root)
     feed = saves.distinct_saves(blog.saves).withColumn("day", F.to_date("saved_at"))
-    days, table, done = _days(feed), blog.post, []
-    for at in range(0, len(days), days_per_step):
-        step = days[at:at + days_per_step]
-        first, last = step[0][0], step[-1][0]
-
-        def write(path: str) -> None:
-            part = feed.where(F.col("day").between(F.lit(first), F.lit(last)))
-            saves.plan_by_day(table, part, blog.category).write.parquet(f"{path}/plan")
-            plan = spark.read.parquet(f"{path}/plan")
-            applied = plan.where(F.col("status").isin("insert", "update"))
-            tables = saves.daily_tables(table, applied, plan.select("day"), first, last)
-            # Balanced slices of (day, post): each task writes a few days' files, however
-            # large one day's table is.
-            ranged = tables.repartitionByRange(shuffle_partitions(spark), "day", "post_id")
-            ranged.write.partitionBy("day").parquet(f"{path}/days")
-
-        done.append(attempts.once(spark, f"{target}/steps/{first}-{last}-{step[-1][1]}", write))
-        table = spark.read.schema(T.StructType([*blog.post.schema.fields, T.StructField("day", T.DateType())])
-                                  ).parquet(f"{done[-1]}/days").where(F.col("day") == F.lit(last)).drop("day")
-    if not done:
-        return spark.createDataFrame([], REPORT_SCHEMA)
+    days = [(day, f"{target}/days/{day}-{mark}") for day, mark in _days(feed)]
+    done = list(takewhile(bool, (attempts.committed(spark, folder) for _, folder in days)))
+    if len(done) < len(days):
+        table = spark.read.schema(blog.post.schema).parquet(f"{done[-1]}/post") if done else blog.post
+        first, last = days[len(done)][0], days[-1][0]
+        plan = attempts.once(spark, f"{target}/plans/{days[-1][1].rsplit('/', 1)[1]}",
+                             lambda path: _plan_days(spark, blog, table, feed, first, last, path))
+        states = spark.read.parquet(f"{plan}/states")
+        reports = {row.day: row for row in spark.read.parquet(f"{plan}/report").collect()}
+
+        def apply(day, folder: str) -> str:
+            def write(path: str) -> None:
+                now = states.where(F.lit(day).between(F.col("_from"), F.col("_to")))
+                now.select(*blog.post.columns).write.parquet(f"{path}/post")
+                attempts.touch(spark, f"{path}/_REPORT", json.dumps(reports[day][1:]))
+            return attempts.once(spark, folder, write)
+
+        with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+            started = [pool.submit(apply, *day) for day in days[len(done):]]
+            try:
+                done += [each.result() for each in started]
+            except BaseException:
+                pool.shutdown(cancel_futures=True)
+                raise
     attempt = attempts.new_attempt_id()
-    spans = [(path, days[i * days_per_step][0], days[min(len(days), (i + 1) * days_per_step) - 1][0])
-             for i, path in enumerate(done)]
-    spark.createDataFrame(spans, "step string, first date, last date").coalesce(1).write.parquet(
-        attempts.attempt_path(f"{target}/runs", attempt))
+    attempts.touch(spark, f"{attempts.attempt_path(f'{target}/runs', attempt)}/_DAYS",
+                   json.dumps({str(day): path for (day, _), path in zip(days, done)}))
     attempts.commit(spark, f"{target}/runs", attempt)
-    status = F.col("status")
-    return spark.read.parquet(*[f"{path}/plan" for path in done]).groupBy("day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("saves"),
-        F.count(F.when(status == "insert", 1)).cast("bigint").alias("inserted"),
-        F.countDistinct(F.when(status == "update", F.col("post_id"))).cast("bigint").alias("updated"),
-        F.count(F.when(status == "ignored", 1)).cast("bigint").alias("ignored"),
-        F.count(F.when(status == "rejected", 1)).cast("bigint").alias("rejected"))
+    rows = [(day, *json.loads(attempts.text_of(spark, f"{path}/_REPORT"))) for (day, _), path in zip(days, done)]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 REPORT_SCHEMA = ("day date, saves bigint, inserted bigint, updated bigint, ignored bigint,"
@@ -175,10 +224,10 @@ def replayed_table(spark: SparkSession, out: str, day) -> DataFrame:
     run = attempts.committed(spark, f"{out.rstrip('/')}/runs")
     if run is None:
         raise ValueError(f"no finished replay under {out}")
-    step = spark.read.parquet(run).where(F.lit(day).between(F.col("first"), F.col("last"))).first()
-    if step is None:
-        raise ValueError(f"the replay under {out} has no step with {day}")
-    return spark.read.parquet(f"{step.step}/days").where(F.col("day") == F.lit(day)).drop("day")
+    path = json.loads(attempts.text_of(spark, f"{run}/_DAYS")).get(str(day))
+    if path is None:
+        raise ValueError(f"the replay under {out} has no saves on {day}")
+    return spark.read.parquet(f"{path}/post")
 
 
 KEYS_SCHEMA = "save_id bigint, post_id bigint, day date"
@@ -268,6 +317,13 @@ SELECT category_id, category_title,
        COALESCE(category_id IN ({', '.join(str(i) for i in ENABLED_IDS)}), FALSE) AS category_enabled
 FROM shop_category"""
 
+MERGE_DUPLICATE_TAGS_SQL = r"""
+WITH named AS (SELECT tag_id, lower(trim(tag_name, chr(32) || chr(9) || chr(10) || chr(13))) AS name FROM tag),
+kept AS (SELECT name, MIN(tag_id) AS tag_id FROM named WHERE name <> '' GROUP BY name)
+SELECT DISTINCT l.post_id, COALESCE(k.tag_id, l.tag_id) AS tag_id
+FROM post__tag l LEFT JOIN named n ON l.tag_id = n.tag_id LEFT JOIN kept k ON n.name = k.name"""
+STORE_COMMENTS_BY_POST_SQL = WRITE_TABLE_SQL
+
 _ACCEPTED = ("NOT COALESCE(list_contains(set_fields, 'category_id') AND category_id IS NOT NULL "
              "AND category_id NOT IN (SELECT category_id FROM blog_category "
              "WHERE category_id IS NOT NULL), FALSE)")

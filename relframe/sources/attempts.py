@@ -9,6 +9,7 @@ committed attempts of the same step hold the same rows and either may be read.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -29,9 +30,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file that holds ``text``."""
     fs, p = _fs(spark, path)
-    fs.create(p, False).close()
+    stream = fs.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def text_of(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    held = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return held
+
+
+def state_of(spark: SparkSession, tables: list[str], **parameters) -> str:
+    """A digest of parameters and of the names, sizes and times of all files of ``tables``.
+
+    It changes whenever a job run again with them could give another result.
+    """
+    digest = hashlib.sha256(repr(sorted(parameters.items())).encode())
+    for table in tables:
+        fs, p = _fs(spark, table)
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        digest.update("\n".join([table, *sorted(found)]).encode())
+    return digest.hexdigest()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -51,8 +79,8 @@ def attempt_path(base: str, attempt: str) -> str:
     return f"{base.rstrip('/')}/attempt={attempt}"
 
 
-def commit(spark: SparkSession, base: str, attempt: str) -> None:
-    touch(spark, f"{attempt_path(base, attempt)}/{MARK}")
+def commit(spark: SparkSession, base: str, attempt: str, state: str = "") -> None:
+    touch(spark, f"{attempt_path(base, attempt)}/{MARK}", state)
 
 
 def committed(spark: SparkSession, base: str) -> str | None:
@@ -63,14 +91,15 @@ def committed(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
-    """The folder of a finished attempt under ``base``; if there is none, ``write`` is given
-    a new one to fill, which counts once it returns."""
+def once(spark: SparkSession, base: str, write: Callable[[str], None], state: str = "") -> str:
+    """The latest finished attempt under ``base``, if it was made from the same ``state`` of
+    inputs and parameters (see :func:`state_of`); else ``write`` is given a new folder to fill,
+    which counts once it returns."""
     done = committed(spark, base)
-    if done is None:
+    if done is None or text_of(spark, f"{done}/{MARK}") != state:
         attempt = new_attempt_id()
         write(attempt_path(base, attempt))
-        commit(spark, base, attempt)
+        commit(spark, base, attempt, state)
         done = attempt_path(base, attempt)
     return done
 

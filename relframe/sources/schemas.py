@@ -24,12 +24,16 @@ SHOP_SCHEMAS: dict[str, T.StructType] = {
                              ("category_enabled", B)),
     "item": _struct(("item_id", L), ("item_name", S), ("item_price", PRICE),
                     ("category_id", L), ("item_popular", B)),
+    "item_price_history": _struct(("item_price_history_id", L), ("item_id", L), ("price", PRICE),
+                                  ("valid_from", TS)),
     "shop_customer": _struct(("customer_id", L), ("customer_name", S)),
     "shop_order": _struct(("order_id", L), ("customer_id", L), ("order_created", TS)),
     "item__order": _struct(("item_id", L), ("order_id", L), ("item__order_quantity", I)),
 }
 
 BLOG_SCHEMAS: dict[str, T.StructType] = {
+    "blog_section": _struct(("section_id", L), ("section_title", S), ("section_created", I),
+                            ("section_updated", I)),
     "blog_category": _struct(("category_id", L), ("category_title", S), ("section_id", L),
                              ("category_created", I), ("category_updated", I)),
     "blog_user": _struct(("user_id", L), ("user_name", S), ("user_email", S),
@@ -52,6 +56,7 @@ PRIMARY_KEYS: dict[str, str] = {
     "shop_category": "category_id", "item": "item_id", "shop_customer": "customer_id",
     "shop_order": "order_id", "blog_category": "category_id", "blog_user": "user_id",
     "post": "post_id", "post_comment": "comment_id", "tag": "tag_id",
+    "blog_section": "section_id", "item_price_history": "item_price_history_id",
 }
 
 # Declared foreign keys: (child table, column, parent table, parent key).

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 from .schemas import BLOG_SCHEMAS, SCHEMAS, SHOP_SCHEMAS
 
 
@@ -94,10 +95,10 @@ class _Bundle:
 
 
 class Shop(_Bundle):
-    """The five shop tables: category, item, customer, order and order lines."""
+    """The shop tables: category, item, its price history, customer, order and order lines."""
 
     TABLES = {"category": "shop_category", "item": "item", "customer": "shop_customer",
-              "order": "shop_order", "lines": "item__order"}
+              "order": "shop_order", "lines": "item__order", "prices": "item_price_history"}
 
 
 class Blog(_Bundle):
@@ -105,7 +106,7 @@ class Blog(_Bundle):
 
     TABLES = {"category": "blog_category", "user": "blog_user", "post": "post",
               "comment": "post_comment", "tag": "tag", "post_tag": "post__tag",
-              "saves": "post_save"}
+              "saves": "post_save", "section": "blog_section"}
 
 
 def load_tables(spark: SparkSession, root: str, tables) -> dict[str, DataFrame]:
@@ -117,15 +118,21 @@ BLOG_TABLES = [t for t in BLOG_SCHEMAS if t != "post_save"]
 
 
 def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> tuple[str, str, str]:
-    """Scheme, host or bucket, and path of a location, completed as Hadoop would."""
+    """Scheme, host or bucket, and path of a location.
+
+    What the location leaves open is taken from the default file system: a scheme, the host of
+    an address like ``hdfs:///data``, and the folder that a relative path starts from.
+    """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
-    if not hadoop_path.isAbsoluteAndSchemeAuthorityNull() and hadoop_path.toUri().getScheme():
-        uri = hadoop_path.toUri()
-    else:
-        fs = jvm.org.apache.hadoop.fs.FileSystem.get(conf)
-        uri = hadoop_path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toUri()
-    return uri.getScheme(), uri.getAuthority() or "", os.path.normpath(uri.getPath())
+    file_system = jvm.org.apache.hadoop.fs.FileSystem
+    if not hadoop_path.isAbsolute():
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(file_system.get(conf).getWorkingDirectory(), hadoop_path)
+    uri, default = hadoop_path.toUri(), file_system.getDefaultUri(conf)
+    scheme, host = uri.getScheme() or default.getScheme(), uri.getAuthority()
+    if host is None and scheme == default.getScheme():
+        host = default.getAuthority()
+    return scheme, host or "", os.path.normpath(uri.getPath())
 
 
 def _inside(child: tuple[str, str, str], parent: tuple[str, str, str]) -> bool:
@@ -157,6 +164,32 @@ def write_table(df: DataFrame, target: str, mode: str = "errorifexists",
     writer.save(target)
 
 
+# Rows that a reader of a few keys must take in at least, as a share of one file, shrink with
+# this size; smaller groups compress less well.
+KEYED_GROUP_BYTES = 16 << 20
+
+
+def write_by_key(df: DataFrame, target: str, key: str) -> None:
+    """Write ``df`` to a new location with the rows of equal and neighbouring keys together.
+
+    Files hold ranges of keys and are sorted, so Parquet's limits per file, row group and page
+    let a filter on ``key`` skip nearly all others.  The rows of a very frequent key are spread
+    over several files by their contents.
+    """
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), key, F.xxhash64(*df.columns))
+    if reads_from(df, target):
+        raise ValueError(f"refusing to write to {target}: the table being written is read from it")
+    ranged.sortWithinPartitions(key).write.option("parquet.block.size", KEYED_GROUP_BYTES).parquet(target)
+
+
+def rows_in_reach(spark: SparkSession, target: str, key: str, keys: list) -> DataFrame:
+    """Per file of a table: its rows, and whether a read of ``keys`` has to open it."""
+    files = spark.read.parquet(target).groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"))
+    wanted = F.exists(F.array(*map(F.lit, keys)), lambda k: (k >= F.col("low")) & (k <= F.col("high")))
+    return files.select("file", "rows", F.coalesce(wanted, F.lit(False)).alias("opened"))
+
+
 def write_and_read_back(spark: SparkSession, df: DataFrame, target: str,
                         mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` to a new location and return the table as read back from it."""

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["shop_category", "item", "shop_customer", "shop_order", "item__order",
-          "blog_category", "blog_user", "post", "post_comment", "tag", "post__tag", "post_save"]
+          "item_price_history", "blog_section", "blog_category", "blog_user", "post", "post_comment", "tag", "post__tag", "post_save"]
 
 
 def duck(root: str):

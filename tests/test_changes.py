@@ -157,7 +157,6 @@ def test_saves_keep_extra_post_columns_with_their_types(spark):
     assert (rows[2]["post_title"], rows[2]["post_rank"], rows[2]["post_created"]) == ("new", None, AS_OF)
     plan = saves.plan_by_day(post, feed.withColumn("day", F.to_date("saved_at")), None)
     applied = plan.where(F.col("status").isin("insert", "update"))
-    days = saves.daily_tables(post, applied, plan.select("day"), dt2.date(2024, 1, 2),
-                              dt2.date(2024, 1, 3))
-    last = {r["post_id"]: r for r in days.where("day = DATE'2024-01-03'").collect()}
+    states = saves.daily_states(post, applied, dt2.date(2024, 1, 2), dt2.date(2024, 1, 3))
+    last = {r["post_id"]: r for r in states.where("DATE'2024-01-03' between _from and _to").collect()}
     assert last[1]["post_title"] == "renamed" and last[2]["post_rank"] is None
