@@ -34,6 +34,8 @@ PAD_ID = 0
 # 1 / ROOM_SHARE of their length free are written without waiting further.
 GATHER_TOKENS = 8 << 20
 ROOM_SHARE = 256
+# Tokens of other rows that wait for fitting pieces; beyond them the fullest rows are written.
+MOST_WAITING = GATHER_TOKENS // 2
 
 
 class RoomTree:
@@ -102,10 +104,12 @@ def id_matrix(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal waiting, tokens, number
             lengths = np.array([len(ids) for _, _, ids in waiting])
-            out, kept = [], []
-            for members in place(lengths, capacity):
-                free = capacity - int(lengths[members].sum())
-                (kept if free * ROOM_SHARE > capacity and not last else out).append(members)
+            rows = place(lengths, capacity)
+            held = np.array([lengths[members].sum() for members in rows])
+            order = np.argsort(held, kind="stable")
+            waits = ((capacity - held[order]) * ROOM_SHARE > capacity) & (np.cumsum(held[order]) <= MOST_WAITING)
+            n = 0 if last else int(waits.sum())
+            kept, out = [rows[i] for i in order[:n]], [rows[i] for i in np.sort(order[n:])]
             for at in range(0, len(out), 512):
                 yield matrix(out[at:at + 512], number + at)
             number += len(out)

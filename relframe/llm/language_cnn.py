@@ -9,6 +9,11 @@ The network is fitted in numpy on windows from a sample of the labelled texts, a
 ``SAMPLE`` different ones for each language however large the corpus is.  Prediction runs in Arrow batches.
 A null text, or one without a letter, is ``und`` with score 0, and so is every text if there
 is no labelled one to learn from.
+
+The network knows no other languages than those it learned and always picks one.  So a text
+can also be held against the sequences of three letters seen in the sample of its predicted
+language.  How many of them are usual there is measured on every fifth text of the sample,
+which is left out of the sequences.
 """
 
 from __future__ import annotations
@@ -35,8 +40,13 @@ WINDOWS_PER_TEXT = 3
 PASSES = 6
 BATCH = 64
 UNKNOWN = "und"
-# Below this share for its likeliest language, a text counts as no known language.
-LEAST_SCORE = 0.3
+# A text is in no known language if it has so many sequences of three letters and knows fewer
+# than this part of what nearly all texts of its predicted language know.
+LEAST_SEQUENCES = 20
+LEAST_KNOWN = 0.75
+SLOTS = 1 << 17
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,6 +67,23 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(inside, data[np.minimum(at, len(data) - 1)], 0), owner, lengths
 
 
+def letter_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A slot for each three neighbouring letters, of either case, and the text that they are in."""
+    batch, owner, _ = windows(texts)
+    data = batch.astype(np.uint32) | (((batch >= 65) & (batch <= 90)) * np.uint32(32))
+    letters = LETTER[batch]
+    row, at = np.nonzero(letters[:, :-2] & letters[:, 1:-1] & letters[:, 2:])
+    code = data[row, at] << np.uint32(16) | data[row, at + 1] << np.uint32(8) | data[row, at + 2]
+    return (code * np.uint32(2654435761)) >> np.uint32(32 - SLOTS.bit_length() + 1), owner[row]
+
+
+def known_part(seen: np.ndarray, texts: pa.Array, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each text's letter sequences that ``seen`` has for its language, and their number."""
+    slot, owner = letter_sequences(texts)
+    n = np.bincount(owner, minlength=len(texts))
+    return np.bincount(owner, seen[lang[owner], slot], len(texts)) / np.maximum(n, 1), n
+
+
 class ByteNetwork:
     """Byte vectors, filters of several widths, max pooling and softmax."""
 
@@ -72,6 +99,16 @@ class ByteNetwork:
         self.p = [rng.normal(0, 0.5, (256, VECTOR)), rng.normal(0, 0.3, self.mask.shape) * self.mask,
                   np.zeros(filters), rng.normal(0, 0.1, (filters, len(classes))), np.zeros(len(classes))]
         self.p = [x.astype(np.float32) for x in self.p]
+        self.seen, self.least_known = np.zeros((len(classes), SLOTS), bool), 0.0
+
+    def note_sequences(self, texts: pa.Array, labels: np.ndarray, apart: np.ndarray) -> None:
+        """Learn which letter sequences each language has, and how many texts ``apart`` know."""
+        slot, owner = letter_sequences(texts)
+        learned = ~apart[owner]
+        self.seen[labels[owner[learned]], slot[learned]] = True
+        known, n = known_part(self.seen, texts, labels)
+        known = known[apart & (n >= LEAST_SEQUENCES)]
+        self.least_known = LEAST_KNOWN * float(np.quantile(known, 0.01)) if len(known) else 0.0
 
     def _patches(self, batch: np.ndarray) -> np.ndarray:
         vectors = self.p[0][batch]
@@ -148,19 +185,22 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     picked = labelled.where(place < share * (1 << 40)).select("lang", "hash", parts.alias("parts")).distinct()
     number = F.row_number().over(Window.partitionBy("lang").orderBy(place, "hash"))
     rows = (picked.withColumn("number", number).where(F.col("number") <= sample)
-            .select("lang", F.explode("parts").alias("part")).toPandas())
+            .select("lang", (F.col("number") % 5 == 0).alias("apart"), F.explode("parts").alias("part")).toPandas())
     rows = rows.sort_values(["lang", "part"])
     classes = sorted(counts)
     network = ByteNetwork(classes)
     batch, owner, _ = windows(pa.array(rows["part"]))
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     if len(first):
-        network.fit(batch[first], np.searchsorted(classes, rows["lang"].to_numpy(str)))
+        labels = np.searchsorted(classes, rows["lang"].to_numpy(str))
+        network.fit(batch[first], labels)
+        network.note_sequences(pa.array(rows["part"]), labels, rows["apart"].to_numpy(bool))
     return network
 
 
-def predict(network: ByteNetwork | None, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Language and score of each text."""
+def predict(network: ByteNetwork | None, texts: pa.Array, strict: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """Language and score of each text; with ``strict``, ``und`` also for texts unlike all
+    that was learned."""
     if network is None or not len(texts):
         return pa.array([UNKNOWN] * len(texts), pa.string()), np.zeros(len(texts))
     batch, owner, lengths = windows(texts)
@@ -168,15 +208,18 @@ def predict(network: ByteNetwork | None, texts: pa.Array) -> tuple[pa.Array, np.
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     shares = np.add.reduceat(shares, first, 0)
     shares /= shares.sum(1, keepdims=True)
-    known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
+    known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    if strict:
+        part, n = known_part(network.seen, texts, shares.argmax(1))
+        known = known & ((n < LEAST_SEQUENCES) | (part >= network.least_known))
     lang = pa.array(network.classes).take(pa.array(shares.argmax(1)))
-    score = np.where(known.to_numpy(zero_copy_only=False), shares.max(1), 0.0)
-    return pc.if_else(known, lang, UNKNOWN), score.clip(0, 1)
+    score = np.where(known, shares.max(1), 0.0)
+    return pc.if_else(pa.array(known), lang, UNKNOWN), score.clip(0, 1)
 
 
 def with_language(docs: DataFrame, network: ByteNetwork | None, text: str = "text",
-                  lang: str = "lang_pred", score: str = "score") -> DataFrame:
-    """Add the predicted language and its score."""
+                  lang: str = "lang_pred", score: str = "score", strict: bool = False) -> DataFrame:
+    """Add the predicted language and its score, as :func:`predict` gives them."""
     at = docs.columns.index(text)
     schema = T.StructType([*docs.schema.fields, T.StructField(lang, T.StringType()),
                            T.StructField(score, T.DoubleType())])
@@ -184,7 +227,7 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column(at)):
-                found, sure = predict(network, texts)
+                found, sure = predict(network, texts, strict)
                 rows = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays([*rows.columns, found, pa.array(sure, pa.float64())],
                                                  schema.names)
@@ -199,8 +242,8 @@ def keep_known(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataF
     if network is None:
         return docs.where(F.col(text).rlike(r"\p{L}"))
     found, score = unused(docs, "_found"), unused(docs, "_score")
-    named = with_language(docs, network, text, found, score)
-    return named.where((F.col(found) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(*docs.columns)
+    named = with_language(docs, network, text, found, score, strict=True)
+    return named.where(F.col(found) != UNKNOWN).select(*docs.columns)
 
 
 def held_out(key: str, parts: int, part: int) -> Column:

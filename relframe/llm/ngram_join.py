@@ -8,10 +8,14 @@ in steps, none of which compares all documents or all pairs within a group:
 2. Each node shows its shingles with the smallest hashes, ``SHOWN`` at most.  Similar sets
    agree in most of them; a pair that shares fewer than ``SHARED`` slips through less often
    than once in 10**10.  Nodes with too few shingles that any other node shows drop out.
-3. Nodes that show the same shingle meet in the block of the smallest of them.  Blocks over
-   ``BLOCK`` nodes are split into parts, and each two parts meet in a task.
+3. Nodes that show the same shingle meet in the block of the smallest of them, its leader.  As
+   similar nodes share several, each leaves out those that most others show: a passage that
+   many different texts quote does not bring them together.
 4. Within a block a signature tree finds the links (see :mod:`.signature_tree`).
 5. Links of all blocks are connected across the cluster.
+6. Blocks over ``BLOCK`` nodes were split into parts, each with the leader.  Nodes connected
+   with it, as nearly all in a large group of copies are, need not meet those of other parts.
+   Only the others do, and new links are connected again.
 
 A text of fewer than ``WORDS`` words has its whole sequence as one shingle.  A null text, or
 one without words, has an empty set and is linked with nothing.  Shingles are compared by
@@ -97,22 +101,48 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def meetings(described: DataFrame) -> DataFrame:
-    """``node`` and ``block``: where each node that may have a link meets others."""
+    """``node``, ``leader`` and ``part``: where each node that may have a link meets others, and
+    into how many ``parts`` its leader's block is split."""
     nodes = described.where("size > 0").groupBy("node").agg(F.first("size").alias("size"),
                                                             F.first("shown").alias("shown"))
     shown = nodes.select("node", "size", F.explode("shown").alias("shingle"))
     met = shown.groupBy("shingle").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     enough = F.least(F.lit(SHARED), F.ceil(F.col("size") * PERCENT / 100))
+    # Of ``enough`` shared shingles, one is left when each side drops one fewer, in a common order.
+    rare = F.slice(F.sort_array("shared"), F.lit(1), (F.size("shared") - enough + 1).cast("int"))
     near = (shown.join(met, "shingle").groupBy("node", "size")
-            .agg(F.count(F.lit(1)).alias("n"), F.collect_set("leader").alias("leaders"))
-            .where(F.col("n") >= enough).select("node", F.explode("leaders").alias("leader")))
+            .agg(F.collect_list(F.struct("n", "shingle", "leader")).alias("shared"))
+            .where(F.size("shared") >= enough)
+            .select("node", F.explode(F.array_distinct(F.transform(rare, lambda s: s.leader))).alias("leader")))
     near = written(near, "meetings")
-    parts = near.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")
-                                       , F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    return (near.join(parts, "leader").withColumn("own", own).select(
-        "node", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64(
-            "leader", F.least("own", other), F.greatest("own", other)))).alias("block")))
+    parts = near.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"),
+                                       F.count(F.lit(1)).alias("n")).where("n > 1")
+    return near.join(parts.drop("n"), "leader").withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+
+
+def first_blocks(met: DataFrame) -> DataFrame:
+    """``node`` and ``block``: each node once per leader, and the leader in each part."""
+    leaders = met.where("parts > 1").select(F.col("leader").alias("node"), "leader", "part")
+    return met.select("node", "leader", "part").unionByName(leaders).distinct().select(
+        "node", F.xxhash64("leader", "part").alias("block"))
+
+
+def later_blocks(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node`` and ``block``: nodes of split blocks that are not connected with their leader, and
+    all that they have yet to meet."""
+    split = met.where("parts > 1")
+    own = groups.select("node", F.col("component").alias("own"))
+    leaders = groups.select(F.col("node").alias("leader"), F.col("component").alias("leading"))
+    apart = split.join(own, "node", "left").join(leaders, "leader", "left").where(
+        "own is null or leading is null or own != leading").select("node", "leader", "parts")
+    apart = written(apart, "apart")
+    sizes = apart.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("others"))
+    several = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = split.join(sizes, "leader").select("node", "leader", "part", several("others").alias("other"))
+    asking = apart.join(sizes, "leader").select(
+        "node", "leader", several("parts").alias("part"), F.pmod(F.xxhash64("node", F.lit(1)), "others").cast("int").alias("other"))
+    return asked.unionByName(asking).distinct().select("node", F.xxhash64("leader", "part", "other").alias("block"))
 
 
 def filter_bits(nodes: DataFrame) -> np.ndarray:
@@ -172,6 +202,12 @@ def block_links(met: DataFrame) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def links_within(docs: DataFrame, text: str, blocks: DataFrame) -> DataFrame:
+    """Links between the nodes that ``blocks`` brings together."""
+    blocks = written(blocks, "blocks")
+    return block_links(blocks.join(sets_of(docs, text, filter_bits(blocks)), "node"))
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``: the smallest key of the document's group.
 
@@ -179,8 +215,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     described = written(describe(docs, key, text), "shingles")
     met = written(meetings(described), "blocks")
-    sets = sets_of(docs, text, filter_bits(met))
-    groups = connected(block_links(met.join(sets, "node")))
+    groups = connected(links_within(docs, text, first_blocks(met)))
+    if not met.where("parts > 1").isEmpty():
+        later = written(later_blocks(met, groups), "later-blocks")
+        if not later.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = connected(known.unionByName(links_within(docs, text, later)))
     joined = described.select(key, "size", "node").join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "node"))
     linked = joined.where("size > 0")

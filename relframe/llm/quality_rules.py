@@ -2,9 +2,10 @@
 
 Documents that are very short or repeat themselves fail outright.  The others are judged by
 how far their statistics lie from what is usual for their language and source.  What is
-usual comes from a minimum covariance determinant estimate: starting at medians, mean and
-covariance are taken again and again over the three quarters of a group that lie closest,
-so broken documents do not shift them.  Copies of a text count once in each group, so that
+usual comes from a minimum covariance determinant estimate: mean and covariance are taken again
+and again over the three quarters of a group that lie closest, so broken documents do not shift
+them.  This starts at the group's medians and at a few single texts, and the estimate with the
+smallest determinant counts.  Copies of a text count once in each group, so that
 a text with many does not pass for what is usual; every copy is judged.  Spark computes each
 step for all groups at once, from every text; only small sums per group are shuffled.
 
@@ -30,6 +31,8 @@ MOST_REPEATED_PERCENT = 20
 LEAST_TEXTS = 100
 CLOSEST = 0.75
 STEPS = 4
+# Texts at which further estimates of a group start.
+MORE_STARTS = 3
 # Squared distance from which a document is rejected: normal ones lie beyond it once in
 # 200,000 cases.
 FARTHEST = 30.0
@@ -64,12 +67,14 @@ def distance(x: list[Column], mean: str = "mean", inverse: str = "inverse") -> C
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _inverse(mean: pd.Series, products: pd.Series) -> pd.Series:
-    """Inverse covariance, widened and with the granted spread, from means of x[i] * x[j]."""
+    """Inverse covariance, widened and with the granted spread, from means of x[i] * x[j], and
+    last the logarithm of the covariance's determinant."""
     def one(m: np.ndarray, p: np.ndarray) -> np.ndarray:
         covariance = np.zeros((N, N))
         covariance[np.triu_indices(N)] = p
         covariance = np.triu(covariance, 1).T + covariance - np.outer(m, m)
-        return np.linalg.inv(covariance * WIDEN + np.diag(np.square(SPREAD))).ravel()
+        covariance = covariance * WIDEN + np.diag(np.square(SPREAD))
+        return np.append(np.linalg.inv(covariance).ravel(), np.linalg.slogdet(covariance)[1])
 
     return pd.Series([one(m, p) for m, p in zip(mean, products)], dtype=object)
 
@@ -89,22 +94,25 @@ def estimates(measured: DataFrame, by: tuple[str, ...] = ("lang", "source")) ->
     usable = measured.where(~base_failed())
     rows = usable.select(F.explode(F.array(*group_keys(by))).alias("key"), "text_hash",
                          *[s.alias(f"x{i}") for i, s in enumerate(statistics())])
-    rows = written(rows.distinct().drop("text_hash"), "quality-texts")
-    medians = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
-                                      F.array(*[F.percentile_approx(c, 0.5) for c in x]).alias("mean"))
+    rows = written(rows.distinct(), "quality-texts")
+    texts = [F.min_by(F.array(*x), F.xxhash64("text_hash", F.lit(k))) for k in range(MORE_STARTS)]
+    starts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.array(
+        F.array(*[F.percentile_approx(c, 0.5) for c in x]), *texts).alias("means"))
     start = F.array(*[F.lit(1 / SPREAD[i] ** 2 if i == j else 0.0) for i in range(N) for j in range(N)])
-    models = medians.where(F.col("n") >= LEAST_TEXTS).select("key", "mean", start.alias("inverse"))
+    models = starts.where(F.col("n") >= LEAST_TEXTS).select(
+        "key", F.posexplode("means").alias("start", "mean"), start.alias("inverse"))
     for _ in range(STEPS):
         # Written, models and limits are computed once, and their known size lets Spark join
         # them without moving the rows, a third or all of which share a key.
         models = written(models, "quality-step")
-        far = rows.join(models, "key").select("key", *x, distance(x).alias("far"))
-        limits = far.groupBy("key").agg(F.percentile_approx("far", CLOSEST).alias("most"))
-        near = far.join(written(limits, "quality-limits"), "key").where("far <= most")
+        far = rows.join(models, "key").select("key", "start", *x, distance(x).alias("far"))
+        limits = far.groupBy("key", "start").agg(F.percentile_approx("far", CLOSEST).alias("most"))
+        near = far.join(written(limits, "quality-limits"), ["key", "start"]).where("far <= most")
         products = F.array(*[F.avg(x[i] * x[j]) for i in range(N) for j in range(i, N)])
-        models = near.groupBy("key").agg(F.array(*map(F.avg, x)).alias("mean"), products.alias("p"))
-        models = models.select("key", "mean", _inverse("mean", "p").alias("inverse"))
-    return models
+        models = near.groupBy("key", "start").agg(F.array(*map(F.avg, x)).alias("mean"), products.alias("p"))
+        models = models.select("key", "start", "mean", _inverse("mean", "p").alias("inverse"))
+    best = F.min_by(F.struct("mean", "inverse"), F.struct(F.element_at("inverse", -1), "start"))
+    return models.groupBy("key").agg(best.alias("m")).select("key", "m.mean", "m.inverse")
 
 
 def models_by_group(measured: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:

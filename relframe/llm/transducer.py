@@ -3,17 +3,16 @@
 The most frequent words of the corpus are counted by Spark and compiled, with the ids that
 byte-pair merging gives them, into an automaton whose states share both prefixes and
 suffixes.  Ids belong to a word's place in sorted order, which the automaton yields as the
-sum of the numbers on the arcs taken.  It is written to one file, sent to each executor
-once, and mapped into memory by all its workers.  Words that it lacks are merged exactly,
+sum of the numbers on the arcs taken.  It is written to one file in the session's checkpoint
+folder, fetched by each executor once, and mapped into memory by all its workers.  Words that it lacks are merged exactly,
 so the ids never depend on which words were compiled.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import work_dir
 from ..sources.tables import table_path
+from .files import write_bytes, written
 from .pieces import keyed
 from .text import slices
 from .tokens import LONGEST, WordTokenizer, default_tokenizer, gather, tokenizer
@@ -86,12 +87,10 @@ def compile_words(words: list[bytes], ids: list[np.ndarray]) -> dict[str, np.nda
             "ids": np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)}
 
 
-def save(arrays: dict[str, np.ndarray], path: str) -> None:
-    """Write the arrays one after the other, each after its name, type and length."""
-    with open(path, "wb") as file:
-        for name, array in arrays.items():
-            file.write(f"{name:<8}{array.dtype.str:<8}{len(array):<16}".encode())
-            file.write(array.tobytes() + b"\0" * (-array.nbytes % 32))
+def packed(arrays: dict[str, np.ndarray]) -> bytes:
+    """The arrays one after the other, each after its name, type and length."""
+    return b"".join(f"{name:<8}{array.dtype.str:<8}{len(array):<16}".encode() + array.tobytes()
+                    + b"\0" * (-array.nbytes % 32) for name, array in arrays.items())
 
 
 class Lexicon:
@@ -157,7 +156,11 @@ class LexiconTokenizer(WordTokenizer):
 
 def frequent_words(docs: DataFrame, tokenizer_path: str, most: int = LEXICON_WORDS,
                    text: str = "text") -> list[str]:
-    """The ``most`` most frequent words of all texts, as the tokenizer cuts them."""
+    """The most frequent words of all texts, as the tokenizer cuts them, ``most`` at most.
+
+    How many words share each frequency tells from which one on they are few enough, so only
+    these reach the driver.  Words of one frequency are taken all or none.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in slices(batch.column(0), ENCODE_BYTES):
@@ -166,8 +169,10 @@ def frequent_words(docs: DataFrame, tokenizer_path: str, most: int = LEXICON_WOR
                 yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(n)], ["word", "n"])
 
     counts = docs.select(F.col(text).cast("string")).mapInArrow(run, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [row.word for row in top.select("word").collect()]
+    totals = written(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    sizes = totals.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most).collect()
+    fit = [row.n for row, sum_ in zip(sizes, accumulate(row.words for row in sizes)) if sum_ <= most]
+    return [row.word for row in totals.where(F.col("n") >= fit[-1]).select("word").collect()] if fit else []
 
 
 def compile_lexicon(spark: SparkSession, words: list[str], tokenizer_path: str) -> str:
@@ -175,8 +180,8 @@ def compile_lexicon(spark: SparkSession, words: list[str], tokenizer_path: str)
     fit = sorted({w.encode() for w in words if 0 < len(w.encode()) <= LONGEST})
     ids, sizes = tokenizer(tokenizer_path).merge(pa.array([w.decode() for w in fit], pa.string()))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
-    path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    save(compile_words(fit, np.split(ids, np.cumsum(sizes)[:-1]) if fit else []), path)
+    path = f"{work_dir(spark)}/{name}"
+    write_bytes(spark, path, packed(compile_words(fit, np.split(ids, np.cumsum(sizes)[:-1]) if fit else [])))
     spark.sparkContext.addFile(path)
     return name
 

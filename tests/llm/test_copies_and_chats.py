@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from hypothesis import given, settings
@@ -49,6 +50,58 @@ def test_near_copies(docs, no_docs):
     assert ngram_join.similar_groups(no_docs).count() == 0
 
 
+def brute_groups(texts):
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_large_blocks_and_chains(spark, monkeypatch, tmp_path):
+    """Made-up texts: many near copies, a passage that others quote, and texts that only a chain
+    of changes links, with blocks so small that all of them are split."""
+    rng = random.Random(8)
+    word = lambda: rng.choice("abcdefghij") + rng.choice("klmnopqrst") + rng.choice("uvwxyz")
+    base, passage, chain = ([word() for _ in range(n)] for n in (200, 45, 120))
+    texts = []
+    for i in range(120):
+        near = list(base)
+        near[rng.randrange(200)] = f"n{i}"
+        texts.append(near)
+        texts.append([word() for _ in range(30)] + passage + [word() for _ in range(30)])
+    for i in range(60):
+        chain = chain[2:] + [word(), word()]
+        texts.append(chain)
+    rng.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+    expected = brute_groups(texts)
+    assert len(set(expected)) < 150
+    path = str(tmp_path / "d")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    sent = []
+    within = ngram_join.links_within
+
+    def counted(docs, text, blocks):
+        sent.append(blocks.count())
+        return within(docs, text, blocks)
+
+    monkeypatch.setattr(ngram_join, "links_within", counted)
+    docs = spark.read.parquet(path)
+    for block in (10, 4096):
+        monkeypatch.setattr(ngram_join, "BLOCK", block)
+        got = {r.doc_id: r.component_id for r in ngram_join.similar_groups(docs).collect()}
+        assert got == dict(enumerate(expected))
+    # Near copies meet once per leader, however many they are.
+    sent.clear()
+    monkeypatch.setattr(ngram_join, "BLOCK", 10)
+    copies = docs.where(F.col("text").rlike(" n[0-9]+ "))
+    assert ngram_join.similar_groups(copies).select("component_id").distinct().count() == 1
+    assert sum(sent) < 4 * copies.count()
+
+
 PIECES = st.lists(st.sampled_from(["<", "[", "\\", "|", "/", "s>", "INST]", "SYS>>", "end|>", "text|>", "a", "\n"]))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from relframe.llm import language_cnn, quality_rules, toxicity
@@ -56,6 +57,53 @@ def test_copies_of_one_text_do_not_make_others_outliers(spark, tmp_path):
     assert verdicts.count() == 3300 and verdicts.where("doc_id < 1000 and kept").count() == 300
 
 
+def plain_estimate(x, rng):
+    """The smallest determinant over many starts at single rows, and its mean."""
+    best = (np.inf, None)
+    for _ in range(40):
+        mean, inverse = x[rng.integers(len(x))], np.diag(1 / np.square(quality_rules.SPREAD))
+        for _ in range(10):
+            off = x - mean
+            near = x[np.argsort(np.einsum("ni,ij,nj->n", off, inverse, off))[:int(len(x) * quality_rules.CLOSEST)]]
+            spread = np.cov(near.T, bias=True) * quality_rules.WIDEN + np.diag(np.square(quality_rules.SPREAD))
+            mean, inverse = near.mean(0), np.linalg.inv(spread)
+        best = min(best, (np.linalg.slogdet(spread)[1], mean.tolist()))
+    return best
+
+
+def test_estimates_withstand_a_fifth_of_outliers(spark):
+    rng = np.random.default_rng(2)
+    # Invented measures: a fifth of the texts has long words and many symbols and repeats.
+    n = 2_000
+    words = rng.integers(100, 800, n)
+    bad = np.arange(n) % 5 == 0
+    chars = words * np.where(bad, 9, rng.normal(5, 0.1, n))
+    columns = [range(n), words, chars, chars * np.where(bad, 0.05, 0), np.where(bad, 12, 0),
+               words * np.where(bad, 0.15, rng.uniform(0, 0.01, n))]
+    measured = spark.createDataFrame(list(zip(*[np.asarray(c).astype(int).tolist() for c in columns])),
+                                     "text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    measured = measured.selectExpr("*", "'en' as lang", "'s' as source")
+    model = quality_rules.estimates(measured).where("key like '2 %'").first()
+    x = np.array([list(r) for r in measured.select(*quality_rules.statistics()).collect()])
+    determinant, mean = plain_estimate(x, rng)
+    assert abs(-np.linalg.slogdet(np.array(model.inverse[:16]).reshape(4, 4))[1] - determinant) < 0.2
+    assert np.abs((np.array(model["mean"]) - mean) / quality_rules.SPREAD).max() < 0.1
+    kept = {r.text_hash for r in quality_rules.judge(measured, quality_rules.models_by_group(measured)).where("kept").collect()}
+    assert kept == set(np.flatnonzero(~bad).tolist())
+
+
+def test_unknown_languages_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    texts = ["La mattina seguente il ragazzo uscì di casa prima dell'alba e si avviò lungo la strada del villaggio.",
+             "Утром мальчик вышел из дома и пошёл по дороге в деревню, где его ждали друзья.",
+             "Następnego ranka chłopiec wyszedł z domu przed świtem i ruszył drogą prowadzącą do wsi.",
+             "翌朝、少年は夜明け前に家を出て、村へ続く道を歩き始めた。古い教会の近くで友人たちが待っていた。"]
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(texts)], docs.schema)
+    kept = language_cnn.keep_known(docs.unionByName(more))
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.99 * docs.where("text rlike '\\\\p{L}'").count()
+
+
 def test_quality_of_odd_tables(docs, no_docs):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and kept.where("doc_id in (0, 1, 3)").count() == 4

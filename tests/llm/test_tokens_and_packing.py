@@ -26,15 +26,13 @@ def test_ids_equal_the_librarys():
         assert own.tolist() == library_ids(text)
 
 
-def test_automaton_finds_exactly_its_words():
+def test_automaton_finds_exactly_its_words(tmp_path):
     rng = random.Random(3)
     words = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 6))).encode() for _ in range(200)})
     path = transducer.compile_words(words, [np.array([i, i + 1]) for i in range(len(words))])
     assert len(path["final"]) < sum(map(len, words)) / 2  # suffixes are shared
-    import tempfile
-    name = tempfile.mktemp()
-    transducer.save(path, name)
-    lexicon = transducer.Lexicon(name)
+    (tmp_path / "lexicon").write_bytes(transducer.packed(path))
+    lexicon = transducer.Lexicon(str(tmp_path / "lexicon"))
     asked = [*words, b"d", b"abcabcabc", b""]
     found = lexicon.find(pa.array([w.decode() for w in asked]))
     assert found.tolist() == [words.index(w) if w in words else -1 for w in asked]
@@ -53,6 +51,18 @@ def test_encode_and_decode(spark, docs, no_docs):
     assert transducer.encode(no_docs, PATH, empty).count() == 0
 
 
+def test_only_frequent_words_reach_the_driver(spark):
+    # Invented words: the first occurs once, the next twice, and so on, in many partitions.
+    names = [a + b for a in "bcdfgh" for b in "aeiouyaeio"]
+    names = [f"{n}{'x' * (k % 10 > 5)}" for k, n in enumerate(names)]
+    texts = [(i, " ".join(names[i:])) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(20)
+    words = transducer.frequent_words(docs, PATH, most=10)
+    assert 5 <= len(words) <= 10 and all(n in "".join(words) for n in names[-4:])
+    tied = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
+    assert transducer.frequent_words(tied, PATH, most=2) == []
+
+
 def fewest(lengths, capacity):
     best = [len(lengths)]
 
@@ -116,3 +126,28 @@ def test_id_matrix_gives_back_every_document(docs, no_docs, capacity):
     for row in docs.where("doc_id is not null and doc_id != 3").collect():
         assert [t for _, ids in sorted(held[row.doc_id]) for t in ids] == [*library_ids(row.text), 1]
     assert id_matrices.id_matrix(no_docs, PATH).count() == 0
+
+
+def test_rows_that_wait_are_limited(spark, monkeypatch):
+    monkeypatch.setattr(id_matrices, "GATHER_TOKENS", 2_000)
+    monkeypatch.setattr(id_matrices, "MOST_WAITING", 500)
+    waited = []
+    place = id_matrices.place
+    monkeypatch.setattr(id_matrices, "place", lambda lengths, capacity: waited.append(int(lengths.sum())) or place(lengths, capacity))
+    monkeypatch.setattr("relframe.llm.pieces.ENCODE_BYTES", 1_000)
+    # Two texts never fit in one row.
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(["word " * 60] * 400)], ["doc_id", "text"])
+
+    class Docs:
+        schema = spark.createDataFrame([], "doc_id long, text string").schema
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return list(run(iter([batch])))
+
+    monkeypatch.setattr(id_matrices.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    made = id_matrices.id_matrix(Docs(), PATH, 100)
+    assert sorted(d for b in made for row in b.column("doc_ids").to_pylist() for d in row) == list(range(400))
+    assert len(waited) > 5 and max(waited) < 2_000 + 500 + 1_000
