@@ -103,11 +103,12 @@ def estimates(measured: DataFrame, by: tuple[str, ...] = ("lang", "source")) ->
         "key", F.posexplode("means").alias("start", "mean"), start.alias("inverse"))
     for _ in range(STEPS):
         # Written, models and limits are computed once, and their known size lets Spark join
-        # them without moving the rows, a third or all of which share a key.
-        models = written(models, "quality-step")
+        # them without moving the rows, a third or all of which share a key.  They have a few
+        # rows per group, which many small files would make look large.
+        models = written(models.repartition(1), "quality-step")
         far = rows.join(models, "key").select("key", "start", *x, distance(x).alias("far"))
         limits = far.groupBy("key", "start").agg(F.percentile_approx("far", CLOSEST).alias("most"))
-        near = far.join(written(limits, "quality-limits"), ["key", "start"]).where("far <= most")
+        near = far.join(written(limits.repartition(1), "quality-limits"), ["key", "start"]).where("far <= most")
         products = F.array(*[F.avg(x[i] * x[j]) for i in range(N) for j in range(i, N)])
         models = near.groupBy("key", "start").agg(F.array(*map(F.avg, x)).alias("mean"), products.alias("p"))
         models = models.select("key", "start", "mean", _inverse("mean", "p").alias("inverse"))
