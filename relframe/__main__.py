@@ -5,8 +5,8 @@
     python -m relframe --list
 
 A job is any public function of ``relframe.plans.shop``, ``relframe.plans.prices``,
-``relframe.plans.blog``, ``relframe.plans.jobs`` or ``relframe.streaming`` that takes ``(spark, root)``.  With
-``--out`` the result is written there as Parquet (refusing a folder that exists);
+``relframe.plans.blog``, ``relframe.plans.content``, ``relframe.plans.jobs`` or ``relframe.streaming`` that
+needs no more than ``(spark, root)``.  With ``--out`` the result is written there as Parquet (refusing a folder that exists);
 otherwise its first rows are shown.
 """
 
@@ -16,13 +16,13 @@ import argparse
 import inspect
 import sys
 
-from .plans import blog, jobs, prices, shop
+from .plans import blog, content, jobs, prices, shop
 from .session import build_session, work_dir
 from .sources import write_table
 from .streaming import blog as blog_streams
 from .streaming import shop as shop_streams
 
-MODULES = [shop, prices, blog, jobs, shop_streams, blog_streams]
+MODULES = [shop, prices, blog, content, jobs, shop_streams, blog_streams]
 
 
 def available_jobs() -> dict[str, object]:
@@ -32,8 +32,8 @@ def available_jobs() -> dict[str, object]:
             if name.startswith("_") or func.__module__ != module.__name__:
                 continue
             signature = inspect.signature(func)
-            params = list(signature.parameters)
-            if params[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
+            params = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if params == ["spark", "root"] and signature.return_annotation == "DataFrame":
                 found.setdefault(name, func)
     return found
 

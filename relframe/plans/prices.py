@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, prices
+from ..operators import baskets, prices, suggestions
 from ..operators.shop import order_value_by_order
 from ..sources import Shop, attempts, write_table
 from .jobs import _out, _state
@@ -21,6 +21,12 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.bought_together(baskets.ordered_items(Shop.load(spark, root)))
 
 
+def suggest_items(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten items per customer that others order together with what they have."""
+    shop = Shop.load(spark, root)
+    return suggestions.suggested_items(baskets.ordered_items(shop), shop.order, shop.customer)
+
+
 def order_value_changes(spark: SparkSession, root: str) -> DataFrame:
     """Orders worth more or less at current prices than at the prices of their day."""
     return prices.order_value_changes(Shop.load(spark, root))
@@ -75,6 +81,20 @@ SELECT a.item_id AS item_a, b.item_id AS item_b, COUNT(*) AS orders
 FROM held a JOIN held b ON a.order_id = b.order_id AND a.item_id < b.item_id
 GROUP BY a.item_id, b.item_id"""
 
+SUGGEST_ITEMS_SQL = f"""
+WITH pairs AS ({ITEMS_BOUGHT_TOGETHER_SQL}),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY orders DESC, other) AS rank
+           FROM (SELECT item_a AS item_id, item_b AS other, orders FROM pairs
+                 UNION ALL SELECT item_b, item_a, orders FROM pairs)),
+own AS (SELECT DISTINCT o.customer_id, l.item_id FROM shop_order o JOIN item__order l ON o.order_id = l.order_id
+        WHERE l.item_id IN (SELECT item_id FROM item) AND o.customer_id IN (SELECT customer_id FROM shop_customer)),
+scores AS (SELECT w.customer_id, r.other AS item_id, CAST(SUM(r.orders) AS BIGINT) AS score
+           FROM own w JOIN ranked r ON w.item_id = r.item_id AND r.rank <= 10 GROUP BY w.customer_id, r.other)
+SELECT customer_id, CAST(position AS INTEGER) AS position, item_id, score FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC, item_id) AS position
+  FROM scores s WHERE NOT EXISTS (SELECT 1 FROM own w WHERE w.customer_id = s.customer_id AND w.item_id = s.item_id))
+WHERE position <= 10"""
+
 _PERIODS = """periods AS (
   SELECT *, LEAD(valid_from) OVER (PARTITION BY item_id ORDER BY valid_from) AS valid_to
   FROM item_price_history h
