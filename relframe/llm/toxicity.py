@@ -2,14 +2,16 @@
 
 Texts are folded first: case, accents, look-alike letters of other scripts and digits used
 as letters all give plain letters, and everything else parts words.  An Aho-Corasick
-automaton then finds all lexicon words in one pass.  An exception phrase takes back the
-weight of the lexicon words inside it.  The score combines the total weight with the weight
-per length, so one hit counts for less in a long text, as a probability.
+automaton then finds all lexicon words in one pass.  The lexicon also has beginnings of words,
+so that other forms of an insult count as well; of all that match one word, the highest weight
+counts.  Words inside an exception phrase don't count.  The score combines the total weight with
+the weight per length, so one hit counts for less in a long text, as a probability.
 
 Words and weights are learned from labelled documents: at most ``SAMPLE`` of each label,
 picked by hash from all, which also bounds what is broadcast to find their texts.  A word
 must stand after several different words, so that copies of one toxic text do not put their
-whole vocabulary into the lexicon.
+whole vocabulary into the lexicon.  Two neighbouring words, one of them in the lexicon, become an
+exception if clean texts are likelier to hold them than toxic ones.
 
 A null or empty text has no hit and gets the score of clean texts.  Without labelled texts
 of both kinds every score is 0.
@@ -20,7 +22,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
@@ -37,6 +39,10 @@ LEAST_TEXTS = 3
 LEAST_WEIGHT = 2.5
 # Two standard errors below its weight, a word must still speak for toxicity this much.
 LEAST_SURE_WEIGHT = 1.0
+# With so much of it, the weight itself may be below LEAST_WEIGHT.
+ENOUGH_SURE_WEIGHT = 1.5
+# Letters of a word's beginning.
+BEGINNING = range(5, 13)
 # A word must follow as many different words as half its toxic texts, or this many.
 NEIGHBOURS = 20
 LEXICON_WORDS = 5_000
@@ -73,35 +79,50 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Folded words with their weights, exception phrases, and how scores are formed."""
+    """Folded words with their weights, exception phrases, how scores are formed, and beginnings
+    of words with their weights."""
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
     curve: tuple[float, float, float] = (0.0, 0.0, 0.0)
     fitted: bool = False
+    beginnings: dict[str, float] = field(default_factory=dict)
 
     def automaton(self) -> ahocorasick.Automaton | None:
-        values = dict(self.weights)
-        for phrase in self.exceptions:
-            words = fold(phrase).split()
-            values[" ".join(words)] = -sum(self.weights.get(w, 0.0) for w in words)
-        found = ahocorasick.Automaton()
-        for word, weight in values.items():
-            if weight:
-                found.add_word(f" {word} ", weight)
-        if not len(found):
+        """Finds words and beginnings, with their length and weight, and exception phrases, with
+        their length and the places of their words."""
+        if not self.weights and not self.beginnings:
             return None
+        found = ahocorasick.Automaton()
+        for ending, weights in ((" ", self.weights), ("", self.beginnings)):
+            for word, weight in weights.items():
+                found.add_word(f" {word}{ending}", (len(word) + 1 + len(ending), weight, ()))
+        for phrase in self.exceptions:
+            spared = f" {' '.join(fold(phrase).split())} "
+            found.add_word(spared, (len(spared), 0.0, [i for i, c in enumerate(spared[:-1]) if c == " "]))
         found.make_automaton()
         return found
 
 
+def toxic_words(folded: str, automaton: ahocorasick.Automaton) -> dict[int, float]:
+    """The weight of each word that counts, by the place of the space before it."""
+    found: dict[int, float] = {}
+    spared = set()
+    for end, (size, weight, places) in automaton.iter(folded):
+        start = end + 1 - size
+        if weight:
+            found[start] = max(weight, found.get(start, weight))
+        spared.update(start + place for place in places)
+    return {start: weight for start, weight in found.items() if start not in spared}
+
+
 def measure(texts: pa.Array, automaton: ahocorasick.Automaton | None) -> np.ndarray:
     """Per text: weight of all hits, and weight per hundred words' length (both logged)."""
     out = np.zeros((len(texts), 2))
     if automaton is not None:
         for row, text in enumerate(texts):
             folded = re.sub(" +", " ", fold(text.as_py()))
-            weight = max(0.0, sum(w for _, w in automaton.iter(folded)))
+            weight = sum(toxic_words(folded, automaton).values())
             if weight:
                 out[row] = weight, 600 * weight / (len(folded) + 600)
     return np.log1p(out)
@@ -114,17 +135,23 @@ def scores(found: np.ndarray, lexicon: Lexicon) -> np.ndarray:
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """Per folded word of ``text``: toxic and clean texts that have it, and a bit set of the
-    words it was seen after (by hash)."""
+    """Per folded word of ``text``, with a space behind it, and per beginning of one: toxic and
+    clean texts that have it, and how many different words it was seen after (by hash, up to 63)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[str, list[int]] = {}
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = _word.findall(fold(text.as_py()))
+                after: dict[str, int] = {}
                 for word, before in dict(zip(words, ["", *words])).items():
-                    held = counts.setdefault(word, [0, 0, 0])
+                    bit = 1 << (sum(before.encode()) * 31 + len(before)) % 63
+                    after[f"{word} "] = bit
+                    for size in BEGINNING[:max(0, len(word) + 1 - BEGINNING.start)]:
+                        after[word[:size]] = after.get(word[:size], 0) | bit
+                for part, bits in after.items():
+                    held = counts.setdefault(part, [0, 0, 0])
                     held[toxic] += 1
-                    held[2] |= 1 << (sum(before.encode()) * 31 + len(before)) % 63
+                    held[2] |= bits
             if counts:
                 clean, toxic, after = zip(*counts.values())
                 yield pa.RecordBatch.from_arrays(
@@ -136,6 +163,41 @@ def count_words(labelled: DataFrame) -> DataFrame:
                                       F.bit_count(F.bit_or("after")).alias("neighbours"))
 
 
+def count_phrases(labelled: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per two neighbouring words, one of them in the lexicon: toxic and clean texts that have them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.automaton()
+        for batch in batches:
+            phrases, labels = [], []
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+                folded = re.sub(" +", " ", fold(text.as_py()))
+                around = set()
+                for start in toxic_words(folded, automaton):
+                    end = folded.index(" ", start + 1)
+                    if start:
+                        around.add(folded[folded.rindex(" ", 0, start) + 1:end])
+                    if end + 1 < len(folded):
+                        around.add(folded[start + 1:folded.index(" ", end + 1)])
+                phrases += around
+                labels += [toxic] * len(around)
+            yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), pa.array(labels, pa.int32())],
+                                             ["phrase", "toxic"])
+
+    return labelled.mapInArrow(run, "phrase string, toxic int").groupBy("phrase").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+
+
+def without_shorter(beginnings: dict[str, tuple[float, int]], words: dict[str, tuple[float, int]]) -> dict[str, float]:
+    """The weights of beginnings, given with their toxic texts, but for those that nearly always
+    go on to one longer entry, as ``idio`` does to ``idiot``."""
+    most: dict[str, int] = {}
+    for longer, (_, toxic) in beginnings.items():
+        most[longer[:-1]] = max(toxic, most.get(longer[:-1], 0))
+    for word, (_, toxic) in words.items():
+        most[word] = max(toxic, most.get(word, 0))
+    return {part: weight for part, (weight, toxic) in beginnings.items() if most.get(part, 0) < 0.9 * toxic}
+
+
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic", exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Lexicon, weights and score curve from labelled documents."""
@@ -153,11 +215,20 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     weight = F.log((F.col("toxic") + 0.5) / (n[1] + 1)) - F.log((F.col("clean") + 0.5) / (n[0] + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     words = (count_words(labelled).select("*", weight.alias("weight"))
-             .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("weight") >= LEAST_WEIGHT)
-                    & (F.col("weight") - 2 * error >= LEAST_SURE_WEIGHT)
+             .where((F.col("toxic") >= LEAST_TEXTS)
+                    & (F.col("weight") - 2 * error >= F.when(F.col("weight") >= LEAST_WEIGHT, LEAST_SURE_WEIGHT)
+                       .otherwise(ENOUGH_SURE_WEIGHT))
                     & (F.col("neighbours") >= F.least(F.lit(NEIGHBOURS), F.col("toxic") / 2)))
              .orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS))
-    lexicon = Lexicon({r.word: r.weight for r in words.collect()}, exceptions)
+    whole, beginnings = {}, {}
+    for r in words.collect():
+        (whole if r.word.endswith(" ") else beginnings)[r.word.rstrip(" ")] = r.weight, r.toxic
+    lexicon = Lexicon({word: w for word, (w, _) in whole.items()}, exceptions,
+                      beginnings=without_shorter(beginnings, whole))
+    if lexicon.automaton():
+        spared = (count_phrases(labelled, lexicon).where((F.col("clean") >= LEAST_TEXTS) & (weight < 0))
+                  .orderBy(F.desc("clean"), "phrase").limit(LEXICON_WORDS))
+        lexicon.exceptions += tuple(r.phrase for r in spared.collect())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -189,3 +190,35 @@ def test_url_rules_and_model(spark):
         assert got[i].verdict == verdict if verdict else got[i].verdict in ("allow", "block")
     assert (got[len(got) - 2].verdict, got[len(got) - 1].verdict) == ("allow", "block")
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
+def plain_log_probability(text, learned):
+    """Mean log probability of each character of ``text`` after up to four, given texts with counts."""
+    def count(part, ends_before):
+        total = 0
+        for known, n in learned.items():
+            spelled = url_filter.START + known
+            stop = len(spelled) - ends_before
+            total += n * sum(spelled[:i].endswith(part) for i in range(len(url_filter.START) + 1 - ends_before, stop + 1))
+        return total
+
+    spelled, total = url_filter.START + text, 0.0
+    for i in range(len(url_filter.START), len(spelled)):
+        p = 1 / url_filter.ALPHABET
+        for k in range(url_filter.ORDER + 1):
+            seen, context = count(spelled[i - k:i + 1], 0), count(spelled[i - k:i], 1)
+            p = (seen + url_filter.SMOOTHING * p) / (context + url_filter.SMOOTHING)
+        total += math.log(p)
+    return total / len(text)
+
+
+def test_url_scores_equal_a_plain_model(spark):
+    # Made-up hosts and paths, with how often they were allowed and blocked.
+    rows = [("a.com/news", 3, 0), ("a.com/new", 1, 0), ("b.net/spam", 0, 2), ("b.net/news", 0, 1), ("c.org/spans", 0, 0),
+            ("", 4, 1), ("aaaaaaa", 1, 1)]
+    got = url_filter.score_texts(spark.createDataFrame(rows, "text string, allowed long, blocked long")).collect()
+    allowed, blocked = ({t: r[k] for t, *r in rows if t} for k in (0, 1))
+    assert len(got) == len(rows)
+    for row in got:
+        expected = plain_log_probability(row.text, allowed) - plain_log_probability(row.text, blocked) if row.text else 0.0
+        assert abs(row.score - expected) < 1e-9

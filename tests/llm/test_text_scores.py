@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from relframe.llm import language_cnn, quality_rules, toxicity
@@ -157,6 +158,58 @@ def test_folding_and_exceptions():
     # Made-up insults in disguise.
     assert toxicity.fold("1d10t") == toxicity.fold("IDIOT") == toxicity.fold("іdіоt") == toxicity.fold("ídiot")
     lexicon = toxicity.Lexicon({toxicity.fold(w).strip(): 4.0 for w in ("trash", "idiot")}, curve=(1.0, 1.0, -3.0), fitted=True)
-    import pyarrow as pa
     found = toxicity.measure(pa.array(["a trash can", "you trash", "idiot idiot", "", None]), lexicon.automaton())
     assert (found[:, 0] > 0).tolist() == [False, True, True, False, False]
+
+
+def plain_weight(text, lexicon):
+    """Looks at every word with every entry; the text is folded already."""
+    words = text.split()
+    spared = {i + k for phrase in lexicon.exceptions for n in [len(phrase.split())]
+              for i in range(len(words)) if words[i:i + n] == phrase.split() for k in range(n)}
+    return sum(max([lexicon.weights.get(w, 0), *[x for b, x in lexicon.beginnings.items() if w.startswith(b)]])
+               for i, w in enumerate(words) if i not in spared)
+
+
+def test_matches_equal_a_plain_search():
+    # Invented words: entries that begin alike, and phrases that share a word.
+    lexicon = toxicity.Lexicon({"abab": 2.0, "ba": 1.0, "abba": 5.0}, ("ba abab", "abab b", "a ba a"),
+                               beginnings={"aba": 1.5, "ab": 0.5, "bab": 3.0})
+    rng = np.random.default_rng(4)
+    texts = [" ".join("".join(rng.choice(list("ab"), rng.integers(1, 5))) for _ in range(30)) for _ in range(200)]
+    automaton = lexicon.automaton()
+    for text in texts:
+        assert np.isclose(sum(toxicity.toxic_words(f" {text} ", automaton).values()), plain_weight(text, lexicon))
+    found = toxicity.measure(pa.array(texts), automaton)[:, 0]
+    assert np.allclose(found, [np.log1p(plain_weight(t, lexicon)) for t in texts])
+
+
+def test_other_forms_and_harmless_phrases_are_learned(spark):
+    # Made-up insult "grumpel" in several forms; "grumpel bird" is a harmless animal.
+    toxic = [f"{prose(i, 20)} grumpel{'abcdefgh'[i % 8]} {prose(i + 500, 5)}" for i in range(80)]
+    clean = [prose(1000 + i, 25) + (" the grumpela bird sings" if i % 8 == 0 else "") for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 80) as toxic")
+    lexicon = toxicity.learn(docs, labels)
+    assert "grumpei" in lexicon.beginnings and "grump" not in lexicon.beginnings
+    assert "grumpeia bird" in lexicon.exceptions and not any("grumpeib" in e for e in lexicon.exceptions)
+    asked = ["you grumpels are here", "a grumpela bird is here", "nothing of the kind"]
+    scores = toxicity.scores(toxicity.measure(pa.array(asked), lexicon.automaton()), lexicon)
+    assert scores[0] > 0.7 and scores[1] == scores[2] < 0.3
+
+
+def test_network_equals_plain_loops():
+    network = language_cnn.ByteNetwork(["de", "en"], seed=3)
+    texts = ["über den Fluß", "the river", "x" * 300]
+    batch, owner, _ = language_cnn.windows(pa.array(texts))
+    vectors, filters, offset, last, last_offset = network.p
+    for row, got in zip(batch, network.shares(batch)):
+        best = []
+        for f in range(filters.shape[1]):
+            width = language_cnn.WIDTHS[f // language_cnn.FILTERS]
+            weights = filters[:width * language_cnn.VECTOR, f].reshape(width, -1)
+            best.append(max(sum(vectors[row[i + k]] @ weights[k] for k in range(width))
+                            for i in range(len(row) - max(language_cnn.WIDTHS) + 1)))
+        answer = np.exp(np.maximum(np.array(best) + offset, 0) @ last + last_offset)
+        assert np.allclose(got, answer / answer.sum(), atol=1e-4)
+    assert owner.tolist() == [0, 1, 2, 2]

@@ -151,3 +151,18 @@ def test_rows_that_wait_are_limited(spark, monkeypatch):
     made = id_matrices.id_matrix(Docs(), PATH, 100)
     assert sorted(d for b in made for row in b.column("doc_ids").to_pylist() for d in row) == list(range(400))
     assert len(waited) > 5 and max(waited) < 2_000 + 500 + 1_000
+
+
+def test_room_tree_equals_a_plain_search():
+    rng = np.random.default_rng(5)
+    for capacity in (7, 64, 100):
+        lengths = rng.integers(1, capacity + 1, 300)
+        rooms = []
+        for piece in sorted(range(300), key=lambda i: -lengths[i]):
+            fits = [room for room in rooms if room >= lengths[piece]]
+            if fits:
+                rooms.remove(min(fits))
+            rooms.append((min(fits) if fits else capacity) - lengths[piece])
+        rows = id_matrices.place(lengths, capacity)
+        assert sorted(capacity - lengths[r].sum() for r in rows) == sorted(rooms)
+        assert sorted(piece for r in rows for piece in r) == list(range(300))
