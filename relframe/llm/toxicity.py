@@ -39,8 +39,8 @@ LEAST_TEXTS = 3
 LEAST_WEIGHT = 2.5
 # Two standard errors below its weight, a word must still speak for toxicity this much.
 LEAST_SURE_WEIGHT = 1.0
-# With so much of it, the weight itself may be below LEAST_WEIGHT.
-ENOUGH_SURE_WEIGHT = 1.5
+# Beginnings are many, so more of them stand out by chance: this much, three standard errors below.
+LEAST_SURE_BEGINNING = 1.5
 # Letters of a word's beginning.
 BEGINNING = range(5, 13)
 # A word must follow as many different words as half its toxic texts, or this many.
@@ -216,8 +216,9 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     words = (count_words(labelled).select("*", weight.alias("weight"))
              .where((F.col("toxic") >= LEAST_TEXTS)
-                    & (F.col("weight") - 2 * error >= F.when(F.col("weight") >= LEAST_WEIGHT, LEAST_SURE_WEIGHT)
-                       .otherwise(ENOUGH_SURE_WEIGHT))
+                    & F.when(F.col("word").endswith(" "), (F.col("weight") >= LEAST_WEIGHT)
+                             & (F.col("weight") - 2 * error >= LEAST_SURE_WEIGHT))
+                    .otherwise(F.col("weight") - 3 * error >= LEAST_SURE_BEGINNING)
                     & (F.col("neighbours") >= F.least(F.lit(NEIGHBOURS), F.col("toxic") / 2)))
              .orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS))
     whole, beginnings = {}, {}
