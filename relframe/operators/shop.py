@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions import clock
 from ..functions.patterns import lower_like
+from ..session import dealt
 from ..sources import Shop
 
 QTY = "item__order_quantity"
@@ -160,11 +161,22 @@ def item_order_counts(shop: Shop, include_empty: bool = False) -> DataFrame:
 
 # -- values ---------------------------------------------------------------------------
 
-def order_value_by_order(shop: Shop) -> DataFrame:
+def _priced_lines(shop: Shop, rows: int | None = None) -> DataFrame:
+    """``order_id``, quantity and price of lines whose item exists, with each order's together.
+
+    Prices are looked up in a hash table of the items, so the lines of a best seller are not
+    sorted.  They are dealt out by order before they are summed up: lines that met by item have
+    few orders in common, and partial sums would hold nearly a row for each.  ``rows`` is the
+    number of lines, if known.
+    """
+    prices = shop.item.select("item_id", "item_price").hint("shuffle_hash")
+    priced = shop.lines.select("item_id", "order_id", QTY).join(prices, "item_id").drop("item_id")
+    return dealt(priced, shop.lines.count() if rows is None else rows, "order_id")
+
+
+def order_value_by_order(shop: Shop, rows: int | None = None) -> DataFrame:
     """``order_id, total_sum`` over lines whose item exists; orders need not exist."""
-    priced = shop.lines.select("item_id", "order_id", QTY).join(
-        shop.item.select("item_id", "item_price"), "item_id")
-    return priced.groupBy("order_id").agg(F.sum(_line_value()).cast(TOTAL).alias("total_sum"))
+    return _priced_lines(shop, rows).groupBy("order_id").agg(F.sum(_line_value()).cast(TOTAL).alias("total_sum"))
 
 
 def order_totals(shop: Shop, ordered: bool = True) -> DataFrame:

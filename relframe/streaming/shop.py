@@ -11,15 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..operators.shop import QTY, order_value_by_order
 from ..session import new_work_path
-from ..sources import scan_table
+from ..sources import Shop, scan_table
 from . import common
 
-QTY = "item__order_quantity"
-
-
 COUNTS_SCHEMA = "item_id bigint, order_count bigint"
 TOTALS_SCHEMA = "order_id bigint, total_sum decimal(33,2)"
 HOURLY_SCHEMA = "window_start timestamp_ntz, item_id bigint, lines bigint, units bigint"
@@ -33,11 +30,7 @@ def item_order_counts(lines: DataFrame, item: DataFrame) -> DataFrame:
 
 def order_totals(lines: DataFrame, item: DataFrame, order: DataFrame) -> DataFrame:
     """Exact value per existing order over lines of existing items."""
-    priced = (lines.select("item_id", "order_id", QTY)
-              .join(item.select("item_id", "item_price"), "item_id"))
-    totals = priced.groupBy("order_id").agg(
-        F.sum(F.col(QTY) * F.col("item_price")).cast(T.DecimalType(33, 2)).alias("total_sum"))
-    return totals.join(order.select("order_id"), "order_id")
+    return order_value_by_order(Shop(lines=lines, item=item)).join(order.select("order_id"), "order_id")
 
 
 def hourly_item_lines_stream(lines: DataFrame, order: DataFrame) -> DataFrame:
