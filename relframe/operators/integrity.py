@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import dealt
 from .serial import number_rows
 
 FINDING_COLUMNS = ["table_name", "column_name", "rule", "value", "rows"]
@@ -112,7 +113,7 @@ def _finding(df: DataFrame, table: str, column: str, rule: str, value: Column,
 
 def key_findings(df: DataFrame, table: str, key: str) -> DataFrame:
     """``null_key`` (once, value NULL) and ``duplicate_key`` findings from one aggregation."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counts = dealt(df.select(key), df.count(), key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     bad = counts.where(F.col(key).isNull() | (F.col("n") > 1))
     rule = F.when(F.col(key).isNull(), "null_key").otherwise("duplicate_key")
     return bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
@@ -124,7 +125,8 @@ def orphan_findings(child: DataFrame, table: str, fk: str, parent: DataFrame,
                     parent_key: str) -> DataFrame:
     """One ``orphan`` finding per distinct dangling value, with the rows holding it."""
     counts = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-    dangling = counts.join(parent.select(F.col(parent_key).alias(fk)), fk, "left_anti")
+    known = dealt(parent.select(F.col(parent_key).alias(fk)), child.count(), fk)
+    dangling = counts.join(known, fk, "left_anti")
     return _finding(dangling, table, fk, "orphan", F.col(fk), F.col("n"))
 
 

@@ -30,3 +30,10 @@ def test_streamed_order_totals(shop):
     totals = streams.order_totals(shop.lines, shop.item, shop.order)
     assert in_parts(totals)
     assert {tuple(r) for r in totals.collect()} == {(i, 6) for i in range(100)}
+
+
+def test_integrity_report(shop):
+    keys = integrity.key_findings(shop.order.union(shop.order.limit(1)), "shop_order", "order_id")
+    assert in_parts(keys, 11) and [r.rows for r in keys.collect()] == [2]
+    orphans = integrity.orphan_findings(shop.lines, "item__order", "order_id", shop.order.where("order_id > 0"), "order_id")
+    assert in_parts(orphans) and [(r.value, r.rows) for r in orphans.collect()] == [(0, 3)]
