@@ -37,3 +37,9 @@ def test_integrity_report(shop):
     assert in_parts(keys, 11) and [r.rows for r in keys.collect()] == [2]
     orphans = integrity.orphan_findings(shop.lines, "item__order", "order_id", shop.order.where("order_id > 0"), "order_id")
     assert in_parts(orphans) and [(r.value, r.rows) for r in orphans.collect()] == [(0, 3)]
+
+
+def test_order_totals(shop):
+    totals = ops.order_totals(shop)
+    assert in_parts(totals)
+    assert [(r.order_id, r.total_sum) for r in totals.collect()] == [(i, 6) for i in range(100)]
