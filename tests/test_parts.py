@@ -43,3 +43,9 @@ def test_order_totals(shop):
     totals = ops.order_totals(shop)
     assert in_parts(totals)
     assert [(r.order_id, r.total_sum) for r in totals.collect()] == [(i, 6) for i in range(100)]
+
+
+def test_customer_spend(shop):
+    spend = ops.customer_spend(shop)
+    assert in_parts(spend)
+    assert {(r.customer_id, r.orders, r.total_sum) for r in spend.collect()} == {(i, 20, 120) for i in range(5)}
