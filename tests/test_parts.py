@@ -49,3 +49,11 @@ def test_customer_spend(shop):
     spend = ops.customer_spend(shop)
     assert in_parts(spend)
     assert {(r.customer_id, r.orders, r.total_sum) for r in spend.collect()} == {(i, 20, 120) for i in range(5)}
+
+
+def test_items_bought_together(shop):
+    pairs = baskets.bought_together(baskets.ordered_items(shop), rows=300)
+    assert in_parts(pairs)
+    # Orders hold items i, i + 1 and i + 2 of the nine, so neighbours meet twice as often.
+    counts = {(r.item_a, r.item_b): r.orders for r in pairs.collect()}
+    assert sum(counts.values()) == 300 and len(counts) == 18
