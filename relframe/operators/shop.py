@@ -241,9 +241,7 @@ def daily_order_totals(shop: Shop) -> DataFrame:
     Lines are reduced to one row per order before joining the orders, so the join
     and the day grouping see orders, not lines.
     """
-    priced = shop.lines.select("item_id", "order_id", QTY).join(
-        shop.item.select("item_id", "item_price"), "item_id")
-    per_order = priced.groupBy("order_id").agg(
+    per_order = _priced_lines(shop).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(QTY).alias("units"),
         F.sum(_line_value()).alias("value"))
     orders = shop.order.where(F.col("order_created").isNotNull()).select(

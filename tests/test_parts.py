@@ -57,3 +57,9 @@ def test_items_bought_together(shop):
     # Orders hold items i, i + 1 and i + 2 of the nine, so neighbours meet twice as often.
     counts = {(r.item_a, r.item_b): r.orders for r in pairs.collect()}
     assert sum(counts.values()) == 300 and len(counts) == 18
+
+
+def test_daily_order_totals(shop):
+    days = ops.daily_order_totals(shop)
+    assert in_parts(days)
+    assert [tuple(r)[1:] for r in days.collect()] == [(100, 300, 300, 600)]
