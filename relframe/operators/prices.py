@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import ntz, parse_as_of
+from ..session import dealt
 from ..sources import Shop
 from .serial import high_water_mark, number_rows
 from .shop import QTY, TOTAL, order_value_by_order
@@ -115,7 +116,9 @@ def update_totals(shop: Shop, totals: DataFrame, new_item: DataFrame) -> DataFra
     new_price = new_item.select("item_id", F.col("item_price").alias("new_price"))
     changed = shop.item.select("item_id", "item_price").join(new_price, "item_id").where(
         ~F.col("item_price").eqNullSafe(F.col("new_price"))).select("item_id")
-    stale = shop.lines.select("item_id", "order_id").join(changed, "item_id", "left_semi").select("order_id").distinct()
-    again = order_value_by_order(Shop(item=new_item, lines=shop.lines.join(stale, "order_id", "left_semi")))
+    rows = shop.lines.count()
+    held = shop.lines.select("item_id", "order_id").join(changed.hint("shuffle_hash"), "item_id", "left_semi")
+    stale = dealt(held.select("order_id"), rows, "order_id").distinct()
+    again = order_value_by_order(Shop(item=new_item, lines=shop.lines.join(stale, "order_id", "left_semi")), rows)
     kept = totals.join(stale, "order_id", "left_anti")
     return kept.unionByName(again.join(totals.select("order_id"), "order_id", "left_semi"))

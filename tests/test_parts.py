@@ -63,3 +63,10 @@ def test_daily_order_totals(shop):
     days = ops.daily_order_totals(shop)
     assert in_parts(days)
     assert [tuple(r)[1:] for r in days.collect()] == [(100, 300, 300, 600)]
+
+
+def test_updated_totals(shop):
+    dearer = shop.item.selectExpr("item_id", "cast(if(item_id = 0, 3, 2) as decimal(12,2)) as item_price")
+    totals = prices.update_totals(shop, ops.order_value_by_order(shop), dearer)
+    assert in_parts(totals)
+    assert sum(r.total_sum for r in totals.collect()) == 600 + 34
