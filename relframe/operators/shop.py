@@ -285,7 +285,7 @@ def _with_known_item(shop: Shop, orders: DataFrame, category_id: int | None = No
     if category_id is not None:
         items = items.where(F.col("category_id") == F.lit(category_id))
     lines = shop.lines.select("item_id", "order_id").join(
-        orders.select("order_id").distinct(), "order_id", "left_semi")
+        dealt(orders.select("order_id"), shop.lines.count(), "order_id"), "order_id", "left_semi")
     known = lines.join(items.select("item_id"), "item_id", "left_semi").select("order_id").distinct()
     return orders.join(known, "order_id", "left_semi")
 

@@ -70,3 +70,8 @@ def test_updated_totals(shop):
     totals = prices.update_totals(shop, ops.order_value_by_order(shop), dearer)
     assert in_parts(totals)
     assert sum(r.total_sum for r in totals.collect()) == 600 + 34
+
+
+def test_recent_customers(shop):
+    recent = ops.category_recent_customers(shop, 1, "2024-01-02 00:00:00")
+    assert in_parts(recent) and recent.count() == 100
