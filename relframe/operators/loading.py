@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import dealt
+
 KEPT = "kept"
 
 
@@ -27,14 +29,14 @@ def _key_rules(key: str | None, foreign_keys: list[tuple[str, DataFrame, str]])
 def broken_keys(df: DataFrame, key: str | None,
                 foreign_keys: list[tuple[str, DataFrame, str]]) -> DataFrame | None:
     """``rule, value``: repeated keys, and foreign-key values that name no parent row."""
-    parts = []
+    parts, rows = [], df.count()
     if key is not None:
-        parts.append(df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(dealt(df.where(F.col(key).isNotNull()).select(key), rows, key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                      .where(F.col("_n") > 1)
                      .select(F.lit("duplicate_key").alias("rule"), F.col(key).alias("value")))
     for fk, parent, pk in foreign_keys:
         used = df.where(F.col(fk).isNotNull()).select(fk).distinct()
-        parts.append(used.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+        parts.append(used.join(dealt(parent.select(F.col(pk).alias(fk)), rows, fk), fk, "left_anti")
                      .select(F.lit(f"orphan_{fk}").alias("rule"), F.col(fk).alias("value")))
     return reduce(DataFrame.unionByName, parts) if parts else None
 

@@ -75,3 +75,8 @@ def test_updated_totals(shop):
 def test_recent_customers(shop):
     recent = ops.category_recent_customers(shop, 1, "2024-01-02 00:00:00")
     assert in_parts(recent) and recent.count() == 100
+
+
+def test_broken_keys(shop):
+    broken = loading.broken_keys(shop.lines, None, [("order_id", shop.order.where("order_id > 0"), "order_id")])
+    assert in_parts(broken) and [tuple(r) for r in broken.collect()] == [("orphan_order_id", 0)]
