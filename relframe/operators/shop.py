@@ -393,29 +393,33 @@ def enable_categories(shop: Shop, ids, null_as_false: bool = False) -> DataFrame
 
 # -- estimates ------------------------------------------------------------------------
 
-def _item_buyers(shop: Shop) -> DataFrame:
-    """Item and customer of every line that has both."""
+def _item_buyers(shop: Shop, rows: int) -> DataFrame:
+    """Item and customer of every line that has both, of ``rows`` lines in all."""
+    orders = shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     return shop.lines.where(F.col("item_id").isNotNull()).select("item_id", "order_id").join(
-        shop.order.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"),
-        "order_id").select("item_id", "customer_id")
+        dealt(orders, rows, "order_id"), "order_id").select("item_id", "customer_id")
+
+
+def _distinct_buyers(shop: Shop) -> DataFrame:
+    """Each item and customer of :func:`_item_buyers` once."""
+    rows = shop.lines.count()
+    return dealt(_item_buyers(shop, rows), rows, "item_id", "customer_id").distinct()
 
 
 def approx_item_buyers(shop: Shop, rsd: float | None = None) -> DataFrame:
     """Distinct customers per item.
 
-    By default the count is exact: (item, customer) pairs are deduplicated first,
-    map-side, then counted per item, which costs one shuffle of distinct pairs.  A
+    By default the count is exact: (item, customer) pairs are deduplicated first, then
+    counted per item, which costs one shuffle of the pairs.  A
     register sketch (``rsd`` given, HyperLogLog++) bounds memory per item but, over
     many items with few buyers each, some register collisions are certain, so a
     small item can be off by a whole buyer (25% of four); use it only where such
     errors are acceptable.
     """
-    buyers = _item_buyers(shop)
     if rsd is not None:
-        return buyers.groupBy("item_id").agg(
+        return _item_buyers(shop, shop.lines.count()).groupBy("item_id").agg(
             F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
-    pairs = buyers.distinct()
-    return pairs.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("buyers"))
+    return _distinct_buyers(shop).groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("buyers"))
 
 
 def approx_category_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
@@ -426,9 +430,8 @@ def approx_category_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
     category (partial sketches per task, merged after the shuffle) keeps memory
     bounded however many pairs a category has.
     """
-    pairs = _item_buyers(shop).distinct().join(
-        shop.item.where(F.col("category_id").isNotNull()).select("item_id", "category_id"),
-        "item_id")
+    categories = shop.item.where(F.col("category_id").isNotNull()).select("item_id", "category_id")
+    pairs = _distinct_buyers(shop).join(categories.hint("shuffle_hash"), "item_id")
     return pairs.groupBy("category_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
 

@@ -80,3 +80,8 @@ def test_recent_customers(shop):
 def test_broken_keys(shop):
     broken = loading.broken_keys(shop.lines, None, [("order_id", shop.order.where("order_id > 0"), "order_id")])
     assert in_parts(broken) and [tuple(r) for r in broken.collect()] == [("orphan_order_id", 0)]
+
+
+def test_category_buyers(shop):
+    buyers = ops.approx_category_buyers(shop)
+    assert in_parts(buyers) and [tuple(r) for r in buyers.collect()] == [(1, 5.0)]
