@@ -85,3 +85,8 @@ def test_broken_keys(shop):
 def test_category_buyers(shop):
     buyers = ops.approx_category_buyers(shop)
     assert in_parts(buyers) and [tuple(r) for r in buyers.collect()] == [(1, 5.0)]
+
+
+def test_item_buyers(shop):
+    buyers = ops.approx_item_buyers(shop)
+    assert in_parts(buyers) and {tuple(r) for r in buyers.collect()} == {(i, 5.0) for i in range(9)}
