@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from relframe.operators import differences, suggestions
 from relframe.plans import content, prices
@@ -133,3 +134,13 @@ def test_suggested_tags(spark):
                                       (5, 9, True), (7, 11, False), (10, 12, True)]
     assert suggestions.suggested_tags(post, tag, links.union(found.select("post_id", "tag_id"))).count() == 0
     assert suggestions.suggested_tags(post, tag.limit(0), links).count() == 0
+
+
+def test_names_of_one_word_need_no_search(spark, monkeypatch):
+    post = spark.createDataFrame([(1, "Red", "a red-hot day"), (2, None, "red"), (3, "hundred", None)],
+                                 "post_id long, post_title string, post_content string")
+    tag = spark.createDataFrame([(1, " RED ")], "tag_id long, tag_name string")
+    links = spark.createDataFrame([], "post_id long, tag_id long")
+    monkeypatch.setattr(suggestions, "_names", lambda text, pattern: F.raise_error(F.concat(text, pattern)).cast("boolean"))
+    found = suggestions.suggested_tags(post, tag, links)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, True), (2, 1, False)]
