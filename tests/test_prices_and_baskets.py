@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from relframe.operators import baskets, prices
+from relframe.operators import baskets, prices, ranking, suggestions
 from relframe.plans import prices as plans
 from relframe.sources import Shop, attempts
 
@@ -104,3 +104,23 @@ def test_pairs_of_large_orders(spark, block):
     expected = Counter(pair for items in orders.values() for pair in combinations(sorted(items), 2))
     got = {(r.item_a, r.item_b): r.orders for r in baskets.bought_together(held, block).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 100_000])
+def test_the_highest_of_each_group(spark, at_once):
+    # Group 0 is large, and groups 5 and 5 + 2**20 end in the same bits.
+    rows = [(g, m, (m * 7919 + g) % 11) for g, n in ((0, 900), (5, 4), (5 + (1 << 20), 2), (-3, 1)) for m in range(n)]
+    df = spark.createDataFrame(rows, "g long, m long, a long").repartition(3)
+    expected = []
+    for group in {g for g, _, _ in rows}:
+        best = sorted((-a, m) for g, m, a in rows if g == group)[:3]
+        expected += [(group, m, -a, place) for place, (a, m) in enumerate(best, 1)]
+    assert sorted(map(tuple, ranking.highest(df, "g", "m", "a", 3, at_once).collect())) == sorted(expected)
+    assert ranking.highest(df.limit(0), "g", "m", "a", 3, at_once).count() == 0
+
+
+def test_pairs_are_not_sorted_to_find_related_items(spark):
+    held = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "order_id long, item_id long")
+    related = suggestions.related_items(held, 1)
+    assert "row_number" not in related._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.item_id: [tuple(o) for o in r.related] for r in related.collect()} == {1: [(2, 2)], 2: [(1, 2)], 3: [(1, 1)]}
