@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from relframe import session
-from relframe.operators import baskets, integrity, loading, prices
+from relframe.operators import baskets, integrity, loading, prices, suggestions
 from relframe.operators import shop as ops
 from relframe.sources import Shop
 from relframe.streaming import shop as streams
@@ -59,6 +61,19 @@ def test_items_bought_together(shop):
     assert sum(counts.values()) == 300 and len(counts) == 18
 
 
+def test_suggested_items(shop):
+    # Orders and customers that come twice, or have no key, change nothing.
+    orders = shop.order.union(shop.order).union(shop.order.selectExpr("order_id", "null", "order_created"))
+    customers = shop.customer.union(shop.customer).union(shop.customer.selectExpr("null", "customer_name").limit(1))
+    held = baskets.ordered_items(shop).where("order_id < 8")
+    suggested = suggestions.suggested_items(held, orders, customers, 2, rows=300)
+    # Each row looks up two related items, which are added up with all others of the customer.
+    plan = suggested._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, 60\)", plan)
+    once = suggestions.suggested_items(held, shop.order, shop.customer, 2, rows=300)
+    assert suggested.count() > 0 and sorted(suggested.collect()) == sorted(once.collect())
+
+
 def test_daily_order_totals(shop):
     days = ops.daily_order_totals(shop)
     assert in_parts(days)
