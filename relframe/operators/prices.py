price_period_sales: sum up lines per order before looking up their prices

Symptom: the query shuffled far more than it read: 443 MB written for 0.05 GB of input.
Evidence: order lines moved three times (81, 110 and 73 MB), the last time only to count the orders of each price; the price history moved twice for each of its two uses.
Fix: an order's lines of one item become one row while the order's lines are together anyway. Each row belongs to one price, so orders are counted by counting rows and their keys move once. The price history is dealt out by item once for each use.
Effect: at 1 GB of input CPU 894 -> 934 s, shuffle 4.57 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 721 -> 445 MB; at 6 GB of input CPU 2987 -> 2954 s, shuffle 28.21 -> 18.74 GB, spill 0.74 -> 0.23 GB, read 3.59 -> 3.59 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 2181 -> 1216 MB; with hot keys, at 1 GB of input CPU 623 -> 772 s, shuffle 4.17 -> 2.89 GB, spill 0.07 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 713 -> 604 MB.

@@ -28,7 +28,8 @@ def price_periods(history: DataFrame) -> DataFrame:
     """The history without corrected rows, each with ``valid_to``, the start of the item's next
     price (NULL for its last one)."""
     latest = F.max_by(F.struct(HISTORY_KEY, "price"), HISTORY_KEY)
-    rows = history.groupBy("item_id", "valid_from").agg(latest.alias("r"))
+    # An item's prices stay together, from finding corrected rows to finding the next price.
+    rows = dealt(history, history.count(), "item_id").groupBy("item_id", "valid_from").agg(latest.alias("r"))
     next_start = F.lead("valid_from").over(Window.partitionBy("item_id").orderBy("valid_from"))
     return rows.select(F.col(f"r.{HISTORY_KEY}").alias(HISTORY_KEY), "item_id", F.col("r.price").alias("price"),
                        "valid_from", next_start.alias("valid_to"))
@@ -47,12 +48,20 @@ def with_price_in_force(events: DataFrame, periods: DataFrame, at: str, last: dt
                         & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))).drop("_month")
 
 
-def lines_with_price(shop: Shop, lines: DataFrame, periods: DataFrame) -> DataFrame:
+def lines_with_price(shop: Shop, lines: DataFrame, periods: DataFrame, summed: bool = False) -> DataFrame:
     """Order lines with the time of their order and the columns of the price period then in
-    force; lines whose order has no time, or came before the first price, drop out."""
+    force; lines whose order has no time, or came before the first price, drop out.
+
+    With ``summed``, an order's lines of one item are one line with the sum of their quantities.
+    """
     orders = shop.order.where(F.col("order_created").isNotNull()).select("order_id", "order_created")
     last = orders.agg(F.max("order_created")).first()[0] or dt.datetime(1970, 1, 1)
-    timed = lines.select("item_id", "order_id", QTY).join(orders, "order_id")
+    timed = lines.select("item_id", "order_id", QTY)
+    if summed:
+        timed = dealt(timed, shop.lines.count(), "order_id").join(orders.hint("shuffle_hash"), "order_id").groupBy(
+            "order_id", "item_id", "order_created").agg(F.sum(QTY).alias(QTY))
+    else:
+        timed = timed.join(orders, "order_id")
     return with_price_in_force(timed, periods, "order_created", last)
 
 
@@ -73,12 +82,12 @@ def order_value_changes(shop: Shop) -> DataFrame:
 def price_period_sales(shop: Shop) -> DataFrame:
     """Orders, units and value that each price brought while it was in force, 0 if none.
 
-    Lines are summed up per price and order first, so orders are counted without a set.
+    Lines are summed up per order and item first, while each order's lines are together.  Every such
+    sum belongs to one price, so orders are counted without moving their keys again.
     """
     periods = price_periods(shop.prices)
-    held = lines_with_price(shop, shop.lines.where(F.col("item_id").isNotNull()), periods.drop("price"))
-    per_order = held.groupBy(HISTORY_KEY, "order_id").agg(F.sum(QTY).alias("units"))
-    sold = per_order.groupBy(HISTORY_KEY).agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
+    held = lines_with_price(shop, shop.lines.where(F.col("item_id").isNotNull()), periods.drop("price"), summed=True)
+    sold = held.groupBy(HISTORY_KEY).agg(F.count(F.lit(1)).alias("orders"), F.sum(QTY).alias("units"))
     units = F.coalesce("units", F.lit(0)).cast("bigint")
     return periods.join(sold, HISTORY_KEY, "left").select(
         *periods.columns, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), units.alias("units"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
@@ -59,6 +60,15 @@ def test_the_price_of_the_day(spark):
                     6: (None, 0, 0, 0)}
 
 
+def test_orders_are_counted_without_moving_their_keys_again(spark):
+    shop = small_shop(spark, [(1, 10, 1), (1, 10, None), (1, 10, 2), (1, 10, 2), (None, 10, 5), (1, None, 5), (1, 11, 0),
+                              (2, 13, None), (2, 13, None), (1, 99, 5)])
+    sales = prices.price_period_sales(shop)
+    assert not re.search(r"hashpartitioning\(item_price_history_id#\d+L?, order_id", sales._jdf.queryExecution().executedPlan().toString())
+    assert {r[0]: r[4:] for r in rows_of(sales)} == {
+        1: (at(2), 2, 5, 20), 3: (None, 0, 0, 0), 4: (at(3), 0, 0, 0), 5: (None, 1, 0, None), 6: (None, 0, 0, 0)}
+
+
 def test_no_orders(spark):
     shop = small_shop(spark)
     none = Shop(item=shop.item, prices=shop.prices, lines=shop.lines, order=shop.order.limit(0))
