@@ -61,15 +61,18 @@ def test_items_bought_together(shop):
     assert sum(counts.values()) == 300 and len(counts) == 18
 
 
-def test_suggested_items(shop):
+@pytest.mark.parametrize("orders_per_part", [7, 200_000])
+def test_suggested_items(shop, monkeypatch, orders_per_part):
     # Orders and customers that come twice, or have no key, change nothing.
     orders = shop.order.union(shop.order).union(shop.order.selectExpr("order_id", "null", "order_created"))
     customers = shop.customer.union(shop.customer).union(shop.customer.selectExpr("null", "customer_name").limit(1))
     held = baskets.ordered_items(shop).where("order_id < 8")
+    monkeypatch.setattr(suggestions, "ORDERS_PER_PART", orders_per_part)
     suggested = suggestions.suggested_items(held, orders, customers, 2, rows=300)
     # Each row looks up two related items, which are added up with all others of the customer.
     plan = suggested._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"hashpartitioning\(customer_id#\d+L?, 60\)", plan)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, part#\d+, 60\)", plan)
+    monkeypatch.setattr(suggestions, "ORDERS_PER_PART", 200_000)
     once = suggestions.suggested_items(held, shop.order, shop.customer, 2, rows=300)
     assert suggested.count() > 0 and sorted(suggested.collect()) == sorted(once.collect())
 
